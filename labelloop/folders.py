@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, location: str):
     """The Hadoop file system and the fully qualified path of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(path)
 
@@ -16,15 +16,10 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def finished_writes(spark: SparkSession, location: str) -> list[str]:
-    """The sorted names of the subfolders whose Spark write ran to its end."""
-    file_system, path = locate(spark, location)
-    if not file_system.exists(path):
-        return []
-    children = [status.getPath() for status in file_system.listStatus(path)]
-    return sorted(
-        child.getName() for child in children if file_system.exists(child.suffix("/_SUCCESS"))
-    )
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the folders that match a pattern and whose Spark write ran to its end."""
+    file_system, path = locate(spark, f"{pattern}/_SUCCESS")
+    return [mark.getPath().getParent().getName() for mark in file_system.globStatus(path) or []]
 
 
 def require_apart(spark: SparkSession, *locations: str) -> None:

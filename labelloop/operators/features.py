@@ -73,6 +73,11 @@ class TermWeights:
     def __add__(self, other: Self) -> Self:
         return type(self)(self.n_rows + other.n_rows, self.df + other.df)
 
+    @property
+    def buckets(self) -> int:
+        """The number of buckets."""
+        return len(self.df)
+
     @property
     def idf(self) -> np.ndarray:
         """The smoothed inverse document frequency of each bucket."""

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from labelloop.functions.messages import OK, decode_post
 from labelloop.operators.versions import latest_per_key
-from labelloop.schemas import CONTENT_COLUMNS, LABELLED_COLUMNS
+from labelloop.schemas import CONTENT_COLUMNS
 
+IS_VALID = f"(status = '{OK}')"
 DELAY_MICROSECONDS = "CAST(CAST(arrived_at - sent_at AS decimal(20, 6)) * 1000000 AS bigint)"
 LATENCY_ACCURACY = 2_000
 
@@ -17,23 +18,13 @@ def decode(messages: DataFrame) -> DataFrame:
     return messages.select("*", F.inline(F.array(decode_post(F.col("payload")))))
 
 
-def valid_posts(decoded: DataFrame) -> DataFrame:
-    """The post and ``message_id`` of each usable delivery."""
-    return decoded.filter(F.col("status") == OK).select("message_id", *LABELLED_COLUMNS)
-
-
-def invalid_messages(decoded: DataFrame) -> DataFrame:
-    """The unusable deliveries, with the reason and the payload as it came."""
-    return decoded.filter(F.col("status") != OK).select("message_id", "status", "payload")
-
-
 def audit(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """The ids on which a keyed table of posts and the topic's latest versions disagree.
 
     A post is ``missing`` from the table, ``unsent`` to the topic, or ``stale``, in which case
     ``differing`` names the columns.
     """
-    sent = latest_per_key(valid_posts(decode(messages)), ["id"], "message_id")
+    sent = latest_per_key(decode(messages).filter(IS_VALID), ["id"], "message_id")
     differences = ", ".join(
         f"IF(stored.{column} <=> sent.{column}, NULL, '{column}')"
         for column in ("target", *CONTENT_COLUMNS)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from labelloop.scratch import materialize
 
-# The most rows that one task is asked to sort on behalf of a single key or cut.
-TASK_SORT_ROWS = 200_000
 HISTOGRAM_BINS = 2048
+# The most keys that are sorted in one place to find a cut.
+FINAL_SORT_ROWS = 20_000
+# A group of more rows is not left to one task.
+HOT_GROUP_ROWS = 200_000
 MAX_HOT_GROUPS = 100_000
 
 
@@ -28,23 +30,15 @@ class Ordering:
     ``orderBy().limit(k)`` ends in a single task, which fails once k is a share of the table.
     Instead the k-th key is located with histograms, each pass narrowing the search by a factor of
     about ``HISTOGRAM_BINS``, and the result is a filter. No row is shuffled, but the keys are
-    scanned a few times, so the rows should be stored or cached.
+    scanned a few times, so the rows should be stored. ``bounds`` of the first key save a pass.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str):
+    def __init__(self, rows: DataFrame, *keys: str, bounds: tuple[float, float] | None = None):
         self._keys = keys
         self._names = [f"key_{position}" for position in range(len(keys))]
         self._rows = rows.selectExpr(*keys).toDF(*self._names)
-        self._summary = [F.count("*")] + [
-            F.expr("struct(" + ", ".join(f"{extreme}({name})" for name in self._names) + ")")
-            for extreme in ("min", "max")
-        ]
-        self._whole = _Span(*self._rows.agg(*self._summary).first())
-
-    @property
-    def size(self) -> int:
-        """The number of rows."""
-        return self._whole.size
+        self._spans = self._histogram(self._rows, _bin("key_0", *bounds) if bounds else "true")
+        self.size = sum(span.size for span in self._spans)
 
     def first(self, count: int, slack: int = 0) -> Column:
         """A condition that holds for exactly the first ``count`` rows, or for all if fewer.
@@ -53,38 +47,52 @@ class Ordering:
         """
         if count <= 0 or count >= self.size:
             return F.lit(count > 0)
-        rows, span = self._rows, self._whole
-        while span.size - count > slack:
-            if span.size <= TASK_SORT_ROWS:
-                return self._up_to(rows.orderBy(*self._names).offset(count - 1).first())
-            rows, span, count = self._narrow(rows, span, count)
+        span, place = _locate(self._spans, count)
+        while span.size - place > slack:
+            ranges = list(zip(self._names, span.lows, span.highs))
+            rows = self._rows.filter(
+                " AND ".join(f"{name} BETWEEN {_sql(a)} AND {_sql(b)}" for name, a, b in ranges)
+            )
+            if span.size <= FINAL_SORT_ROWS:
+                return self._up_to(rows.orderBy(*self._names).offset(place - 1).first())
+            varying = [(name, low, high) for name, low, high in ranges if low != high]
+            if not varying:
+                raise ValueError(f"{span.size} rows share the same {', '.join(self._keys)}")
+            span, place = _locate(self._histogram(rows, _bin(*varying[0])), place)
         return self._up_to(span.highs)
 
-    def _narrow(self, rows: DataFrame, span: _Span, count: int) -> tuple[DataFrame, _Span, int]:
-        """The histogram bin that holds the ``count``-th row, and that row's place in it."""
-        varying = [i for i, (low, high) in enumerate(zip(span.lows, span.highs)) if low != high]
-        if not varying:
-            raise ValueError(f"{span.size} rows share the same {', '.join(self._keys)}")
-        i = varying[0]
-        key = F.col(self._names[i])
-        histogram = rows.groupBy(_bin(key, span.lows[i], span.highs[i])).agg(*self._summary)
-        for _, size, lows, highs in sorted(histogram.collect()):
-            if count <= size:
-                return rows.filter(key.between(lows[i], highs[i])), _Span(size, lows, highs), count
-            count -= size
-        raise ValueError("the rows changed while they were being ordered")
+    def _histogram(self, rows: DataFrame, bin_no: str) -> list[_Span]:
+        extremes = [
+            F.expr("struct(" + ", ".join(f"{extreme}({name})" for name in self._names) + ")")
+            for extreme in ("min", "max")
+        ]
+        bins = rows.groupBy(F.expr(bin_no)).agg(F.expr("count(*)"), *extremes).collect()
+        return [_Span(*summary) for _, *summary in sorted(bins)]
 
     def _up_to(self, last: Row) -> Column:
-        condition = F.lit(True)
-        for key, value in reversed(list(zip(map(F.expr, self._keys), last))):
-            condition = (key < value) | ((key == value) & condition)
-        return condition
+        condition = "true"
+        for key, value in reversed(list(zip(self._keys, map(_sql, last)))):
+            condition = f"(({key}) < {value} OR ({key}) = {value} AND {condition})"
+        return F.expr(condition)
+
+
+def _locate(spans: Sequence[_Span], place: int) -> tuple[_Span, int]:
+    """The span that holds the row at a place, and that row's place within it."""
+    for span in spans:
+        if place <= span.size:
+            return span, place
+        place -= span.size
+    raise ValueError("the rows changed while they were being ordered")
 
 
-def _bin(key: Column, low: float, high: float) -> Column:
+def _bin(key: str, low: float, high: float) -> str:
     if isinstance(low, int):
-        return F.call_function("div", key.cast("bigint"), F.lit((high - low) // HISTOGRAM_BINS + 1))
-    return F.floor((key - low) / (high - low) * HISTOGRAM_BINS)
+        return f"bigint({key}) div {(high - low) // HISTOGRAM_BINS + 1}L"
+    return f"floor(({key} - {_sql(low)}) / {_sql(high - low)} * {HISTOGRAM_BINS})"
+
+
+def _sql(number: float) -> str:
+    return f"bigint('{number}')" if isinstance(number, int) else f"double('{number}')"
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -111,21 +119,24 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     return ranged.join(F.broadcast(shifts), "range_no").select(*rows.columns, position.alias(name))
 
 
-def with_group_size(rows: DataFrame, group: str, spread_by: str, name: str) -> DataFrame:
-    """Add the number of rows in each row's group. Scans the rows twice.
+def with_group_size(rows: DataFrame, n_rows: int, group: str, name: str) -> DataFrame:
+    """Add the number of rows in each row's group, for a stored table of at most ``n_rows`` rows.
 
-    Hot groups take their size from a broadcast and stay spread over the ``spread_by`` column.
+    Rows of frequent groups stay where they are and take their size from a broadcast. Only the long
+    tail is shuffled, and none of its groups exceeds one ``MAX_HOT_GROUPS``-th of the rows.
     """
-    tagged = _tag(rows, group, _hot_groups(rows, group))
-    window = Window.partitionBy(group, F.expr(f"IF(hot_size IS NULL, NULL, {spread_by})"))
-    size = F.coalesce("hot_size", F.count("*").over(window))
-    return tagged.select(*rows.columns, size.alias(name))
+    frequent = _groups_above(rows, n_rows, group, 0)
+    sized = _tag(rows, group, frequent).select(*rows.columns, F.col("hot_size").alias(name))
+    in_tail = F.col(name).isNull()
+    tail = sized.filter(in_tail).withColumn(name, F.count("*").over(Window.partitionBy(group)))
+    return sized.filter(~in_tail).union(tail)
 
 
-def with_group_rank(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    """Add ``group_size`` and ``group_rank``, from 1. Null is a group like any other.
+def with_group_rank(rows: DataFrame, n_rows: int, group: str, order: Sequence[str]) -> DataFrame:
+    """Add ``group_size`` and ``group_rank``, from 1, to a stored table of at most ``n_rows`` rows.
 
     Ordinary groups are ranked by a window. Hot groups are sorted across many tasks together.
+    Null is a group like any other.
     """
     whole_group = Window.partitionBy(group).orderBy(*map(F.expr, order))
     by_window = {
@@ -134,7 +145,7 @@ def with_group_rank(rows: DataFrame, group: str, order: Sequence[str]) -> DataFr
         ),
         "group_rank": F.row_number().over(whole_group).cast("bigint"),
     }
-    hot_groups = materialize(_hot_groups(rows, group), "hot-groups")
+    hot_groups = _groups_above(rows, n_rows, group, HOT_GROUP_ROWS)
     if hot_groups.isEmpty():
         return rows.withColumns(by_window)
 
@@ -149,11 +160,11 @@ def with_group_rank(rows: DataFrame, group: str, order: Sequence[str]) -> DataFr
     )
 
 
-def _hot_groups(rows: DataFrame, group: str) -> DataFrame:
-    """The largest groups. Any beyond the limit count as ordinary, which is slower but as exact."""
+def _groups_above(rows: DataFrame, n_rows: int, group: str, least_size: int) -> DataFrame:
+    """The large groups and their sizes. At most ``MAX_HOT_GROUPS`` can pass the threshold."""
+    threshold = max(least_size, n_rows // MAX_HOT_GROUPS)
     sizes = rows.groupBy(F.col(group).alias("hot_group")).agg(F.count("*").alias("hot_size"))
-    hot = sizes.filter(F.col("hot_size") > TASK_SORT_ROWS)
-    return hot.orderBy(F.desc("hot_size"), "hot_group").limit(MAX_HOT_GROUPS)
+    return materialize(sizes.filter(F.col("hot_size") > threshold), "hot-groups")
 
 
 def _tag(rows: DataFrame, group: str, hot_groups: DataFrame) -> DataFrame:

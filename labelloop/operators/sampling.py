@@ -20,10 +20,17 @@ VALIDATION_SHARE = Fraction(1, 10)
 LOTS = ("lot", "spare_lot")
 COPIES_PER_TASK = 50_000
 
+_HASH_RANGE = (-(2**63), 2**63 - 1)
+
 
 def shuffled_ids(posts: DataFrame, seed: int, purpose: str) -> Ordering:
     """Posts with unique ids in random order. Draws for different purposes are independent."""
-    return Ordering(posts, f"xxhash64('{purpose}', {seed}L, id)", "id")
+    return Ordering(posts, f"xxhash64('{purpose}', {seed}L, id)", "id", bounds=_HASH_RANGE)
+
+
+def by_lot(rows: DataFrame) -> Ordering:
+    """Rows that have the ``LOTS`` columns, in the random order that those give."""
+    return Ordering(rows, *LOTS, bounds=_HASH_RANGE)
 
 
 def sample_exact(posts: DataFrame, size: int | Fraction, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -83,8 +90,8 @@ def stratified_split(
     is_positive = F.col("target") == POSITIVE
     negatives, positives = in_parallel(
         spark,
-        lambda: Ordering(drawable.filter(~is_positive), *LOTS),
-        lambda: Ordering(drawable.filter(is_positive), *LOTS),
+        lambda: by_lot(drawable.filter(~is_positive)),
+        lambda: by_lot(drawable.filter(is_positive)),
     )
     quotas = class_quotas({NEGATIVE: negatives.size, POSITIVE: positives.size}, share)
     held_negative, held_positive = in_parallel(

@@ -37,9 +37,9 @@ class LinearModel:
 
     def log_odds(self, term_weights: TermWeights) -> Column:
         """The log odds of each row's ``counts``; the term weights are folded into the model's."""
-        if len(self.weights) != len(term_weights.df):
+        if len(self.weights) != term_weights.buckets:
             raise ValueError(
-                f"the model has {len(self.weights)} weights for {len(term_weights.df)} buckets"
+                f"the model has {len(self.weights)} weights for {term_weights.buckets} buckets"
             )
         per_count = constant((self.weights * term_weights.idf).tolist(), "array<double>")
         terms = let(

@@ -43,12 +43,12 @@ class SearchIndex:
             "id", F.array_size("terms").alias("doc_length"), value_counts(terms).alias("counted")
         )
         documents = materialize(analysed.distinct(), "documents")
-        statistics = documents.selectExpr(
+        n_posts, total_length = documents.selectExpr(
             "count_if(doc_length > 0)", "coalesce(sum(doc_length), 0)"
         ).first()
         postings = documents.selectExpr("inline(counted) AS (term, tf)", "id", "doc_length")
         postings = postings.select("term", "id", "tf", "doc_length")
-        return cls(with_group_size(postings, "term", spread_by="id", name="df"), *statistics)
+        return cls(with_group_size(postings, total_length, "term", "df"), n_posts, total_length)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

@@ -27,7 +27,7 @@ def most_uncertain(
     The budget is a number of posts or, as a ``Fraction``, a share of them, rounded up. It is met
     exactly, unless ``overshoot`` allows it to be exceeded by that share in return for fewer passes.
     """
-    ordering = Ordering(stored, *MOST_UNCERTAIN_FIRST)
+    ordering = Ordering(stored, *MOST_UNCERTAIN_FIRST, bounds=(-0.5, 0.0))
     count = math.ceil(budget * ordering.size) if isinstance(budget, Fraction) else budget
     return ordering.first(count, math.floor(overshoot * count))
 
@@ -55,7 +55,7 @@ def select_by_quota(scored: DataFrame, group: str, budget: int) -> DataFrame:
     stored = materialize(scored, "scores")
     n_posts = max(stored.count(), 1)
     share = f"(CAST(group_size AS decimal(38, 0)) * {budget} + {n_posts - 1}) div {n_posts}"
-    ranked = with_group_rank(stored, group, MOST_UNCERTAIN_FIRST)
+    ranked = with_group_rank(stored, n_posts, group, MOST_UNCERTAIN_FIRST)
     with_quota = ranked.selectExpr("* EXCEPT (group_size)", f"least(group_size, {share}) AS quota")
     return with_quota.filter("group_rank <= quota")
 

@@ -13,7 +13,7 @@ from labelloop.schemas import HAS_CLASS, POSITIVE
 
 DEFAULT_C = 0.01
 MAX_ITERATIONS = 1000
-# Leaves the objective within about a millionth of its minimum.
+# Leaves the objective within about a millionth of its minimum, whatever c is.
 TOLERANCE = 1e-4
 
 

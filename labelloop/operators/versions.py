@@ -15,10 +15,10 @@ def latest_per_key(
     every task reduces a much-rewritten key to one row before the shuffle.
     """
 
-    def merged(column: str):
+    def merged(column: str) -> str:
         if column in totals:
-            return F.sum(column)
-        return F.max_by(column, version) if version else F.any_value(column)
+            return f"sum({column})"
+        return f"max_by({column}, {version})" if version else f"any_value({column})"
 
-    values = [merged(column).alias(column) for column in rows.columns if column not in keys]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+    values = [F.expr(f"{merged(name)} AS {name}") for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*values).selectExpr(*rows.columns)

@@ -31,7 +31,7 @@ def run_flow(
         ingest.publish(read_lines(spark, f"{split}/test"), topic, quarantine("test"))
         consumer = PostConsumer(spark, f"{folder}/test")
         consumer.run(topic.subscribe(spark), Progress(f"{folder}/progress"))
-        return consumer.posts.read()
+        return consumer.read()
 
     def ingest_pool() -> DataFrame:
         pool_lines = read_lines(spark, f"{split}/pool")

@@ -50,7 +50,7 @@ def move_to_request(
     The old pool stays current until the request is stored, so a job that is interrupted and run
     again under the same name loses no post and requests none twice.
     """
-    if pool.get(name) is None:
+    if not pool.has(name):
         current = pool.latest()
         chosen = most_uncertain(current, budget)
         requests.add(name, current.filter(chosen))

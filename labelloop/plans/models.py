@@ -77,7 +77,7 @@ class ModelLog:
 
     def has(self, name: str) -> bool:
         """Whether a model was published under a name."""
-        return any(part.name == name for part in self._models.parts())
+        return self._models.has(name)
 
     def publish(self, name: str, result: Result, **details: Any) -> Row:
         """Store a model. It is written last, so a stored model always has its metrics recorded."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelloop.operators.ranking import Ordering
-from labelloop.operators.sampling import DEFAULT_SEED, LOTS, shuffled_ids, with_lots
+from labelloop.operators.sampling import DEFAULT_SEED, LOTS, by_lot, shuffled_ids, with_lots
 from labelloop.runtime import in_parallel
 from labelloop.schemas import LABEL_COLUMNS, LABELLED_COLUMNS
 from labelloop.scratch import materialize
@@ -45,11 +45,11 @@ def split_by_sizes(
     if min(sizes) < 0 or sum(sizes) > by_age.size:
         raise ValueError(f"cannot draw {sizes} from a corpus of {by_age.size} rows")
     is_init = by_age.first(sizes.init)
-    by_lot = Ordering(rows.filter(~is_init), *LOTS)
+    rest = by_lot(rows.filter(~is_init))
     is_test, is_drawn = in_parallel(
         posts.sparkSession,
-        lambda: by_lot.first(sizes.test),
-        lambda: by_lot.first(sizes.test + sizes.pool),
+        lambda: rest.first(sizes.test),
+        lambda: rest.first(sizes.test + sizes.pool),
     )
     split = F.when(is_init, "init").when(is_test, "test").when(is_drawn, "pool").otherwise("unused")
     return rows.select(*posts.columns, split.alias("split"))

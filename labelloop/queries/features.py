@@ -18,6 +18,7 @@ from labelloop.queries.inputs import (
     saved_model,
     scratch_table,
 )
+from labelloop.schemas import POST_COLUMNS
 from labelloop.scratch import scratch_path
 from labelloop.sources.lexicon import read_stop_words
 from labelloop.sources.replay import replay
@@ -76,7 +77,7 @@ def featurize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They are read from a written table that shows every input row at each stage on the way.
     """
-    stages = ("id", "text", "text_clean", "tokens")
+    stages = (*POST_COLUMNS, "text_clean", "tokens")
     pool = featurized(spark, data_dir, "pool_posts", *stages)
     filtered = without_stop_words(F.col("tokens"), read_stop_words(spark, data_dir))
     delivered = scratch_table(spark, "features").replace(
@@ -153,6 +154,6 @@ GROUP BY bucket, weight
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roughly how many different tokens each set holds, to judge the number of buckets."""
+    """Roughly how many different tokens each set holds, to choose the number of buckets."""
     sets = {name: read_texts(spark, data_dir, f"{name}_posts") for name in ("init", "test", "pool")}
     return vocabulary.vocabulary_sizes(sets, featurizer_of(spark, data_dir))

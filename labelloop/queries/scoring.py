@@ -111,7 +111,7 @@ def _score_topic[Job: MessageScores](spark: SparkSession, data_dir: str, kind: t
 
 def stream_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of every valid message, written as the messages arrived."""
-    scores = _score_topic(spark, data_dir, MessageScores).scores.read()
+    scores = _score_topic(spark, data_dir, MessageScores).read()
     return scores.select("message_id", "id", *scoring.SCORE_COLUMNS)
 
 

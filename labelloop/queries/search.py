@@ -81,7 +81,7 @@ def stream_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of an index that followed the topic as posts arrived and were replaced."""
     index = RunningIndex(spark, scratch_path(spark, "index"))
     index.run(stream_of(spark, data_dir, "topic_messages"), fresh_progress(spark))
-    return index.postings.read()
+    return index.read()
 
 
 CURRENT_POSTINGS_SQL = f"""

@@ -119,7 +119,7 @@ def stream_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     matcher = LabelMatcher(spark, scratch_path(spark, "matches"))
     matcher.run(posts, answers, fresh_progress(spark))
-    return matcher.labelled.read()
+    return matcher.read()
 
 
 MATCHED_LABELS_SQL = f"SELECT id, target, user_name, text FROM ({ATTACH_LABELS_SQL})"

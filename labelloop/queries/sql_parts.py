@@ -49,8 +49,8 @@ def expanded(table: str, text: str) -> str:
     ) END AS expanded
     FROM (
         SELECT *, {words(text)} AS words, (
-            SELECT map(list(term), list(expansion))
-            FROM (SELECT term, arg_max(expansion, entry_id) AS expansion FROM slang_terms GROUP BY 1)
+            SELECT map(list(term), list(newest))
+            FROM (SELECT term, arg_max(expansion, entry_id) AS newest FROM slang_terms GROUP BY 1)
         ) AS slang
         FROM {table}
     ))"""

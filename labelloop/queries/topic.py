@@ -53,7 +53,7 @@ def consume_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of posts after the whole topic was consumed as a stream."""
     consumer = PostConsumer(spark, scratch_path(spark, "consumer"))
     consumer.run(stream_of(spark, data_dir, "topic_messages"), fresh_progress(spark))
-    return consumer.posts.read().select("id", "message_id", "target", *CONTENT_COLUMNS)
+    return consumer.read().select("id", "message_id", "target", *CONTENT_COLUMNS)
 
 
 LATEST_POSTS_SQL = f"""
@@ -74,7 +74,7 @@ def consume_topic_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     PostConsumer(spark, folder).run(topic.stream, interrupted)
     restarted = PostConsumer(spark, folder)
     restarted.run(topic.stream, progress)
-    return restarted.posts.read().select("id", "message_id", "target", "text", "n_deliveries")
+    return restarted.read().select("id", "message_id", "target", "text", "n_deliveries")
 
 
 POST_DELIVERIES_SQL = f"""
@@ -91,7 +91,7 @@ def upsert_test_index(spark: SparkSession, data_dir: str) -> DataFrame:
     consumer = PostConsumer(spark, scratch_path(spark, "test-index"))
     consumer.preload(read_table(spark, data_dir, "test_posts"))
     consumer.process("topic", read_texts(spark, data_dir, "topic_messages"))
-    return consumer.posts.read().selectExpr(
+    return consumer.read().selectExpr(
         *LABELLED_COLUMNS,
         "IF(n_deliveries > 0, message_id, NULL) AS message_id",
         "CASE WHEN n_loads = 0 THEN 'inserted' WHEN n_deliveries > 0 THEN 'replaced'"
@@ -140,7 +140,7 @@ def stream_topic_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries and distinct, invalid and late messages by hour, counted from the stream."""
     monitor = TrafficMonitor(spark, scratch_path(spark, "traffic"))
     monitor.run(stream_of(spark, data_dir, "topic_messages"), fresh_progress(spark))
-    return monitor.hours.read()
+    return monitor.read()
 
 
 HOURLY_TRAFFIC_SQL = f"""

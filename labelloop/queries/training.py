@@ -37,7 +37,7 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     fit, usage = in_parallel(
         spark,
         lambda: TrainingSet(init.features()).fit(),
-        lambda: weigh(init.rows.filter(HAS_CLASS), len(init.weights.df)).weights,
+        lambda: weigh(init.rows.filter(HAS_CLASS), init.weights.buckets).weights,
     )
     n_rows = [usage.n_rows, *usage.df.tolist()]
     weights = [fit.model.intercept, *fit.model.weights.tolist()]

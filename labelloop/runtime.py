@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_KEYS = 2_000_000
-MIN_TASK_ROWS = 25_000
+MIN_TASK_ROWS = 15_000
 MAX_TASK_ROWS = 5_000_000
 MAX_CONCURRENT_JOBS = 8
 

@@ -1,5 +1,6 @@
 """A Parquet folder that grows by named writes, each of which takes effect exactly once."""
 
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -9,10 +10,13 @@ from pyspark.sql.types import StructType
 
 from labelloop import folders
 
+_NAME = re.compile(r"[\w.@-]+")
+
 
 class Part(NamedTuple):
     """One finished write."""
 
+    number: int
     name: str
     location: str
 
@@ -29,29 +33,34 @@ class Journal:
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._known: set[Part] = set()
 
     def parts(self) -> list[Part]:
-        """The finished writes, oldest first."""
-        return [
-            Part(folder.split("-", 2)[2], f"{self.location}/{folder}")
-            for folder in folders.finished_writes(self.spark, self.location)
-        ]
+        """The finished writes, oldest first. After the first call only new ones are looked for."""
+        while found := self._find(f"{max(self._known).number + 1:09d}" if self._known else "*"):
+            self._known = self._known | found
+        return sorted(self._known)
+
+    def has(self, name: str) -> bool:
+        """Whether rows were written under a name."""
+        return any(part.name == name for part in self.parts())
 
-    def get(self, name: str) -> DataFrame | None:
-        """The rows written under a name, if any were."""
-        matching = [part for part in self.parts() if part.name == name]
-        return self.read(matching) if matching else None
+    def get(self, name: str) -> DataFrame:
+        """The rows written under a name."""
+        return self.read([part for part in self.parts() if part.name == name])
 
     def add(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows under a name unless that was done before, and return what is stored."""
+        if not _NAME.fullmatch(name):
+            raise ValueError(f"{name!r} cannot be part of a folder name")
         parts = self.parts()
-        matching = [part for part in parts if part.name == name]
-        if matching:
-            return self.read(matching)
-        location = f"{self.location}/{len(parts):09d}-{uuid.uuid4().hex[:8]}-{name}"
+        if any(part.name == name for part in parts):
+            return self.get(name)
+        number = parts[-1].number + 1 if parts else 0
+        location = f"{self.location}/{number:09d}-{uuid.uuid4().hex[:8]}-{name}"
         writer = rows.select(*self.schema.names).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(location)
-        return self.read([Part(name, location)])
+        return self.read([Part(number, name, location)])
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows of the given parts, or of all. Before the first write there are none."""
@@ -61,3 +70,10 @@ class Journal:
     def latest(self) -> DataFrame:
         """The rows of the last write, for a table in which each write replaces the one before."""
         return self.read(self.parts()[-1:])
+
+    def _find(self, number_pattern: str) -> set[Part]:
+        found = set()
+        for folder in folders.finished_writes(self.spark, f"{self.location}/{number_pattern}-*-*"):
+            number, _, name = folder.split("-", 2)
+            found.add(Part(int(number), name, f"{self.location}/{folder}"))
+        return found

@@ -18,6 +18,33 @@ class Lexicon:
     slang: dict[str, str] = field(default_factory=dict)
 
 
+# A starter list of common faces and chat abbreviations. No abbreviation is also an ordinary word.
+STARTER_LEXICON = Lexicon(
+    emoticons=[
+        (":'(", "tears"),
+        (":-(", "unhappy"),
+        (":(", "unhappy"),
+        (":-)", "happy"),
+        (":)", "happy"),
+        (":-D", "laughter"),
+        (":D", "laughter"),
+        (";-)", "joking"),
+        (";)", "joking"),
+        ("<3", "love"),
+    ],
+    slang={
+        "IDK": "i do not know",
+        "IKR": "i know right",
+        "NGL": "not going to lie",
+        "NVM": "never mind",
+        "PLS": "please",
+        "SMH": "shaking my head",
+        "TBH": "to be honest",
+        "TMRW": "tomorrow",
+    },
+)
+
+
 def ordered_entries(table: DataFrame) -> list[Row]:
     """The rows of a word list by ascending ``entry_id``."""
     entries = collect_bounded(table, MAX_ENTRIES, "entries in a word list")

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from labelloop import folders, schemas
 
-# Spark gives a scan task at least this much of a file; text work pays off on far less.
-_SCAN_TASK_BYTES = 4 * 1024 * 1024
+# A scan cannot split a row group, so with less than this per core it leaves cores idle.
+_EVEN_SCAN_BYTES = 16 * 1024 * 1024
+# Text work pays for a task on far less.
 _TEXT_TASK_BYTES = 128 * 1024
 
 
@@ -23,8 +24,10 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table about to undergo heavy text work, spread out if its scan would leave cores idle."""
     rows = read_table(spark, data_dir, name)
     size = folders.size_in_bytes(spark, f"{data_dir}/{name}.parquet")
-    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(size / _TEXT_TASK_BYTES))
-    return rows.repartition(tasks) if math.ceil(size / _SCAN_TASK_BYTES) < tasks else rows
+    cores = spark.sparkContext.defaultParallelism
+    if _TEXT_TASK_BYTES < size < cores * _EVEN_SCAN_BYTES:
+        return rows.repartition(min(cores, math.ceil(size / _TEXT_TASK_BYTES)))
+    return rows
 
 
 @dataclass(frozen=True)

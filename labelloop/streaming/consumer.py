@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from labelloop import schemas
-from labelloop.operators.messages import decode, invalid_messages, valid_posts
+from labelloop.operators.messages import IS_VALID, decode
 from labelloop.runtime import cached, in_parallel
 from labelloop.sources.keyed_table import KeyedTable
 from labelloop.streaming.runner import Progress, run_batches
@@ -31,28 +31,39 @@ class TopicJob(ABC):
 
     def run(self, messages: DataFrame, progress: Progress) -> None:
         """Process a stream of messages from where the saved progress ends."""
-        run_batches(messages, self.process, progress)
+        run_batches(self.prepare(messages), self._store, progress)
 
     def process(self, batch_name: str, messages: DataFrame) -> None:
-        """Process one batch of messages. Doing so again under the same name changes nothing."""
-        with cached(decode(messages)) as decoded:
+        """Process one table of messages. Doing so again under the same name changes nothing."""
+        self._store(batch_name, self.prepare(messages))
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        """The work that each message needs on its own; at least to be decoded."""
+        return decode(messages)
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """What the job keeps, as of its last batch."""
+
+    @abstractmethod
+    def apply(self, batch_name: str, prepared: DataFrame) -> None:
+        """Bring the job's own tables up to date with a prepared batch."""
+
+    def _store(self, batch_name: str, batch: DataFrame) -> None:
+        with cached(batch) as prepared:
             in_parallel(
                 self.spark,
-                lambda: self.apply(batch_name, decoded),
-                lambda: self.rejects.upsert(batch_name, invalid_messages(decoded)),
+                lambda: self.apply(batch_name, prepared),
+                lambda: self.rejects.upsert(batch_name, prepared.filter(f"NOT {IS_VALID}")),
             )
 
-    @abstractmethod
-    def apply(self, batch_name: str, decoded: DataFrame) -> None:
-        """Bring the job's own tables up to date with a decoded batch."""
-
 
 class PostConsumer(TopicJob):
-    """Keeps ``posts``: the latest version of each post, and how often it was delivered."""
+    """Keeps the latest version of each post, and how often it was delivered."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.posts = KeyedTable(
+        self._posts = KeyedTable(
             spark,
             f"{folder}/posts",
             f"{schemas.LABELLED_POSTS}, message_id bigint, n_deliveries bigint, n_loads bigint",
@@ -61,12 +72,15 @@ class PostConsumer(TopicJob):
             totals=["n_deliveries", "n_loads"],
         )
 
+    def read(self) -> DataFrame:
+        return self._posts.read()
+
     def preload(self, posts: DataFrame) -> None:
         """Start the table with existing posts, whose ``n_loads`` is 1. Messages replace them."""
         version = f"bigint({BEFORE_ALL_MESSAGES}) AS message_id"
         loaded = posts.selectExpr("*", version, "0L AS n_deliveries", "1L AS n_loads")
-        self.posts.upsert("preload", loaded)
+        self._posts.upsert("preload", loaded)
 
-    def apply(self, batch_name: str, decoded: DataFrame) -> None:
-        delivered = valid_posts(decoded).selectExpr("*", "1L AS n_deliveries", "0L AS n_loads")
-        self.posts.upsert(batch_name, delivered)
+    def apply(self, batch_name: str, prepared: DataFrame) -> None:
+        delivered = prepared.filter(IS_VALID).selectExpr("*", "1L AS n_deliveries", "0L AS n_loads")
+        self._posts.upsert(batch_name, delivered)

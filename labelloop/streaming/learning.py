@@ -98,9 +98,8 @@ class LabelRequester:
 
     def process(self, batch_name: str, posts: DataFrame) -> DataFrame:
         """Store and return the requests for one batch."""
-        stored = self.requests.get(batch_name)
-        if stored is not None:
-            return stored
+        if self.requests.has(batch_name):
+            return self.requests.get(batch_name)
         newest = self._log.latest().first()
         if newest is None:
             raise ValueError("there is no model to score with; start the retrainer first")

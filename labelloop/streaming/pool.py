@@ -61,7 +61,7 @@ class RunningWeights:
 
 
 class LabelMatcher:
-    """Keeps ``labelled``: each post with each target given to it, whichever came first.
+    """Keeps each post with each target given to it, whichever came first.
 
     Both streams feed one aggregation by id and author, whose state is the post's text and the
     class codes seen for it. Unlike a stream-to-stream join this merges copies before the shuffle.
@@ -69,13 +69,17 @@ class LabelMatcher:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.labelled = KeyedTable(
+        self._labelled = KeyedTable(
             spark,
             f"{folder}/labelled",
             "id bigint, target double, user_name string, text string",
             ["id", "target"],
         )
 
+    def read(self) -> DataFrame:
+        """The labelled posts after the last batch."""
+        return self._labelled.read()
+
     def run(self, posts: DataFrame, labels: DataFrame, progress: Progress) -> None:
         """Match two streams from where the saved progress ends."""
         # The structs tell a null text or target from one that has not arrived.
@@ -98,4 +102,4 @@ class LabelMatcher:
             matches = rows.filter("post IS NOT NULL").selectExpr(
                 *LABEL_KEY, "post.text", "inline(labels)"
             )
-            self.labelled.upsert(batch_name, matches)
+            self._labelled.upsert(batch_name, matches)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from labelloop import schemas
 from labelloop.operators.evaluation import TALLIES, summarize, tallies
 from labelloop.operators.features import Featurized, Featurizer, TermWeights
-from labelloop.operators.messages import valid_posts
-from labelloop.operators.scoring import LinearModel, score
+from labelloop.operators.messages import IS_VALID
+from labelloop.operators.scoring import SCORE_COLUMNS, LinearModel, score
 from labelloop.operators.selection import DEFAULT_BATCH_SIZE, MOST_UNCERTAIN_FIRST, most_uncertain
 from labelloop.operators.versions import latest_per_key
 from labelloop.scratch import ScratchTable
@@ -38,17 +38,24 @@ class Scorer:
 
 
 class MessageScores(TopicJob):
-    """Keeps ``scores``: one row per valid message, older versions of a post included."""
+    """Keeps the scores of every valid message, older versions of a post included."""
 
     key = "message_id"
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
         super().__init__(spark, folder)
-        self.scores = KeyedTable(spark, f"{folder}/scores", _SCORES, [self.key], "message_id")
+        self._scores = KeyedTable(spark, f"{folder}/scores", _SCORES, [self.key], "message_id")
         self._scorer = scorer
 
-    def apply(self, batch_name: str, decoded: DataFrame) -> None:
-        self.scores.upsert(batch_name, self._scorer.score(valid_posts(decoded)))
+    def read(self) -> DataFrame:
+        return self._scores.read()
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        scored = self._scorer.score(super().prepare(messages))
+        return scored.select("message_id", "status", "payload", "id", "target", *SCORE_COLUMNS)
+
+    def apply(self, batch_name: str, prepared: DataFrame) -> None:
+        self._scores.upsert(batch_name, prepared.filter(IS_VALID))
 
 
 class RunningMetrics(MessageScores):
@@ -65,12 +72,11 @@ class RunningMetrics(MessageScores):
         self._metrics = Journal(spark, f"{folder}/metrics", layout)
 
     def read(self) -> DataFrame:
-        """The metrics after the last batch."""
         return self._metrics.latest()
 
-    def apply(self, batch_name: str, decoded: DataFrame) -> None:
-        super().apply(batch_name, decoded)
-        changes = self.scores.changes(batch_name)
+    def apply(self, batch_name: str, prepared: DataFrame) -> None:
+        super().apply(batch_name, prepared)
+        changes = self._scores.changes(batch_name)
         signed = changes.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
         moved = tallies(signed.select("sign", "version.*"), sign="sign")
         self._metrics.add(batch_name, summarize(moved.union(self.read().select(*moved.columns))))
@@ -94,15 +100,14 @@ class Shortlist(MessageScores):
         self._size = size
 
     def read(self) -> DataFrame:
-        """The shortlist after the last batch."""
         return self._heads.latest().filter(F.col("rank_no") <= self._size)
 
-    def apply(self, batch_name: str, decoded: DataFrame) -> None:
-        super().apply(batch_name, decoded)
-        if self._heads.get(batch_name) is not None:
+    def apply(self, batch_name: str, prepared: DataFrame) -> None:
+        super().apply(batch_name, prepared)
+        if self._heads.has(batch_name):
             return
         with ScratchTable(self._merged_head(batch_name), "head") as merged:
-            candidates = merged if merged.count() >= self._size else self.scores.read()
+            candidates = merged if merged.count() >= self._size else self._scores.read()
             self._store_head(batch_name, candidates.select("id", "message_id", "uncertainty"))
 
     def _merged_head(self, batch_name: str) -> DataFrame:
@@ -111,7 +116,7 @@ class Shortlist(MessageScores):
         last = head.orderBy("uncertainty", F.desc("id")).first()
         if last is None:
             return head
-        new = self.scores.changes(batch_name).select("new.*").select(*head.columns)
+        new = self._scores.changes(batch_name).select("new.*").select(*head.columns)
         uncertainty = F.col("uncertainty")
         within = (uncertainty > last.uncertainty) | (
             (uncertainty == last.uncertainty) & (F.col("id") <= last.id)

@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from labelloop.functions.expressions import value_counts
 from labelloop.functions.text import search_terms
-from labelloop.operators.messages import valid_posts
+from labelloop.operators.messages import IS_VALID
 from labelloop.sources.keyed_table import KeyedTable
 from labelloop.streaming.consumer import TopicJob
 
 
 class RunningIndex(TopicJob):
-    """Keeps ``postings``: one row per term and post whose current text holds it.
+    """Keeps one posting per term and post whose current text holds it.
 
     A batch writes the postings of its new versions and deletes those of terms that they lost.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.postings = KeyedTable(
+        self._postings = KeyedTable(
             spark,
             f"{folder}/postings",
             "term string, id bigint, tf int, message_id bigint",
@@ -34,8 +34,11 @@ class RunningIndex(TopicJob):
             "message_id",
         )
 
-    def apply(self, batch_name: str, decoded: DataFrame) -> None:
-        self._texts.upsert(batch_name, valid_posts(decoded))
+    def read(self) -> DataFrame:
+        return self._postings.read()
+
+    def apply(self, batch_name: str, prepared: DataFrame) -> None:
+        self._texts.upsert(batch_name, prepared.filter(IS_VALID))
         changed = self._texts.changes(batch_name).select(
             "new.id",
             "new.message_id",
@@ -44,4 +47,4 @@ class RunningIndex(TopicJob):
         )
         lost = F.expr("transform(array_except(old_terms, terms), t -> struct(t AS value, 0 AS n))")
         postings = F.inline(F.concat(value_counts(F.col("terms")), lost)).alias("term", "tf")
-        self.postings.upsert(batch_name, changed.select("id", "message_id", postings))
+        self._postings.upsert(batch_name, changed.select("id", "message_id", postings))

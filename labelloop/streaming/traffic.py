@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelloop.functions.messages import OK
-from labelloop.operators.messages import DELAY_MICROSECONDS
+from labelloop.operators.messages import DELAY_MICROSECONDS, IS_VALID
 from labelloop.sources.keyed_table import KeyedTable
 from labelloop.streaming.consumer import TopicJob
 
@@ -15,7 +14,7 @@ _HOUR_START = "make_timestamp_ntz(year(moment), month(moment), day(moment), hour
 
 
 class TrafficMonitor(TopicJob):
-    """Keeps ``hours``: deliveries and distinct, invalid and late messages by hour of sending.
+    """Counts deliveries and distinct, invalid and late messages by hour of sending.
 
     A watermark would drop the very stragglers that are being counted. So the ids seen so far are
     kept in a table, and a batch adds to whichever hours it touches, however old.
@@ -24,7 +23,7 @@ class TrafficMonitor(TopicJob):
     def __init__(self, spark: SparkSession, folder: str, late_after: int = LATE_AFTER_SECONDS):
         super().__init__(spark, folder)
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
-        self.hours = KeyedTable(
+        self._hours = KeyedTable(
             spark,
             f"{folder}/hours",
             f"hour_start timestamp_ntz, {counts}",
@@ -41,11 +40,14 @@ class TrafficMonitor(TopicJob):
         )
         self._late_after = late_after
 
-    def apply(self, batch_name: str, decoded: DataFrame) -> None:
-        deliveries = decoded.selectExpr("*", "coalesce(sent_at, arrived_at) AS moment").selectExpr(
+    def read(self) -> DataFrame:
+        return self._hours.read()
+
+    def apply(self, batch_name: str, prepared: DataFrame) -> None:
+        deliveries = prepared.selectExpr("*", "coalesce(sent_at, arrived_at) AS moment").selectExpr(
             "message_id",
             f"{_HOUR_START} AS hour_start",
-            f"status != '{OK}' AS is_invalid",
+            f"NOT {IS_VALID} AS is_invalid",
             f"coalesce({DELAY_MICROSECONDS} > {self._late_after * 1_000_000}, false) AS is_late",
             "1L AS n_deliveries",
         )
@@ -60,4 +62,4 @@ class TrafficMonitor(TopicJob):
         delivered = deliveries.selectExpr(
             "hour_start", "n_deliveries", "0L AS n_messages", "0L AS n_invalid", "0L AS n_late"
         )
-        self.hours.upsert(batch_name, delivered.unionByName(first_seen))
+        self._hours.upsert(batch_name, delivered.unionByName(first_seen))
