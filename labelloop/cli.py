@@ -15,13 +15,15 @@ from labelloop import schemas
 from labelloop.folders import require_apart
 from labelloop.operators import deliveries, history, messages, selection
 from labelloop.operators.features import DEFAULT_BUCKETS, Featurizer, weigh
+from labelloop.operators.labels import exclude_held_out
 from labelloop.operators.sampling import DEFAULT_SEED
-from labelloop.operators.scoring import current_model
+from labelloop.operators.scoring import current_model, score_distinct
 from labelloop.operators.search import DEFAULT_HITS, Requests, SearchIndex, text_requests
+from labelloop.operators.training import DEFAULT_C, TrainingSet
 from labelloop.plans import ingest, splitting
 from labelloop.plans.active_learning import ActiveLearner, LearningSets, Settings
 from labelloop.plans.flow import run_flow
-from labelloop.plans.models import ModelLog
+from labelloop.plans.models import ModelLog, featurize_sets
 from labelloop.runtime import build_session
 from labelloop.sources import csv_files
 from labelloop.sources.lexicon import STARTER_LEXICON, read_lexicon
@@ -29,6 +31,7 @@ from labelloop.sources.metric_table import MetricTable
 from labelloop.sources.tables import Table
 from labelloop.sources.topics import topic_at
 from labelloop.streaming.consumer import PostConsumer
+from labelloop.streaming.learning import LabelRequester, Retrainer, learn_from_arrivals
 from labelloop.streaming.pool import ingest_arriving_files
 from labelloop.streaming.runner import Progress
 from labelloop.streaming.scoring import MessageScores, RunningMetrics, Scorer, Shortlist
@@ -248,6 +251,56 @@ def learn(spark: SparkSession, args: Namespace) -> DataFrame:
     return finished.drop("model_id", "intercept", "weights").orderBy("round_no")
 
 
+@_command(
+    _set("--init", "the initial training set, which also gives the term weights"),
+    _set("--test", "the test set"),
+    _TOPIC,
+    _set("--labels", "the labels of the topic's posts"),
+    _required("--run", "the run's folder"),
+    _optional("--share", "of each batch to request", type=Fraction, default=Settings.batch_share),
+    _optional("--c", "the inverse regularisation strength", type=float, default=DEFAULT_C),
+    *_STREAM,
+    *_FEATURES,
+)
+def learn_from_topic(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run active learning continuously on the posts that a topic brings."""
+    featurizer = _featurizer(spark, args)
+    init, test = featurize_sets(
+        featurizer,
+        _read_set(spark, args.init, schemas.LABELLED_POSTS),
+        _read_set(spark, args.test, schemas.LABELLED_POSTS),
+    )
+    requester = LabelRequester(spark, args.run, featurizer, init.weights, args.share)
+    models = learn_from_arrivals(
+        messages.decode(topic_at(args.topic).subscribe(spark)).filter(messages.IS_VALID),
+        _read_set(spark, args.labels, schemas.LABELS),
+        requester,
+        Retrainer(init, test, requester.requests.read, args.run, args.c),
+        _progress(args),
+    )
+    return models.drop("intercept", "weights").orderBy("model_id")
+
+
+@_command(
+    _set("--labelled", "the posts labelled so far"),
+    _set("--pool", "the pool; posts that are already labelled are left out"),
+    _required("--output", "the CSV folder to replace"),
+    _optional("--count", "posts to request", type=int, default=Settings.batch_size),
+    _optional("--c", "the inverse regularisation strength", type=float, default=DEFAULT_C),
+    *_FEATURES,
+)
+def request_labels(spark: SparkSession, args: Namespace) -> None:
+    """Fit once and write the most uncertain pool posts as CSV, for annotators to label."""
+    for address in (args.labelled, args.pool):
+        require_apart(spark, _parse_address(address)[1], args.output)
+    featurizer = _featurizer(spark, args)
+    labelled = _read_set(spark, args.labelled, schemas.LABELLED_POSTS)
+    pool = exclude_held_out(_read_set(spark, args.pool, schemas.POSTS), labelled)
+    fit = TrainingSet(featurizer.featurize(labelled, "target")).fit(args.c)
+    scored = score_distinct(featurizer.featurize(pool, "id"), fit.model)
+    csv_files.write_posts(selection.label_request(pool, scored, args.count), args.output)
+
+
 @_command(
     _required("--metrics", "a metric table"),
     _optional("--points", "training sizes to show", type=int, default=history.CURVE_POINTS),
@@ -287,16 +340,21 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return None
 
 
+def _parse_address(address: str) -> tuple[str, str]:
+    kind, _, location = address.partition(":")
+    return (kind, location) if kind in ("csv", "keyed") else ("parquet", address)
+
+
 def _read_set(spark: SparkSession, address: str, schema: str) -> DataFrame:
     """A set in a declared layout. A value that doesn't fit its type is an error."""
-    kind, _, location = address.partition(":")
+    kind, location = _parse_address(address)
     if kind == "csv":
         in_file = schemas.LABELS if schema == schemas.LABELS else schemas.LABELLED_POSTS
         rows = csv_files.read_posts(spark, location, in_file)
     elif kind == "keyed":
         rows = PostConsumer(spark, location).read()
     else:
-        rows = Table(address).read(spark)
+        rows = Table(location).read(spark)
     layout = StructType.fromDDL(schema)
     return rows.select(*(rows[field.name].cast(field.dataType) for field in layout))
 

@@ -16,6 +16,12 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """The number of files that match a pattern."""
+    file_system, path = locate(spark, pattern)
+    return len(file_system.globStatus(path) or [])
+
+
 def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the folders that match a pattern and whose Spark write ran to its end."""
     file_system, path = locate(spark, f"{pattern}/_SUCCESS")

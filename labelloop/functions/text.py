@@ -1,7 +1,6 @@
 """Text cleaning and word splitting. Null text gives null throughout."""
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +29,11 @@ def strip_urls(text: Column) -> Column:
     return F.when(may_have_link, F.regexp_replace(text, URL, "")).otherwise(text)
 
 
+def strip_tags_and_urls(text: Column) -> Column:
+    """The first two cleaning steps, which need no word list."""
+    return let(strip_tags(text), strip_urls)
+
+
 def has_emoticon(text: Column, emoticons: Emoticons) -> Column:
     """Whether the text holds the symbol of any ``(symbol, meaning)`` pair."""
     if not emoticons:
@@ -93,11 +97,7 @@ def strip_punctuation(text: Column) -> Column:
 
 def clean(text: Column, emoticons: Emoticons, slang: Mapping[str, str]) -> Column:
     """Prepare text for learning: tags, links, emoticons, slang, punctuation and case, in turn."""
-    steps = (
-        strip_urls,
-        lambda so_far: name_emoticons(so_far, emoticons),
-    )
-    named = reduce(let, steps, strip_tags(text))
+    named = let(strip_tags_and_urls(text), lambda stripped: name_emoticons(stripped, emoticons))
     return F.lower(strip_punctuation(expand_slang(named, slang)))
 
 

@@ -66,7 +66,7 @@ def lexicon_usage(posts: DataFrame, emoticons: DataFrame, slang_terms: DataFrame
         )
         return F.concat(named["turns"], F.array_compact(turns))
 
-    stripped = let(T.strip_tags(F.col("text")), T.strip_urls)
+    stripped = T.strip_tags_and_urls(F.col("text"))
     turns = let(let(stripped, lambda text: _trace_emoticons(text, pairs)), with_slang_turns)
     usage = (
         posts.select(F.inline(value_counts(turns)))

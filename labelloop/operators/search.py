@@ -1,10 +1,9 @@
 """Full-text search with BM25 ranking (Robertson and Zaragoza, 2009)."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelloop.functions.expressions import value_counts
@@ -25,6 +24,27 @@ _POSTINGS = "term string, id bigint, tf int, doc_length int, df bigint"
 _STATISTICS = "n_posts bigint, total_length bigint"
 
 
+class Requests:
+    """The distinct terms of each ``query_text`` by ``request_id``.
+
+    ``listed_terms`` names them all if they are few enough to filter a scan by, and is else None.
+    """
+
+    def __init__(self, requests: DataFrame):
+        terms = F.explode(F.array_distinct(search_terms(F.col("query_text"))))
+        self._terms = requests.select("request_id", terms.alias("term"))
+        listed = self._terms.take(MAX_LISTED_TERMS + 1)
+        is_complete = len(listed) <= MAX_LISTED_TERMS
+        self.listed_terms = sorted({row.term for row in listed}) if is_complete else None
+
+    def match(self, postings: DataFrame) -> DataFrame:
+        """The postings of each request's terms."""
+        if self.listed_terms is None:
+            return postings.join(self._terms, "term")
+        wanted = postings.filter(F.col("term").isin(self.listed_terms))
+        return wanted.join(F.broadcast(self._terms), "term")
+
+
 @dataclass(frozen=True)
 class SearchIndex:
     """One posting per term and post, with the number and total length of the posts with terms."""
@@ -34,22 +54,21 @@ class SearchIndex:
     total_length: int
 
     @classmethod
-    def build(cls, posts: DataFrame, only_terms: Collection[str] | None = None) -> Self:
-        """Index the distinct posts, for all terms or only for those about to be asked for."""
-        terms = F.col("terms")
-        if only_terms is not None:
-            terms = F.filter(terms, lambda term: term.isin(list(only_terms)))
-        analysed = posts.select("id", search_terms(F.col("text")).alias("terms")).select(
-            "id", F.array_size("terms").alias("doc_length"), value_counts(terms).alias("counted")
-        )
-        documents = materialize(analysed.distinct(), "documents")
-        n_posts, total_length = documents.selectExpr(
-            "count_if(doc_length > 0)", "coalesce(sum(doc_length), 0)"
-        ).first()
-        postings = documents.selectExpr("inline(counted) AS (term, tf)", "id", "doc_length")
-        postings = postings.select("term", "id", "tf", "doc_length")
+    def build(cls, posts: DataFrame) -> Self:
+        """Index all terms of the distinct posts."""
+        postings, n_posts, total_length = _analyse(posts, F.col("terms"))
         return cls(with_group_size(postings, total_length, "term", "df"), n_posts, total_length)
 
+    @classmethod
+    def build_for(cls, posts: DataFrame, requests: Requests) -> Self:
+        """Index only the terms that are asked for, if they are listed."""
+        listed = requests.listed_terms
+        if listed is None:
+            return cls.build(posts)
+        postings, *statistics = _analyse(posts, F.filter("terms", lambda term: term.isin(listed)))
+        per_listed_term = postings.groupBy("term").agg(F.count("*").alias("df"))
+        return cls(postings.join(F.broadcast(per_listed_term), "term"), *statistics)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The index that ``save`` wrote."""
@@ -66,7 +85,7 @@ class SearchIndex:
             lambda: Table(f"{folder}/statistics").replace(statistics),
         )
 
-    def search(self, requests: "Requests", hits: int = DEFAULT_HITS) -> DataFrame:
+    def search(self, requests: Requests, hits: int = DEFAULT_HITS) -> DataFrame:
         """The best posts for each request, with ``n_matches``, the posts holding any of its terms.
 
         Every task passes on only its own best hits, so a very common term overloads none.
@@ -74,49 +93,38 @@ class SearchIndex:
         mean_length = self.total_length / self.n_posts if self.n_posts else 1.0
         idf = f"ln(1 + ({self.n_posts} - df + 0.5D) / (df + 0.5D))"
         damping = f"{K1}D * ({1 - B}D + {B}D * doc_length / {mean_length}D)"
-        scores = materialize(
+        scores = (
             requests.match(self.postings)
             .groupBy("request_id", "id")
-            .agg(F.expr(f"sum({idf} * {K1 + 1}D * tf / (tf + {damping})) AS score")),
-            "matches",
+            .agg(F.expr(f"sum({idf} * {K1 + 1}D * tf / (tf + {damping})) AS score"))
         )
         best_first = Window.partitionBy("request_id").orderBy(
             F.round("score", SCORE_DECIMALS).desc(), "id"
         )
         ranked = scores.withColumn("rank_no", F.row_number().over(best_first))
         totals = scores.groupBy("request_id").agg(F.count("*").alias("n_matches"))
-        answers = ranked.filter(F.col("rank_no") <= hits).join(totals, "request_id")
+        answers = ranked.filter(F.col("rank_no") <= hits).join(totals, "request_id", "left")
         return answers.select("request_id", "rank_no", "id", "score", "n_matches")
 
 
-class Requests:
-    """The distinct terms of each ``query_text`` by ``request_id``.
-
-    ``listed_terms`` names them all if they are few enough to filter a scan by, and is else None.
-    """
-
-    def __init__(self, requests: DataFrame):
-        terms = F.explode(F.array_distinct(search_terms(F.col("query_text"))))
-        self._terms = requests.select("request_id", terms.alias("term"))
-        listed = self._terms.take(MAX_LISTED_TERMS + 1)
-        is_complete = len(listed) <= MAX_LISTED_TERMS
-        self.listed_terms = sorted({row.term for row in listed}) if is_complete else None
-
-    def match(self, postings: DataFrame) -> DataFrame:
-        """The postings of each request's terms."""
-        if self.listed_terms is None:
-            return postings.join(self._terms, "term")
-        wanted = postings.filter(F.col("term").isin(self.listed_terms))
-        return wanted.join(F.broadcast(self._terms), "term")
-
-
 def search_posts(posts: DataFrame, requests: DataFrame, hits: int = DEFAULT_HITS) -> DataFrame:
     """Answer requests without a stored index, in one pass over the texts."""
     parsed = Requests(requests)
-    return SearchIndex.build(posts, parsed.listed_terms).search(parsed, hits)
+    return SearchIndex.build_for(posts, parsed).search(parsed, hits)
 
 
 def text_requests(spark: SparkSession, *texts: str) -> DataFrame:
     """Query texts as a table of requests, numbered from 1."""
     rows = [{"request_id": number, "query_text": text} for number, text in enumerate(texts, 1)]
     return small_frame(spark, rows, "request_id bigint, query_text string")
+
+
+def _analyse(posts: DataFrame, indexed: Column) -> tuple[DataFrame, int, int]:
+    """Postings without ``df`` for the ``indexed`` part of each post's ``terms``, and statistics."""
+    analysed = posts.select("id", search_terms(F.col("text")).alias("terms")).select(
+        "id", F.array_size("terms").alias("doc_length"), value_counts(indexed).alias("counted")
+    )
+    documents = materialize(analysed.distinct(), "documents")
+    statistics = documents.selectExpr("count_if(doc_length > 0)", "coalesce(sum(doc_length), 0)")
+    postings = documents.selectExpr("inline(counted) AS (term, tf)", "id", "doc_length")
+    return postings.select("term", "id", "tf", "doc_length"), *statistics.first()

@@ -1,6 +1,7 @@
 """Choosing the posts to label next from scored posts with unique ids."""
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -79,16 +80,16 @@ def uncertainty_cutoffs(scored: DataFrame, budget_percents: Sequence[int]) -> Da
     )
 
 
-class Strategy:
+class Strategy(ABC):
     """How a learning loop picks its next batch from the scored pool."""
 
     def prepare(self, scored: DataFrame) -> DataFrame:
         """Add whatever columns ``choose`` needs. The loop stores the result."""
         return scored
 
+    @abstractmethod
     def choose(self, stored: DataFrame, count: int, pool_size: int) -> Column:
         """The condition that the chosen posts meet."""
-        raise NotImplementedError
 
 
 @dataclass(frozen=True)

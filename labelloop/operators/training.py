@@ -7,14 +7,13 @@ from typing import Any
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
+from labelloop.operators.features import Featurized
 from labelloop.operators.scoring import LinearModel
 from labelloop.runtime import partitions_for
 from labelloop.schemas import HAS_CLASS, POSITIVE
 
 DEFAULT_C = 0.01
 MAX_ITERATIONS = 1000
-# Leaves the objective within about a millionth of its minimum, whatever c is.
-TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -33,10 +32,11 @@ class Fit:
 
 
 class TrainingSet:
-    """The rows of either class from one or more tables with ``target`` and ``features``."""
+    """The rows of either class from a labelled set and from ``more`` tables of its features."""
 
-    def __init__(self, *tables: DataFrame):
-        rows = reduce(DataFrame.union, [table.select("target", "features") for table in tables])
+    def __init__(self, labelled: Featurized, *more: DataFrame):
+        tables = [table.select("target", "features") for table in (labelled.features(), *more)]
+        rows = reduce(DataFrame.union, tables)
         examples = rows.filter(HAS_CLASS).selectExpr(
             f"CAST(target = {POSITIVE} AS double) AS label", "features"
         )
@@ -48,6 +48,7 @@ class TrainingSet:
             )
         # Every solver step is a job over all partitions, so a small set should have few.
         self._examples = examples.coalesce(partitions_for(rows.sparkSession, self.size))
+        self._tolerance = _tolerance(self.size, labelled.weights.buckets)
 
     def fit(self, c: float = DEFAULT_C) -> Fit:
         """Minimise half the squared weights plus ``c`` times the summed log loss.
@@ -62,7 +63,17 @@ class TrainingSet:
             regParam=1 / scale,
             standardization=False,
             maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
+            tol=self._tolerance,
         ).fit(self._examples)
         model = LinearModel(fitted.intercept, fitted.coefficients.toArray())
         return Fit(model, c, self.size, scale * fitted.summary.objectiveHistory[-1])
+
+
+def _tolerance(n_rows: int, buckets: int) -> float:
+    """A stopping limit that leaves the objective within about 0.001% of its minimum.
+
+    The solver looks only at the largest slope, so the more weights there are, the finer the limit
+    must be. Few rows per weight make the objective flat, which calls for a finer one too.
+    """
+    allowance = 0.5 if n_rows >= 10 * buckets else 0.1
+    return max(allowance / max(buckets, 1000), 5e-6)

@@ -32,7 +32,7 @@ def regularization_path(
     init: Featurized, test: Featurized, ln_cs: Iterable[float]
 ) -> list[PathPoint]:
     """Training loss and test metrics at each ``ln c``; where they part, the model overfits."""
-    training_set = TrainingSet(init.features())
+    training_set = TrainingSet(init)
 
     def fit_at(ln_c: float) -> PathPoint:
         fit = training_set.fit(math.exp(ln_c))
@@ -56,11 +56,11 @@ def compare_featurizers(
 
     def with_own_weights(name: str, featurizer: Featurizer) -> dict[str, Result]:
         init, test = featurize_sets(featurizer, init_posts, test_posts)
-        return {name: assess(TrainingSet(init.features()).fit(c), test)}
+        return {name: assess(TrainingSet(init).fit(c), test)}
 
     def with_either_weights() -> dict[str, Result]:
         init, test = featurize_sets(base, init_posts, test_posts)
-        fit = TrainingSet(init.features()).fit(c)
+        fit = TrainingSet(init).fit(c)
         return {"base": assess(fit, test), "train_idf": assess(fit, test.weighted_by(init.weights))}
 
     plain, filtered, wide = in_parallel(

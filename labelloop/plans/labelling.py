@@ -84,21 +84,22 @@ def learn_from_batch(
 ) -> ModelLog:
     """Fit without and with a batch, to show what its labels gained.
 
-    The folder receives what the next step needs: the remaining ``pool``, the grown ``training``
+    A new folder receives what the next step needs: the remaining ``pool``, the grown ``training``
     set, and the ``models`` with their ``metrics``.
     """
     spark = init.sparkSession
     queried = broadcast_if_small(batch.requested.select("id"), batch.n_requested)
 
     def hand_on() -> int:
-        Table(f"{folder}/training").replace(init.unionByName(batch.labelled))
-        return Table(f"{folder}/pool").replace(pool.distinct().join(queried, "id", "anti")).count()
+        init.unionByName(batch.labelled).write.parquet(f"{folder}/training")
+        pool.dropDuplicates(["id"]).join(queried, "id", "anti").write.parquet(f"{folder}/pool")
+        return Table(f"{folder}/pool").read(spark, pool.schema).count()
 
     old, new, held_out = featurize_sets(featurizer, init, batch.labelled, test)
     before, after, n_remaining = in_parallel(
         spark,
-        lambda: assess(TrainingSet(old.features()).fit(c), held_out),
-        lambda: assess(TrainingSet(old.features(), new.features()).fit(c), held_out),
+        lambda: assess(TrainingSet(old).fit(c), held_out),
+        lambda: assess(TrainingSet(old, new.features()).fit(c), held_out),
         hand_on,
     )
     log = ModelLog(spark, folder, details="n_queried bigint, n_remaining bigint")

@@ -94,7 +94,7 @@ WHERE previous_model_id IS NOT NULL GROUP BY model_id, previous_model_id
 """
 
 
-def _score_topic[Job: MessageScores](spark: SparkSession, data_dir: str, kind: type[Job]) -> Job:
+def _score_topic(spark: SparkSession, data_dir: str, kind: type[MessageScores]) -> DataFrame:
     """Run a job over the topic with the current model and the initial set's term weights."""
     featurizer = featurizer_of(spark, data_dir)
     init = featurizer.count_terms(read_texts(spark, data_dir, "init_posts"))
@@ -106,12 +106,12 @@ def _score_topic[Job: MessageScores](spark: SparkSession, data_dir: str, kind: t
     )
     job = kind(spark, scratch_path(spark, "scores"), Scorer(featurizer, weights, model))
     job.run(messages, fresh_progress(spark))
-    return job
+    return job.read()
 
 
 def stream_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of every valid message, written as the messages arrived."""
-    scores = _score_topic(spark, data_dir, MessageScores).read()
+    scores = _score_topic(spark, data_dir, MessageScores)
     return scores.select("message_id", "id", *scoring.SCORE_COLUMNS)
 
 
@@ -123,7 +123,7 @@ SELECT message_id, id, p_positive, prediction, uncertainty FROM {sql.scored("sen
 
 def stream_most_uncertain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running shortlist of the 5,000 most uncertain posts, at the end of the topic."""
-    return _score_topic(spark, data_dir, Shortlist).read()
+    return _score_topic(spark, data_dir, Shortlist)
 
 
 SHORTLIST_SQL = f"""
@@ -136,7 +136,7 @@ FROM {sql.scored("latest", "init")} QUALIFY rank_no <= 5000
 
 def stream_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's running test metrics, at the end of the topic."""
-    return _score_topic(spark, data_dir, RunningMetrics).read().select(*evaluation.REPORT_COLUMNS)
+    return _score_topic(spark, data_dir, RunningMetrics).select(*evaluation.REPORT_COLUMNS)
 
 
 RUNNING_METRICS_SQL = f"""

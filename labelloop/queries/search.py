@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from labelloop.operators import search
-from labelloop.operators.search import SearchIndex
+from labelloop.operators.search import Requests, SearchIndex
 from labelloop.queries import sql_parts as sql
 from labelloop.queries.inputs import fresh_progress, stream_of
 from labelloop.queries.topic import LATEST_POSTS_SQL
@@ -14,11 +14,15 @@ from labelloop.streaming.search import RunningIndex
 DEFAULT_QUERY = "Good morning, coffee!"
 
 
-def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings of the pool's full-text index, as written."""
+def _stored_index(spark: SparkSession, data_dir: str) -> SearchIndex:
     folder = scratch_path(spark, "index")
     SearchIndex.build(read_texts(spark, data_dir, "pool_posts")).save(folder)
-    return SearchIndex.load(spark, folder).postings
+    return SearchIndex.load(spark, folder)
+
+
+def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings of the pool's full-text index, as written."""
+    return _stored_index(spark, data_dir).postings
 
 
 SEARCH_INDEX_SQL = f"""
@@ -77,6 +81,12 @@ def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 SEARCH_BATCH_SQL = _answers_sql("search_requests")
 
 
+def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same answers from a written index, of which only the requested terms are read."""
+    requests = Requests(read_table(spark, data_dir, "search_requests"))
+    return _stored_index(spark, data_dir).search(requests)
+
+
 def stream_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of an index that followed the topic as posts arrived and were replaced."""
     index = RunningIndex(spark, scratch_path(spark, "index"))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labelloop.operators import labels, sampling
 from labelloop.plans import ingest, labelling, splitting
-from labelloop.queries.deliveries import read_posts_csv
+from labelloop.queries.deliveries import JUDGED_LINES_SQL, read_posts_csv
 from labelloop.queries.inputs import fresh_progress, scratch_table, stream_of
 from labelloop.runtime import in_parallel
+from labelloop.schemas import LABELS
 from labelloop.scratch import scratch_path
+from labelloop.sources.csv_files import read_posts
 from labelloop.sources.tables import read_table, read_texts
 from labelloop.streaming.pool import LabelMatcher
 
@@ -27,15 +29,35 @@ def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.selectExpr("id", "target", "split = 'init' AS is_init", "split")
 
 
-def split_whole_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write sets that hold every distinct post once; tell which set each post went to."""
+def _split_completely(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     lines = read_texts(spark, data_dir, "corpus_lines")
     posts = ingest.load_posts(lines, scratch_table(spark, "quarantine"), "line_id")
     assigned = splitting.split_completely(posts)
-    splitting.write_sets(assigned, scratch_path(spark, "sets"))
+    splitting.write_sets(assigned, folder)
+    return assigned
+
+
+def split_whole_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write sets that hold every distinct post once; tell which set each post went to."""
+    assigned = _split_completely(spark, data_dir, scratch_path(spark, "sets"))
     return assigned.selectExpr("id", "user_name", "target", "split = 'init' AS is_init", "split")
 
 
+def export_label_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label file of all three sets of a whole split, read back as the learning loop does."""
+    folder = scratch_path(spark, "sets")
+    _split_completely(spark, data_dir, folder)
+    return read_posts(spark, f"{folder}/labels", LABELS)
+
+
+LABEL_FILE_SQL = f"""
+SELECT try_cast(fields[2] AS BIGINT) AS id, nullif(fields[5], '') AS user_name,
+       try_cast(fields[1] AS DOUBLE) AS target
+FROM ({JUDGED_LINES_SQL}) WHERE verdict = 'valid'
+QUALIFY line_id = min(line_id) OVER (PARTITION BY id)
+"""
+
+
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct pool posts, with exactly a tenth of them ``drawn``."""
     pool = read_table(spark, data_dir, "pool_posts")

@@ -36,7 +36,7 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     init = featurized(spark, data_dir, "init_posts", "target")
     fit, usage = in_parallel(
         spark,
-        lambda: TrainingSet(init.features()).fit(),
+        lambda: TrainingSet(init).fit(),
         lambda: weigh(init.rows.filter(HAS_CLASS), init.weights.buckets).weights,
     )
     n_rows = [usage.n_rows, *usage.df.tolist()]
@@ -55,7 +55,7 @@ def fit_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
     pool_posts = read_texts(spark, data_dir, "pool_posts")
     fit, pool = in_parallel(
         spark,
-        lambda: TrainingSet(featurizer.featurize(init_posts, "target").features()).fit(),
+        lambda: TrainingSet(featurizer.featurize(init_posts, "target")).fit(),
         lambda: featurizer.featurize(pool_posts, "id", "user_name"),
     )
     scored = score_distinct(pool, fit.model).drop("prediction")
@@ -67,7 +67,7 @@ def fit_on_all_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     init, test = init_and_test(spark, data_dir)
     everything = init.unionByName(attach_labels(spark, data_dir))
     labelled, held_out = models.featurize_sets(featurizer_of(spark, data_dir), everything, test)
-    result = models.assess(TrainingSet(labelled.features()).fit(), held_out)
+    result = models.assess(TrainingSet(labelled).fit(), held_out)
     layout = f"n_train bigint, n_test bigint, objective double, {METRICS}"
     return small_frame(spark, [_result_row(result)], layout)
 

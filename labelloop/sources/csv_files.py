@@ -19,6 +19,8 @@ _DIALECT = {
 }
 # Enough places to write any double without an exponent, which a delivery may not use.
 _PLAIN_NUMBER = "0.0" + "#" * 339
+# How Spark spells an empty value in a folder name.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -67,17 +69,18 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000)
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Add an archived delivery, kept as one row per line, to a folder of CSV files.
 
-    Each file becomes a ``file_name=<name>`` folder of parts, so that no task has to write a large
-    file alone. The readers above report the original name.
+    Each file becomes a ``file_name=<name>`` folder, with several parts if it is too large for one
+    task to write. The readers above report the original name.
     """
     # A reader drops a byte order mark at the start of a part; an empty line before it keeps it.
     line = F.regexp_replace("raw_line", f"^(?={_BYTE_ORDER_MARK})", "\n")
-    lines.select("file_name", line).write.partitionBy("file_name").mode("append").text(folder)
+    by_file = lines.select("file_name", line).hint("rebalance", "file_name")
+    by_file.write.partitionBy("file_name").mode("append").text(folder)
 
 
 def _file_name() -> Column:
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    name = F.substring_index(folder, "=", -1)
+    name = F.replace(F.substring_index(folder, "=", -1), F.lit(_EMPTY_NAME))
     # The name was escaped once as a folder name and once more as part of a URI.
     for _ in range(2):
         name = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

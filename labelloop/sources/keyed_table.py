@@ -9,7 +9,7 @@ from labelloop.operators.versions import latest_per_key
 from labelloop.runtime import broadcast_if_small
 from labelloop.sources.journal import Journal, Part
 
-_SNAPSHOT = "snapshot@"
+_MERGED = "merged@"
 
 
 class KeyedTable:
@@ -19,8 +19,9 @@ class KeyedTable:
     columns add up over all writes. Without a version, rows of one key must agree outside the
     totals. A winner that satisfies the SQL condition ``deleted_when`` removes its key.
 
-    An upsert writes only its batch. After ``max_parts`` batches the current rows are written as a
-    snapshot, so that a reader never merges more than that many parts.
+    An upsert writes only its batch. Every ``merge_every`` batches are merged into one part, every
+    ``merge_every`` of those into one again, and so on. So both the parts that a reader opens and
+    the times that a row is rewritten grow only with the logarithm of the number of batches.
     """
 
     def __init__(
@@ -33,32 +34,29 @@ class KeyedTable:
         *,
         totals: Sequence[str] = (),
         deleted_when: str | None = None,
-        max_parts: int = 30,
+        merge_every: int = 16,
     ):
         self._journal = Journal(spark, location, schema)
         self._keys = list(keys)
         self._version = version
         self._totals = totals
         self._deleted_when = deleted_when
-        self._max_parts = max_parts
+        self._merge_every = merge_every
 
     def upsert(self, batch_name: str, rows: DataFrame) -> None:
         """Merge rows into the table. A batch name that was applied before changes nothing."""
-        parts = self._journal.parts()
-        if any(part.name == batch_name for part in parts):
-            return
-        if len(_since_snapshot(parts)) >= self._max_parts:
-            self._write(f"{_SNAPSHOT}{len(parts)}", self.read())
-        self._write(batch_name, self._merge(rows))
+        if not self._journal.has(batch_name):
+            self._compact()
+            self._write(batch_name, self._merge(rows))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current(self._journal.read(_since_snapshot(self._journal.parts())))
+        return self._current(self._journal.read(list(_live(self._journal.parts()))))
 
     def writes(self) -> DataFrame:
         """The rows of all batches, including those that were replaced since."""
         parts = self._journal.parts()
-        return self._journal.read([part for part in parts if not part.name.startswith(_SNAPSHOT)])
+        return self._journal.read([part for part in parts if not part.name.startswith(_MERGED)])
 
     def changes(self, batch_name: str) -> DataFrame:
         """What an applied batch did: a ``new`` struct per winning row, and the ``old`` one or null.
@@ -68,7 +66,7 @@ class KeyedTable:
         parts = self._journal.parts()
         position = [part.name for part in parts].index(batch_name)
         batch = self._journal.read([parts[position]])
-        before = self._look_up(batch.select(*self._keys), _since_snapshot(parts[:position]))
+        before = self._look_up(batch.select(*self._keys), list(_live(parts[:position])))
         pairs = batch.select(*self._keys, F.struct("*").alias("new")).join(
             before.select(*self._keys, F.struct("*").alias("old")), self._keys, "left"
         )
@@ -85,6 +83,15 @@ class KeyedTable:
         in_range = stored.filter(F.col(lead).between(lowest, highest))
         return self._current(in_range.join(broadcast_if_small(keys, n_keys), self._keys, "semi"))
 
+    def _compact(self) -> None:
+        while True:
+            live = _live(self._journal.parts())
+            newest = list(live)[-self._merge_every :]
+            if len(newest) < self._merge_every or live[newest[0]] != live[newest[-1]]:
+                return
+            name = f"{_MERGED}{newest[0].number}-{newest[-1].number}"
+            self._write(name, self._merge(self._journal.read(newest)))
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         declared = rows.select(*self._journal.schema.names)
         return latest_per_key(declared, self._keys, self._version, self._totals)
@@ -97,6 +104,13 @@ class KeyedTable:
         self._journal.add(name, rows.sortWithinPartitions(*self._keys))
 
 
-def _since_snapshot(parts: Sequence[Part]) -> Sequence[Part]:
-    snapshots = [i for i, part in enumerate(parts) if part.name.startswith(_SNAPSHOT)]
-    return parts[max(snapshots, default=0) :]
+def _live(parts: Sequence[Part]) -> dict[Part, int]:
+    """The parts that no merge has replaced, oldest first, with the number of batches in each."""
+    live: dict[Part, int] = {}
+    for part in parts:
+        if part.name.startswith(_MERGED):
+            first = int(part.name.removeprefix(_MERGED).split("-")[0])
+            live[part] = sum(live.pop(old) for old in list(live) if old.number >= first)
+        else:
+            live[part] = 1
+    return live

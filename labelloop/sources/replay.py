@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from labelloop.folders import count_files
 from labelloop.scratch import scratch_path
 
 _MIN_FILE_ROWS = 2_000
@@ -30,7 +31,7 @@ def replay(rows: DataFrame, batches: int = 3) -> Replay:
     folder = scratch_path(spark, "replay")
     rows.write.option("maxRecordsPerFile", file_rows).parquet(folder)
 
-    n_files = max(1, len(spark.read.schema(rows.schema).parquet(folder).inputFiles()))
+    n_files = max(1, count_files(spark, f"{folder}/part-*"))
     per_batch = math.ceil(n_files / batches)
     if math.ceil(n_files / per_batch) < batches:
         per_batch = max(1, per_batch - 1)

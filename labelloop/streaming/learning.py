@@ -14,6 +14,7 @@ from labelloop.operators.labels import LABEL_KEY, distinct_labels, join_labels
 from labelloop.operators.scoring import LinearModel
 from labelloop.operators.selection import DEFAULT_BATCH_SHARE, most_uncertain
 from labelloop.operators.training import DEFAULT_C, TrainingSet
+from labelloop.operators.versions import latest_per_key
 from labelloop.plans.models import ModelLog, assess
 from labelloop.schemas import HAS_CLASS
 from labelloop.scratch import ScratchTable
@@ -67,7 +68,7 @@ class Retrainer:
     def _refit(self, name: str) -> None:
         if not self.log.has(name):
             labelled = Featurized(self.training.read(), self._init.weights)
-            fit = TrainingSet(self._init.features(), labelled.features()).fit(self._c)
+            fit = TrainingSet(self._init, labelled.features()).fit(self._c)
             self.log.publish(name, assess(fit, self._test))
 
 
@@ -75,7 +76,7 @@ class LabelRequester:
     """Requests labels for the most uncertain ``share`` of each batch of arriving posts.
 
     Every batch is scored by the newest model that a ``Retrainer`` has published in the same
-    folder. No post is requested twice.
+    folder. No post is requested twice, and of its versions in a batch only the latest counts.
     """
 
     def __init__(
@@ -104,7 +105,8 @@ class LabelRequester:
         if newest is None:
             raise ValueError("there is no model to score with; start the retrainer first")
         scorer = Scorer(self._featurizer, self._weights, LinearModel.from_row(newest))
-        arrived = posts.select(*LABEL_KEY, "text").distinct()
+        version = "message_id" if "message_id" in posts.columns else None
+        arrived = latest_per_key(posts, ["id"], version).select(*LABEL_KEY, "text")
         scored = scorer.score(arrived.join(self.requests.read(), "id", "anti")).withColumn(
             "model_id", F.lit(newest.model_id).cast("bigint")
         )

@@ -21,6 +21,7 @@ _SCORES = (
     "message_id bigint, id bigint, target double, "
     "p_positive double, prediction double, uncertainty double"
 )
+_CANDIDATE = ("id", "message_id", "uncertainty")
 _SHORTLIST = "rank_no int, id bigint, message_id bigint, uncertainty double"
 
 
@@ -104,30 +105,34 @@ class Shortlist(MessageScores):
 
     def apply(self, batch_name: str, prepared: DataFrame) -> None:
         super().apply(batch_name, prepared)
-        if self._heads.has(batch_name):
-            return
-        with ScratchTable(self._merged_head(batch_name), "head") as merged:
-            candidates = merged if merged.count() >= self._size else self._scores.read()
-            self._store_head(batch_name, candidates.select("id", "message_id", "uncertainty"))
-
-    def _merged_head(self, batch_name: str) -> DataFrame:
-        """All current versions that rank no lower than the end of the stored head."""
-        head = self._heads.latest().drop("rank_no")
-        last = head.orderBy("uncertainty", F.desc("id")).first()
-        if last is None:
-            return head
-        new = self._scores.changes(batch_name).select("new.*").select(*head.columns)
+        if not self._heads.has(batch_name) and not self._merge_into_head(batch_name):
+            with ScratchTable(self._scores.read().select(*_CANDIDATE), "scores") as everything:
+                self._store_head(batch_name, everything)
+
+    def _merge_into_head(self, batch_name: str) -> bool:
+        """Derive the new head from the old one and the batch, unless that leaves too few posts."""
+        head = self._heads.latest()
+        last = head.orderBy(F.desc("rank_no")).first()
+        if last is None or last.rank_no < self._size:
+            return False
+        new = self._scores.changes(batch_name).select("new.*")
+        versions = head.select(*_CANDIDATE).union(new.select(*_CANDIDATE))
+        # Below the end of the old head there may be posts that it doesn't know of.
         uncertainty = F.col("uncertainty")
         within = (uncertainty > last.uncertainty) | (
             (uncertainty == last.uncertainty) & (F.col("id") <= last.id)
         )
-        return latest_per_key(head.union(new), ["id"], "message_id").filter(within)
+        candidates = latest_per_key(versions, ["id"], "message_id").filter(within)
+        with ScratchTable(candidates, "head") as merged:
+            is_enough = merged.count() >= self._size
+            if is_enough:
+                self._store_head(batch_name, merged)
+        return is_enough
 
     def _store_head(self, batch_name: str, candidates: DataFrame) -> None:
         order = [F.expr(key) for key in MOST_UNCERTAIN_FIRST]
-        with ScratchTable(candidates, "candidates") as stored:
-            head = stored.filter(most_uncertain(stored, 2 * self._size))
-            # The limit drops nothing; it shows the planner that the single window is small.
-            bounded = head.orderBy(*order).limit(2 * self._size)
-            rank_no = F.row_number().over(Window.orderBy(*order))
-            self._heads.add(batch_name, bounded.withColumn("rank_no", rank_no))
+        head = candidates.filter(most_uncertain(candidates, 2 * self._size))
+        # The limit drops nothing; it shows the planner that the single window is small.
+        bounded = head.orderBy(*order).limit(2 * self._size)
+        rank_no = F.row_number().over(Window.orderBy(*order))
+        self._heads.add(batch_name, bounded.withColumn("rank_no", rank_no))

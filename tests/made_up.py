@@ -194,6 +194,7 @@ def _labels(chance, pool):
 def _corpus(posts):
     lines = [("odd 100%+ü=1.csv", line) for line in ODD_LINES]
     lines += [("empty.csv", HEADER), ("marked.csv", "\ufeff" + HEADER), ("007", HEADER)]
+    lines += [("", "4,no id,d,f,u,in a file without a name")]
     for post in posts[len(ODD_TEXTS) :] + [posts[45]] * 60:
         values = [post[column] for column in ("target", "id", "post_date", "flag", "user_name")]
         line = ",".join("" if value is None else str(value) for value in values)

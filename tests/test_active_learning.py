@@ -8,14 +8,7 @@ import pytest
 
 from labelloop import schemas
 from labelloop.plans import labelling
-from labelloop.plans.active_learning import (
-    COMPLETED,
-    REQUESTED,
-    ActiveLearner,
-    LearningSets,
-    Settings,
-    Step,
-)
+from labelloop.plans.active_learning import REQUESTED, ActiveLearner, LearningSets, Settings, Step
 from labelloop.queries import learning
 from labelloop.queries.inputs import featurizer_of
 from labelloop.sources.journal import Journal
@@ -55,13 +48,13 @@ def assert_follows(rows, expected):
 
 
 def test_an_interrupted_run_follows_the_brute_force_loop(sets, labels, world, tmp_path):
-    def start():
-        return ActiveLearner(sets, labels, str(tmp_path), Settings(c=0.01, batch_size=120))
+    def start(**limit):
+        return ActiveLearner(sets, labels, str(tmp_path), Settings(c=0.01, batch_size=120, **limit))
 
     start().run(until=Step(1, REQUESTED))
     early = start().ledger().drop("n_labels").collect()
     assert len(early) == 120
-    assert start().run(until=Step(2, COMPLETED)).count() == 3
+    assert start(last_round=2).run().count() == 3
 
     expected = list(world.learn(0.01, 120))
     assert_follows(by_round(start().run()), expected)

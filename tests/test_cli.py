@@ -2,7 +2,8 @@
 
 import pytest
 
-from labelloop import cli
+from labelloop import cli, schemas
+from labelloop.sources.csv_files import read_posts
 from labelloop.sources.tables import Table
 
 
@@ -59,6 +60,22 @@ def test_learning_and_scoring_with_the_result(run, test_posts):
     assert running.loss == pytest.approx(history[-1].loss)
 
 
+def test_a_request_is_written_for_annotators(spark, run, folder, test_posts):
+    run("request-labels --labelled csv:@sets/init --pool @pool --output @request --count 12")
+    requested = read_posts(spark, str(folder / "request"), schemas.POSTS).collect()
+    assert len({row.id for row in requested}) == len(requested) == 12
+
+
+def test_learning_from_a_topic(run, test_posts):
+    run("publish --source @sets/pool --topic @arrivals --quarantine @bad")
+    first, second = run(
+        "learn-from-topic --init csv:@sets/init --test keyed:@test --topic @arrivals"
+        " --labels csv:@sets/labels --run @continuous --progress @learnt --share 1/2"
+    )
+    assert 0 < second.n_new_samples - first.n_new_samples <= first.n_requested
+    assert second.loss < first.loss
+
+
 def test_watching_a_folder_gives_the_same_pool(spark, run, folder, test_posts):
     run("watch-pool --source @sets/pool --destination @live --quarantine @odd --progress @watched")
     watched, loaded = (Table(str(folder / name)).read(spark) for name in ("live", "pool"))

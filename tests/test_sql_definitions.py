@@ -26,6 +26,7 @@ DEFINITIONS = {
     deliveries.ingest_pool: deliveries.INGESTED_POOL_SQL,
     deliveries.stream_ingest_pool: deliveries.POOL_BY_FILE_SQL,
     deliveries.export_search_corpus: deliveries.SEARCH_CORPUS_SQL,
+    sets.export_label_file: sets.LABEL_FILE_SQL,
     sets.exclude_held_out: sets.EXCLUDE_HELD_OUT_SQL,
     sets.set_overlap: sets.SET_OVERLAP_SQL,
     sets.class_balance: sets.CLASS_BALANCE_SQL,
@@ -62,6 +63,7 @@ DEFINITIONS = {
     search.build_search_index: search.SEARCH_INDEX_SQL,
     search.search_posts: search.SEARCH_POSTS_SQL,
     search.search_batch: search.SEARCH_BATCH_SQL,
+    search.search_stored_index: search.SEARCH_BATCH_SQL,
     search.stream_search_index: search.CURRENT_POSTINGS_SQL,
     scoring.score_pool: scoring.SCORE_POOL_SQL,
     scoring.evaluate_saved_models: scoring.SAVED_MODEL_METRICS_SQL,

@@ -43,21 +43,22 @@ def test_a_reader_sees_what_another_journal_adds(spark, tmp_path):
     assert [part.name for part in reader.parts()] == ["a", "b-1", "b-2"]
 
 
-def test_upserts_across_snapshots_and_repeats(spark, tmp_path):
-    table = keyed_table(spark, tmp_path, max_parts=2, deleted_when="text <=> 'gone'")
+def test_upserts_across_merges_and_repeats(spark, tmp_path):
+    table = keyed_table(spark, tmp_path, merge_every=2, deleted_when="text <=> 'gone'")
     batches = {
         "a": [(1, 5, "five", 1), (1, 2, "two", 1), (2, 1, "one", 1), (3, 1, "brief", 1)],
         "b": [(1, 3, "late", 1), (2, 4, None, 1), (4, 1, "new", 1)],
         "c": [(3, 2, "gone", 1)],
         "d": [(4, 2, "newer", 1)],
+        "e": [(3, 0, "older than its deletion", 1)],
     }
-    for name in "abacdb":
+    for name in "abacdeb":
         table.upsert(name, frame(spark, batches[name], ROWS))
 
     current = [(1, 5, "five", 3), (2, 4, None, 2), (4, 2, "newer", 2)]
     assert_same_rows(table.read().collect(), current)
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-    assert table.writes().count() == 8
+    assert table.writes().count() == 9
     changed = [((2, 4, None, 1), (2, 1, "one", 1)), ((4, 1, "new", 1), None)]
     assert_same_rows(table.changes("b").collect(), changed)
 

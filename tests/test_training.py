@@ -36,7 +36,7 @@ def test_the_weights_minimise_the_objective(spark, data_dir, init):
 def test_a_missing_class_is_refused(spark):
     posts = frame(spark, [(4.0, "good"), (2.0, "so so")], "target double, text string")
     with pytest.raises(ValueError, match="0 negative and 1 positive"):
-        TrainingSet(Featurizer().featurize(posts, "target").features())
+        TrainingSet(Featurizer().featurize(posts, "target"))
 
 
 def test_the_pool_is_scored_as_by_the_optimum(spark, data_dir, world, init, monkeypatch):
