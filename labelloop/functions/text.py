@@ -1,5 +1,6 @@
 """Text cleaning and word splitting. Null text gives null throughout."""
 
+import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -17,6 +18,8 @@ TAG_OR_UNCLOSED = r"<[^>\n]*+>|(<[^>\n]*+)"
 SEARCH_TERM = r"[\p{L}\p{Nd}]+"
 EMOTICON_PREFIX = "EMOJI"
 
+_CONTROL_SPACE = r"[\t-\r]"
+
 
 def strip_tags(text: Column) -> Column:
     """Delete each ``<`` through the next ``>``, unless a line feed lies between."""
@@ -101,6 +104,19 @@ def clean(text: Column, emoticons: Emoticons, slang: Mapping[str, str]) -> Colum
     return F.lower(strip_punctuation(expand_slang(named, slang)))
 
 
+def tokens(cleaned: Column, slang: Mapping[str, str]) -> Column:
+    """Cleaned text split at every ASCII white space character, as MLlib's ``Tokenizer`` would.
+
+    Leading and inner empty tokens stay and trailing ones go; an empty text is one empty token.
+    """
+    # Cleaning leaves only plain spaces, unless a slang expansion brings in something else.
+    if any(re.search(_CONTROL_SPACE, expansion) for expansion in slang.values()):
+        cleaned = F.regexp_replace(cleaned, _CONTROL_SPACE, " ")
+    trimmed = F.rtrim(cleaned)
+    is_blank = (trimmed == "") & (cleaned != "")
+    return F.when(is_blank, F.array()).otherwise(F.split(trimmed, " "))
+
+
 def without_stop_words(tokens: Column, stop_words: Collection[str]) -> Column:
     """The tokens, in order, that equal the lower-case form of no stop word."""
     lowered = sorted({word.lower() for word in stop_words})

@@ -1,7 +1,9 @@
-"""Text cleaning as a pipeline stage, and a report on what its word lists do."""
+"""Text cleaning as pipeline stages, and a report on what its word lists do."""
+
+from collections.abc import Collection
 
 from pyspark.ml import Transformer
-from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -20,25 +22,13 @@ class TextCleaner(
 
     emoticons = Param(Params._dummy(), "emoticons", "(symbol, meaning) pairs, in order")
     slang = Param(Params._dummy(), "slang", "expansions by upper-case term")
-    nullAsEmpty = Param(
-        Params._dummy(), "nullAsEmpty", "clean null to the empty string", TypeConverters.toBoolean
-    )
 
     def __init__(
-        self,
-        lexicon: Lexicon = Lexicon(),
-        *,
-        inputCol: str = "text",
-        outputCol: str = "text_clean",
-        nullAsEmpty: bool = False,
+        self, lexicon: Lexicon = Lexicon(), *, inputCol: str = "text", outputCol: str = "text_clean"
     ):
         super().__init__()
         self._set(
-            emoticons=lexicon.emoticons,
-            slang=lexicon.slang,
-            inputCol=inputCol,
-            outputCol=outputCol,
-            nullAsEmpty=nullAsEmpty,
+            emoticons=lexicon.emoticons, slang=lexicon.slang, inputCol=inputCol, outputCol=outputCol
         )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -47,11 +37,26 @@ class TextCleaner(
             self.getOrDefault(self.emoticons),
             self.getOrDefault(self.slang),
         )
-        if self.getOrDefault(self.nullAsEmpty):
-            cleaned = F.coalesce(cleaned, F.lit(""))
         return dataset.withColumn(self.getOutputCol(), cleaned)
 
 
+class TextTokenizer(TextCleaner):
+    """Adds the cleaned text, with null counting as empty, and its ``tokens``."""
+
+    ignoredWords = Param(Params._dummy(), "ignoredWords", "words that give no token")
+
+    def __init__(self, lexicon: Lexicon = Lexicon(), ignored_words: Collection[str] = ()):
+        super().__init__(lexicon)
+        self._set(ignoredWords=sorted(ignored_words))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        cleaned = super()._transform(dataset).fillna("", [self.getOutputCol()])
+        tokens = T.tokens(cleaned[self.getOutputCol()], self.getOrDefault(self.slang))
+        if ignored := self.getOrDefault(self.ignoredWords):
+            tokens = T.without_stop_words(tokens, ignored)
+        return cleaned.withColumn("tokens", tokens)
+
+
 def lexicon_usage(posts: DataFrame, emoticons: DataFrame, slang_terms: DataFrame) -> DataFrame:
     """Per list entry, the replacements that cleaning makes with it and the rows it touches."""
     symbols, terms = ordered_entries(emoticons), ordered_entries(slang_terms)

@@ -11,14 +11,13 @@ from typing import Self
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, Tokenizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labelloop.functions.text import without_stop_words
-from labelloop.operators.cleaning import TextCleaner
+from labelloop.operators.cleaning import TextTokenizer
 from labelloop.runtime import small_frame
 from labelloop.scratch import materialize
 from labelloop.sources.lexicon import Lexicon
@@ -136,8 +135,8 @@ class Featurizer:
     ignored_words: Collection[str] = ()
 
     def tokenize(self, posts: DataFrame) -> DataFrame:
-        """Add ``text_clean`` and ``tokens``. Null text counts as empty; inner empty tokens stay."""
-        return PipelineModel(self._tokenizing_stages()).transform(posts)
+        """Add ``text_clean`` and ``tokens``."""
+        return self._tokenizing_stage().transform(posts)
 
     def hash_tokens(self, tokenized: DataFrame) -> DataFrame:
         """Add ``counts``, the sparse vector of the ``tokens`` by bucket."""
@@ -145,11 +144,7 @@ class Featurizer:
 
     def count_terms(self, posts: DataFrame) -> DataFrame:
         """Add ``text_clean``, ``tokens`` and ``counts`` to a table or a stream."""
-        tokenized = self.tokenize(posts)
-        if self.ignored_words:
-            kept = without_stop_words(F.col("tokens"), self.ignored_words)
-            tokenized = tokenized.withColumn("tokens", kept)
-        return self.hash_tokens(tokenized)
+        return self.hash_tokens(self.tokenize(posts))
 
     def featurize(self, posts: DataFrame, *keep: str) -> Featurized:
         """Store the ``keep`` columns and term counts of a table, and weight it on its own."""
@@ -158,15 +153,10 @@ class Featurizer:
 
     def freeze(self, weights: TermWeights) -> PipelineModel:
         """A model from ``text`` to ``features`` with fixed weights, ready to be saved."""
-        if self.ignored_words:
-            raise ValueError("a featurizer that ignores words cannot be saved as a model")
-        return PipelineModel([*self._tokenizing_stages(), self._hashing_stage(), weights.stage()])
-
-    def _tokenizing_stages(self) -> list:
-        return [
-            TextCleaner(self.lexicon, nullAsEmpty=True),
-            Tokenizer(inputCol="text_clean", outputCol="tokens"),
-        ]
+        return PipelineModel([self._tokenizing_stage(), self._hashing_stage(), weights.stage()])
+
+    def _tokenizing_stage(self) -> TextTokenizer:
+        return TextTokenizer(self.lexicon, self.ignored_words)
 
     def _hashing_stage(self) -> HashingTF:
         return HashingTF(numFeatures=self.buckets, inputCol="tokens", outputCol="counts")

@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from labelloop.functions.expressions import constant, let
-from labelloop.operators.features import Featurized, TermWeights
+from labelloop.functions.expressions import constant
+from labelloop.operators.features import Featurized, TermWeights, buckets_of, values_of
 from labelloop.runtime import collect_bounded, small_frame
 from labelloop.schemas import NEGATIVE, POSITIVE
 
@@ -41,12 +41,9 @@ class LinearModel:
             raise ValueError(
                 f"the model has {len(self.weights)} weights for {term_weights.buckets} buckets"
             )
-        per_count = constant((self.weights * term_weights.idf).tolist(), "array<double>")
-        terms = let(
-            F.unwrap_udt("counts"),
-            lambda counts: F.zip_with(
-                counts["indices"], counts["values"], lambda bucket, n: n * F.get(per_count, bucket)
-            ),
+        weights = constant((self.weights * term_weights.idf).tolist(), "array<double>")
+        terms = F.zip_with(
+            buckets_of("counts"), values_of("counts"), lambda bucket, n: n * F.get(weights, bucket)
         )
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + self.intercept
 

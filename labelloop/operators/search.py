@@ -93,10 +93,11 @@ class SearchIndex:
         mean_length = self.total_length / self.n_posts if self.n_posts else 1.0
         idf = f"ln(1 + ({self.n_posts} - df + 0.5D) / (df + 0.5D))"
         damping = f"{K1}D * ({1 - B}D + {B}D * doc_length / {mean_length}D)"
-        scores = (
+        scores = materialize(
             requests.match(self.postings)
             .groupBy("request_id", "id")
-            .agg(F.expr(f"sum({idf} * {K1 + 1}D * tf / (tf + {damping})) AS score"))
+            .agg(F.expr(f"sum({idf} * {K1 + 1}D * tf / (tf + {damping})) AS score")),
+            "matches",
         )
         best_first = Window.partitionBy("request_id").orderBy(
             F.round("score", SCORE_DECIMALS).desc(), "id"

@@ -14,6 +14,7 @@ from labelloop.schemas import HAS_CLASS, POSITIVE
 
 DEFAULT_C = 0.01
 MAX_ITERATIONS = 1000
+FINEST_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class TrainingSet:
             )
         # Every solver step is a job over all partitions, so a small set should have few.
         self._examples = examples.coalesce(partitions_for(rows.sparkSession, self.size))
-        self._tolerance = _tolerance(self.size, labelled.weights.buckets)
+        self._buckets = labelled.weights.buckets
 
     def fit(self, c: float = DEFAULT_C) -> Fit:
         """Minimise half the squared weights plus ``c`` times the summed log loss.
@@ -63,17 +64,18 @@ class TrainingSet:
             regParam=1 / scale,
             standardization=False,
             maxIter=MAX_ITERATIONS,
-            tol=self._tolerance,
+            tol=_tolerance(self.size, self._buckets, c),
         ).fit(self._examples)
         model = LinearModel(fitted.intercept, fitted.coefficients.toArray())
         return Fit(model, c, self.size, scale * fitted.summary.objectiveHistory[-1])
 
 
-def _tolerance(n_rows: int, buckets: int) -> float:
+def _tolerance(n_rows: int, buckets: int, c: float) -> float:
     """A stopping limit that leaves the objective within about 0.001% of its minimum.
 
-    The solver looks only at the largest slope, so the more weights there are, the finer the limit
-    must be. Few rows per weight make the objective flat, which calls for a finer one too.
+    The solver looks only at the steepest slope, so the more weights there are, the finer the limit
+    must be. Few rows per weight and a weak penalty both flatten the objective, to the same effect.
+    The finest limit everywhere would double the passes over a large training set.
     """
-    allowance = 0.5 if n_rows >= 10 * buckets else 0.1
-    return max(allowance / max(buckets, 1000), 5e-6)
+    limit = (0.5 if n_rows >= 10 * buckets else 0.1) / max(buckets, 1000)
+    return max(limit * min(1, 0.03 / c), FINEST_TOLERANCE)

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelloop.functions.text import without_stop_words
+from labelloop.functions import text as T
 from labelloop.operators import vocabulary
 from labelloop.operators.features import buckets_of, feature_cells, values_of, weigh
 from labelloop.queries import sql_parts as sql
@@ -18,7 +18,6 @@ from labelloop.queries.inputs import (
     saved_model,
     scratch_table,
 )
-from labelloop.schemas import POST_COLUMNS
 from labelloop.scratch import scratch_path
 from labelloop.sources.lexicon import read_stop_words
 from labelloop.sources.replay import replay
@@ -75,15 +74,19 @@ RUNNING_WEIGHTS_SQL = f"WITH {_POOL} SELECT bucket, n_rows, df, idf FROM pool_we
 def featurize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and TF-IDF feature of each distinct pool post in each bucket that it uses.
 
-    They are read from a written table that shows every input row at each stage on the way.
+    A table that shows every input row at each stage on the way is written as well.
     """
-    stages = (*POST_COLUMNS, "text_clean", "tokens")
-    pool = featurized(spark, data_dir, "pool_posts", *stages)
-    filtered = without_stop_words(F.col("tokens"), read_stop_words(spark, data_dir))
-    delivered = scratch_table(spark, "features").replace(
-        pool.features().select(*stages, filtered.alias("filtered"), "counts", "features")
+    featurizer = featurizer_of(spark, data_dir)
+    posts = read_texts(spark, data_dir, "pool_posts")
+    pool = featurizer.featurize(posts, *posts.columns, "text_clean")
+    # Splitting again costs less than storing the tokens twice.
+    stages = pool.features().withColumn(
+        "tokens", T.tokens(F.col("text_clean"), featurizer.lexicon.slang)
     )
-    return feature_cells(delivered.select("id", "counts", "features").dropDuplicates(["id"]))
+    filtered = T.without_stop_words(F.col("tokens"), read_stop_words(spark, data_dir))
+    scratch_table(spark, "features").replace(stages.withColumn("filtered", filtered))
+    distinct = replace(pool, rows=pool.rows.select("id", "counts").dropDuplicates(["id"]))
+    return feature_cells(distinct.features())
 
 
 FEATURIZE_POSTS_SQL = f"""

@@ -123,9 +123,10 @@ def optimum(examples, c):
     for _ in range(60):
         p = (1 + np.tanh(x @ w / 2)) / 2
         gradient = c * x.T @ (p - y) + penalised * w
+        if np.abs(gradient).max() < 1e-9:
+            return Model(w[0], dict(zip(keys, w[1:])))
         w -= np.linalg.solve(c * (x.T * (p * (1 - p))) @ x + np.diag(penalised), gradient)
-    assert np.abs(gradient).max() < 1e-9
-    return Model(w[0], dict(zip(keys, w[1:])))
+    raise AssertionError("Newton's method did not converge")
 
 
 class World:

@@ -1,9 +1,11 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from labelloop.runtime import build_session
+from labelloop.schemas import TABLES
 from tests import made_up
 from tests.brute_force import World
 
@@ -27,6 +29,11 @@ def sample_dir():
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
 
 
+@pytest.fixture(scope="session")
+def sample_tables(sample_dir):
+    return {name: pq.read_table(sample_dir / f"{name}.parquet").to_pylist() for name in TABLES}
+
+
 @pytest.fixture(scope="session")
 def tables():
     return made_up.tables()

@@ -1,7 +1,6 @@
 """Each query that has a DuckDB definition must agree with it."""
 
 import duckdb
-import pyarrow.parquet as pq
 import pytest
 
 from labelloop.queries import (
@@ -15,6 +14,7 @@ from labelloop.queries import (
     text,
     topic,
 )
+from labelloop.schemas import TABLES
 from tests import made_up
 from tests.helpers import assert_same_rows, plan_of
 
@@ -82,12 +82,9 @@ UNSCALABLE_NODES = ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 @pytest.fixture(scope="module")
-def mixed_dir(tables, sample_dir, tmp_path_factory):
+def mixed_dir(tables, sample_tables, tmp_path_factory):
     """The sample tables together with the made-up odd rows."""
-    mixed = {
-        name: pq.read_table(sample_dir / f"{name}.parquet").to_pylist() + rows
-        for name, rows in tables.items()
-    }
+    mixed = {name: sample_tables[name] + rows for name, rows in tables.items()}
     return made_up.write(mixed, tmp_path_factory.mktemp("mixed"))
 
 
@@ -100,7 +97,7 @@ def empty_dir(tables, tmp_path_factory):
 
 def assert_agrees(spark, query, folder):
     database = duckdb.connect()
-    for name in made_up.TABLES:
+    for name in TABLES:
         database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     expected = database.sql(DEFINITIONS[query])
     result = query(spark, folder)

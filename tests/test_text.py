@@ -4,13 +4,13 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.ml.feature import IDF
+from pyspark.ml.feature import IDF, Tokenizer
 from pyspark.sql import functions as F
 
 from labelloop.functions.expressions import value_counts
 from labelloop.operators.cleaning import TextCleaner
 from labelloop.operators.features import Featurizer
-from labelloop.queries import features
+from labelloop.queries import features, text
 from labelloop.sources.lexicon import Lexicon
 from tests.brute_force import bucket
 from tests.helpers import frame, plan_of
@@ -76,6 +76,12 @@ def test_a_loaded_cleaner_equals_the_saved_one(spark, tmp_path):
     assert {row.body: row.plain for row in cleaned.collect()} == CLEANED
 
 
+def test_tokens_equal_those_of_mllib(spark):
+    ours = Featurizer(LEXICON).tokenize(texts(spark, CLEANED))
+    for row in Tokenizer(inputCol="text_clean", outputCol="theirs").transform(ours).collect():
+        assert row.tokens == row.theirs
+
+
 def test_features_equal_those_of_mllib(spark):
     posts = texts(spark, ["good good day", "bad day", "happy day", None, "! !"])
     ours = Featurizer().featurize(posts, "text").features()
@@ -96,8 +102,17 @@ def test_counting_reads_only_what_it_needs_and_shuffles_nothing(spark, data_dir)
     assert "Exchange" not in plan
 
 
-def test_each_text_is_cleaned_once(spark, data_dir):
-    assert plan_of(features.bucket_collisions(spark, data_dir)).count("Punct") == 1
+@pytest.mark.parametrize(
+    "query",
+    [
+        features.bucket_collisions,
+        features.featurize_with_shared_idf,
+        features.hashed_term_counts,
+        text.remove_stop_words,
+    ],
+)
+def test_each_text_is_cleaned_once(spark, data_dir, query):
+    assert plan_of(query(spark, data_dir)).count("Punct") == 1
 
 
 def test_vocabulary_estimates_are_close(spark, data_dir, world):

@@ -8,7 +8,8 @@ import pytest
 from labelloop.operators.features import Featurizer
 from labelloop.operators.training import TrainingSet
 from labelloop.queries import training
-from tests.brute_force import Model, optimum, usable
+from labelloop.queries.inputs import featurized
+from tests.brute_force import Model, World, optimum, usable
 from tests.helpers import assert_near_optimum, frame
 
 
@@ -72,6 +73,14 @@ def test_the_regularization_curve(spark, data_dir, init, held_out):
         assert row.train_loss == pytest.approx(best.metrics(init)["loss"], abs=1e-3)
 
 
+def test_a_nearly_separable_set_is_fitted_as_closely(spark, sample_dir, sample_tables):
+    """A hundred sample posts use far more buckets than that, so a weak penalty barely holds."""
+    fit = TrainingSet(featurized(spark, str(sample_dir), "init_posts", "target")).fit(math.e)
+    examples = World(sample_tables).featurize(sample_tables["init_posts"])
+    least = optimum(examples, math.e).objective(examples, math.e)
+    assert fit.objective == pytest.approx(least, rel=1e-5)
+
+
 def test_each_feature_setting_changes_one_thing(spark, data_dir, world, init, held_out):
     def both(**change):
         return world.featurize(world.init, **change), world.featurize(world.test, **change)
