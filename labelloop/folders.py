@@ -28,6 +28,16 @@ def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
     return [mark.getPath().getParent().getName() for mark in file_system.globStatus(path) or []]
 
 
+def require_replaceable(spark: SparkSession, location: str) -> None:
+    """Refuse a location that holds anything but the files of an earlier Spark write."""
+    file_system, path = locate(spark, location)
+    if not file_system.exists(path):
+        return
+    n_written = count_files(spark, f"{location}/{{part-*,_*,.*.crc}}")
+    if n_written < len(file_system.listStatus(path)):
+        raise ValueError(f"{location} holds more than earlier output, so it is not replaced")
+
+
 def require_apart(spark: SparkSession, *locations: str) -> None:
     """Refuse locations that contain each other, since replacing one would damage the other."""
     prefixes = sorted(locate(spark, each)[1].toString().rstrip("/") + "/" for each in locations)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from labelloop import schemas
+from labelloop import folders, schemas
 from labelloop.schemas import FIELD_COLUMNS
 
 # Inner quotes are doubled and nothing is trimmed. The fixed record separator keeps carriage
@@ -26,6 +26,7 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 def write_posts(posts: DataFrame, folder: str) -> None:
     """Write whichever post columns the rows have as CSV with headers, replacing earlier output."""
+    folders.require_replaceable(posts.sparkSession, folder)
     if "target" in posts.columns:
         posts = posts.withColumn("target", F.expr(f"format_number(target, '{_PLAIN_NUMBER}')"))
     present = {name: column for name, column in FIELD_COLUMNS.items() if column in posts.columns}

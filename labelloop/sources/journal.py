@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labelloop import folders
@@ -65,6 +66,9 @@ class Journal:
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows of the given parts, or of all. Before the first write there are none."""
         chosen = self.parts() if parts is None else parts
+        if not chosen:
+            no_row = F.lit(None).cast(self.schema).alias("row")
+            return self.spark.range(1).select(no_row).select("row.*").limit(0)
         return self.spark.read.schema(self.schema).parquet(*(part.location for part in chosen))
 
     def latest(self) -> DataFrame:

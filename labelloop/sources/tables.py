@@ -44,6 +44,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the table hold exactly these rows, and read it back."""
+        folders.require_replaceable(rows.sparkSession, self.location)
         return self._write(rows, "overwrite")
 
     def append(self, rows: DataFrame) -> DataFrame:

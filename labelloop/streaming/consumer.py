@@ -51,6 +51,8 @@ class TopicJob(ABC):
 
     def _store(self, batch_name: str, batch: DataFrame) -> None:
         with cached(batch) as prepared:
+            # Filling the cache first keeps the two writes from each decoding the batch.
+            prepared.count()
             in_parallel(
                 self.spark,
                 lambda: self.apply(batch_name, prepared),

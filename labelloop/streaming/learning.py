@@ -16,12 +16,14 @@ from labelloop.operators.selection import DEFAULT_BATCH_SHARE, most_uncertain
 from labelloop.operators.training import DEFAULT_C, TrainingSet
 from labelloop.operators.versions import latest_per_key
 from labelloop.plans.models import ModelLog, assess
+from labelloop.runtime import broadcast_if_small
 from labelloop.schemas import HAS_CLASS
 from labelloop.scratch import ScratchTable
 from labelloop.sources.journal import Journal
 from labelloop.streaming.runner import Progress, run_batches
 from labelloop.streaming.scoring import Scorer
 
+_TRAINING_KEY = ["id", "target"]
 _REQUESTS = "id bigint, user_name string, text string, model_id bigint, uncertainty double"
 
 
@@ -60,9 +62,14 @@ class Retrainer:
 
     def process(self, batch_name: str, labels: DataFrame) -> None:
         """Add the labels that are new to the training set and publish the refitted model."""
-        usable = distinct_labels(labels.filter(HAS_CLASS))
-        new = usable.join(self.training.read(), ["id", "target"], "anti")
-        self.training.add(batch_name, join_labels(self._posts(), new))
+        with ScratchTable(distinct_labels(labels.filter(HAS_CLASS)), "labels") as usable:
+            # The batch bounds both joins, so the posts and the training set are only scanned.
+            n_labels = usable.count()
+            arrived = broadcast_if_small(usable, n_labels)
+            known = self.training.read().join(arrived, _TRAINING_KEY, "semi").select(*_TRAINING_KEY)
+            matched = join_labels(self._posts(), arrived)
+            new = matched.join(broadcast_if_small(known, n_labels), _TRAINING_KEY, "anti")
+            self.training.add(batch_name, new)
         self._refit(batch_name)
 
     def _refit(self, name: str) -> None:

@@ -11,7 +11,7 @@ from labelloop.operators import labels, search
 from labelloop.sources.journal import Journal
 from labelloop.sources.keyed_table import KeyedTable
 from labelloop.sources.metric_table import MetricTable
-from labelloop.sources.tables import read_table
+from labelloop.sources.tables import Table, read_table
 from tests.helpers import assert_same_rows, frame
 
 ROWS = "id bigint, version bigint, text string, n bigint"
@@ -92,6 +92,16 @@ def test_a_destination_may_not_contain_its_source(spark):
         folders.require_apart(spark, "/data/pool/raw", "/data/pool-2", "/data/pool")
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    table, notes = Table(str(tmp_path)), tmp_path / "notes.txt"
+    assert [table.replace(spark.range(n)).count() for n in (3, 2)] == [3, 2]
+    notes.write_text("not ours")
+    for destination in (table, Table(str(notes))):
+        with pytest.raises(ValueError, match="more than earlier output"):
+            destination.replace(spark.range(1))
+    assert notes.read_text() == "not ours"
+
+
 def test_an_oversized_word_list_is_refused(spark):
     with pytest.raises(ValueError, match="at most 4 words"):
         runtime.collect_bounded(spark.range(5), 4, "words")
