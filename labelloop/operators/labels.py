@@ -22,6 +22,12 @@ def distinct_labels(labels: DataFrame) -> DataFrame:
     return labels.select(*LABEL_COLUMNS).filter("user_name IS NOT NULL").distinct()
 
 
+def labels_for(requested: DataFrame, n_requested: int, labels: DataFrame) -> DataFrame:
+    """The distinct labels of at most ``n_requested`` posts; a plain scan if those are few."""
+    keys = broadcast_if_small(requested.select(*LABEL_KEY), n_requested)
+    return distinct_labels(labels.join(keys, LABEL_KEY, "semi"))
+
+
 def join_labels(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """``attach_labels`` for posts and labels that are known to be free of repeats."""
     others = [column for column in posts.columns if column != "id"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelloop.operators.features import Featurizer
-from labelloop.operators.labels import LABEL_KEY, distinct_labels, join_labels
+from labelloop.operators.labels import join_labels, labels_for
 from labelloop.operators.scoring import LinearModel, score_distinct
 from labelloop.operators.selection import label_request, most_uncertain
 from labelloop.operators.training import DEFAULT_C, TrainingSet
@@ -66,8 +66,7 @@ def next_batch(
     """Choose the ``count`` most uncertain posts and only then look up their labels."""
     scored = score_distinct(featurizer.featurize(pool, "id"), model)
     requested = materialize(label_request(pool, scored, count).drop("uncertainty"), "request")
-    answers = labels.join(broadcast_if_small(requested.select(*LABEL_KEY), count), LABEL_KEY)
-    labelled = materialize(join_labels(requested, distinct_labels(answers)), "batch")
+    labelled = materialize(join_labels(requested, labels_for(requested, count, labels)), "batch")
     counts = in_parallel(pool.sparkSession, requested.count, labelled.select("id").distinct().count)
     logger.info("%d posts were requested and %d got a label", *counts)
     return LabelledBatch(requested, labelled, *counts)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelloop.operators.features import Featurized, Featurizer, TermWeights, with_vector
-from labelloop.operators.labels import LABEL_KEY, distinct_labels, join_labels
+from labelloop.operators.labels import LABEL_KEY, distinct_labels, join_labels, labels_for
 from labelloop.operators.scoring import LinearModel
 from labelloop.operators.selection import DEFAULT_BATCH_SHARE, most_uncertain
 from labelloop.operators.training import DEFAULT_C, TrainingSet
@@ -135,7 +135,7 @@ def learn_from_arrivals(
 
     def request_and_retrain(batch_name: str, arrived: DataFrame) -> None:
         requested = requester.process(batch_name, arrived)
-        retrainer.process(batch_name, distinct_labels(labels).join(requested, LABEL_KEY, "semi"))
+        retrainer.process(batch_name, labels_for(requested, requested.count(), labels))
 
     retrainer.start()
     run_batches(posts, request_and_retrain, progress)
