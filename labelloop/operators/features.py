@@ -5,6 +5,8 @@ depends on the table. The two are kept apart, so that a text is cleaned once and
 weighted as part of the pool, of a batch or of the training set.
 """
 
+import hashlib
+import json
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from typing import Self
@@ -134,6 +136,12 @@ class Featurizer:
     buckets: int = DEFAULT_BUCKETS
     ignored_words: Collection[str] = ()
 
+    @property
+    def fingerprint(self) -> str:
+        """A short name that differs between featurizers that may count differently."""
+        settings = [vars(self.lexicon), self.buckets, sorted(self.ignored_words)]
+        return hashlib.sha256(json.dumps(settings, sort_keys=True).encode()).hexdigest()[:16]
+
     def tokenize(self, posts: DataFrame) -> DataFrame:
         """Add ``text_clean`` and ``tokens``."""
         return self._tokenizing_stage().transform(posts)

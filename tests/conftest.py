@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -47,3 +48,25 @@ def data_dir(tables, tmp_path_factory):
 @pytest.fixture(scope="session")
 def world(tables):
     return World(tables)
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark, data_dir):
+    """The queries whose ``result`` the module's selected tests need, started side by side.
+
+    On tiny tables a query mostly waits for Spark, so running several at once saves minutes.
+    """
+    wanted = [
+        test.callspec.params["query"]
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    ]
+    threads = ThreadPoolExecutor(5)
+    yield {query: threads.submit(query, spark, data_dir) for query in wanted}
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, query):
+    """What the query named by the test's ``runs`` mark returns."""
+    return running_queries[query].result()

@@ -9,6 +9,11 @@ from pyspark.sql.types import StructType
 from tests.brute_force import optimum
 
 
+def runs(*queries):
+    """Mark a test to be run once for each query."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
 def frame(spark, rows, schema):
     """Tuples as a DataFrame that is spread over several partitions."""
     layout = StructType.fromDDL(schema)

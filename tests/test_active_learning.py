@@ -7,15 +7,19 @@ from itertools import islice, pairwise
 import pytest
 
 from labelloop import schemas
+from labelloop.operators.features import Featurizer
 from labelloop.plans import labelling
 from labelloop.plans.active_learning import REQUESTED, ActiveLearner, LearningSets, Settings, Step
 from labelloop.queries import learning
 from labelloop.queries.inputs import featurizer_of
 from labelloop.sources.journal import Journal
+from labelloop.sources.lexicon import STARTER_LEXICON
+from labelloop.sources.replay import replay
 from labelloop.sources.tables import read_table
 from labelloop.streaming.learning import LabelRequester, Retrainer
+from labelloop.streaming.runner import Progress
 from tests.brute_force import typed_post, usable
-from tests.helpers import assert_near_optimum, assert_same_rows, frame
+from tests.helpers import assert_near_optimum, assert_same_rows, frame, runs
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +74,13 @@ def test_an_interrupted_run_follows_the_brute_force_loop(sets, labels, world, tm
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_run_cannot_be_resumed_with_other_features(spark, tmp_path):
+    posts = frame(spark, [(1, 4.0, None, None, "ann", "good")], schemas.LABELLED_POSTS)
+    LearningSets.prepare(posts, posts, posts, Featurizer(), str(tmp_path))
+    with pytest.raises(ValueError, match="other feature settings"):
+        LearningSets.prepare(posts, posts, posts, Featurizer(STARTER_LEXICON), str(tmp_path))
+
+
 def test_posts_without_labels_still_leave_the_pool(sets, labels, tmp_path):
     learner = ActiveLearner(sets, labels.limit(0), str(tmp_path), Settings(c=0.01))
     first, last = by_round(learner.run())
@@ -78,32 +89,35 @@ def test_posts_without_labels_still_leave_the_pool(sets, labels, tmp_path):
     assert learner.log.metrics.read().count() == 1
 
 
-@pytest.mark.parametrize("query", [learning.active_learning_loop, learning.approx_active_learning])
-def test_the_tuned_loop_runs_until_the_pool_is_empty(spark, data_dir, world, pool_size, query):
-    first, last = rows = by_round(query(spark, data_dir))
+@runs(learning.active_learning_loop, learning.approx_active_learning)
+def test_the_tuned_loop_runs_until_the_pool_is_empty(result, world, pool_size):
+    first, last = rows = by_round(result)
     expected = list(world.learn(first.c, 5000))
     assert_follows(rows, expected)
     assert (first.n_queried, first.cutoff, last.n_queried, last.c) == (0, None, pool_size, first.c)
     assert last.cutoff == pytest.approx(min(expected[1]["chosen"].values()), abs=1e-3)
 
 
-def test_the_ledger_counts_each_post_and_its_labels_once(spark, data_dir, world):
-    rows = learning.resume_active_learning(spark, data_dir).collect()
+@runs(learning.resume_active_learning)
+def test_the_ledger_counts_each_post_and_its_labels_once(result, world):
+    rows = result.collect()
     answers = Counter(post["id"] for post in world.labelled(world.pool) if post["target"] in (0, 4))
     expected = {(post["id"], 1, answers[post["id"]]) for post in world.pool}
     assert_same_rows([(row.id, row.round_no, row.n_labels) for row in rows], expected)
 
 
-def test_learning_stops_at_the_first_plateau(spark, data_dir, world, pool_size):
-    rows = by_round(learning.learn_until_plateau(spark, data_dir))
+@runs(learning.learn_until_plateau)
+def test_learning_stops_at_the_first_plateau(result, world, pool_size):
+    rows = by_round(result)
     assert_follows(rows, islice(world.learn(0.01, math.ceil(pool_size / 20), True), len(rows)))
     stalled = [after.loss > 0.998 * before.loss for before, after in pairwise(rows)]
     assert stalled == [False] * (len(rows) - 2) + [True]
     assert [row.stop_reason for row in rows] == [None] * (len(rows) - 1) + ["plateau"]
 
 
-def test_strategies_share_their_start_and_budget(spark, data_dir, world, pool_size):
-    rows = by_round(learning.compare_with_random_selection(spark, data_dir))
+@runs(learning.compare_with_random_selection)
+def test_strategies_share_their_start_and_budget(result, world, pool_size):
+    rows = by_round(result)
     unsure = [row for row in rows if row.strategy == "uncertainty"]
     drawn = [row for row in rows if row.strategy == "random"]
     assert_follows(unsure, islice(world.learn(0.01, math.ceil(pool_size / 20)), 4))
@@ -112,8 +126,9 @@ def test_strategies_share_their_start_and_budget(spark, data_dir, world, pool_si
     assert unsure[1].mean_uncertainty > drawn[1].mean_uncertainty
 
 
-def test_one_step_from_the_saved_model(spark, data_dir, world, pool_size):
-    before, after = by_round(learning.learning_round(spark, data_dir))
+@runs(learning.learning_round)
+def test_one_step_from_the_saved_model(result, world, pool_size):
+    before, after = by_round(result)
     init, held_out = world.featurize(world.init), world.featurize(world.test)
     grown = init + world.featurize(world.labelled(world.pool))
     assert before[1:4] == (0, pool_size, len(usable(init)))
@@ -131,27 +146,30 @@ def test_repeating_a_request_moves_nothing_more(spark, tmp_path):
     assert sorted(row.id for row in pool.latest().collect()) == [0, 1, 2, 3]
 
 
-def test_the_flow_from_corpus_to_curve(spark, data_dir, tables):
+@runs(learning.corpus_to_learning_curve)
+def test_the_flow_from_corpus_to_curve(result, tables):
     lines = sorted(tables["corpus_lines"], key=lambda line: -line["line_id"])
     targets = dict(post[:2] for line in lines if (post := typed_post(line["raw_line"])))
     n = len(targets) // 12
-    first, last = by_round(learning.corpus_to_learning_curve(spark, data_dir))
+    first, last = by_round(result)
     n_init = sum(targets[post_id] in (0, 4) for post_id in sorted(targets)[:n])
     assert first[:4] == (0, n, len(targets) - 2 * n, n_init)
     assert last[:3] == (1, n, 0)
     assert last.acc > 0.7
 
 
-def test_retraining_on_a_stream_ends_at_the_optimum(spark, data_dir, world):
-    (row,) = learning.stream_retrain(spark, data_dir).collect()
+@runs(learning.stream_retrain)
+def test_retraining_on_a_stream_ends_at_the_optimum(result, world):
+    (row,) = result.collect()
     basis = world.init + world.pool
     examples = world.featurize(world.init + world.labelled(world.pool), basis)
     assert row.n_new_samples == len(usable(examples))
     assert_near_optimum(row, examples, world.featurize(world.test, basis))
 
 
-def test_continuous_learning_switches_to_each_new_model(spark, data_dir, world):
-    rows = sorted(learning.stream_active_learning(spark, data_dir).collect())
+@runs(learning.stream_active_learning)
+def test_continuous_learning_switches_to_each_new_model(result, world):
+    rows = sorted(result.collect())
     assert [row.model_id for row in rows] == [0, 1, 2, 3]
     assert_near_optimum(
         rows[0], world.featurize(world.init), world.featurize(world.test, world.init)
@@ -183,3 +201,19 @@ def test_only_requested_posts_are_learnt_and_none_twice(spark, data_dir, sets, w
         world.featurize(world.init + answered, world.init),
         world.featurize(world.test, world.init),
     )
+
+
+def test_requests_and_late_labels_as_separate_streams(spark, data_dir, sets, tmp_path):
+    folder = str(tmp_path)
+    requester = LabelRequester(spark, folder, featurizer_of(spark, data_dir), sets.init.weights)
+    retrainer = Retrainer(sets.init, sets.test, requester.requests.read, folder)
+    retrainer.start()
+    posts = replay(read_table(spark, data_dir, "pool_posts"), batches=2).stream
+    requester.run(posts, Progress(f"{folder}/posts-read"))
+
+    requested = requester.requests.read().dropna(subset="user_name")
+    answers = replay(requested.selectExpr("id", "user_name", "4D AS target"), batches=2).stream
+    retrainer.run(answers, Progress(f"{folder}/labels-read", stop_after=0))
+    retrainer.run(answers, Progress(f"{folder}/labels-read"))
+    first, _, last = sorted(row.n_new_samples for row in retrainer.log.read().collect())
+    assert last - first == requested.count()

@@ -16,7 +16,7 @@ from labelloop.queries import (
 )
 from labelloop.schemas import TABLES
 from tests import made_up
-from tests.helpers import assert_same_rows, plan_of
+from tests.helpers import assert_same_rows, plan_of, runs
 
 DEFINITIONS = {
     deliveries.read_posts_csv: deliveries.VALID_POSTS_SQL,
@@ -82,7 +82,7 @@ UNSCALABLE_NODES = ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 @pytest.fixture(scope="module")
-def mixed_dir(tables, sample_tables, tmp_path_factory):
+def data_dir(tables, sample_tables, tmp_path_factory):
     """The sample tables together with the made-up odd rows."""
     mixed = {name: sample_tables[name] + rows for name, rows in tables.items()}
     return made_up.write(mixed, tmp_path_factory.mktemp("mixed"))
@@ -95,35 +95,30 @@ def empty_dir(tables, tmp_path_factory):
     return made_up.write(emptied, tmp_path_factory.mktemp("empty"))
 
 
-def assert_agrees(spark, query, folder):
+def assert_agrees(result, query, folder):
     database = duckdb.connect()
     for name in TABLES:
         database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     expected = database.sql(DEFINITIONS[query])
-    result = query(spark, folder)
     assert result.columns == expected.columns
     assert not [node for node in UNSCALABLE_NODES if node in plan_of(result)]
     assert_same_rows(result.collect(), expected.fetchall())
 
 
-@pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_query_agrees_with_its_sql(spark, mixed_dir, query):
-    assert_agrees(spark, query, mixed_dir)
+@runs(*DEFINITIONS)
+def test_query_agrees_with_its_sql(result, query, data_dir):
+    assert_agrees(result, query, data_dir)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        deliveries.ingest_pool,
-        features.idf_weights,
-        scoring.evaluate_saved_models,
-        scoring.prediction_changes,
-        scoring.stream_evaluate,
-        search.search_posts,
-        selection.rank_labelling_queue,
-        selection.select_most_uncertain,
-    ],
-    ids=lambda query: query.__name__,
+@runs(
+    deliveries.ingest_pool,
+    features.idf_weights,
+    scoring.evaluate_saved_models,
+    scoring.prediction_changes,
+    scoring.stream_evaluate,
+    search.search_posts,
+    selection.rank_labelling_queue,
+    selection.select_most_uncertain,
 )
 def test_query_agrees_with_its_sql_on_empty_tables(spark, empty_dir, query):
-    assert_agrees(spark, query, empty_dir)
+    assert_agrees(query(spark, empty_dir), query, empty_dir)

@@ -110,6 +110,7 @@ def test_a_new_version_takes_back_the_old_one_exactly_once(spark, tmp_path):
     running.process("a", batch(spark, (1, {"id": 1, "target": 4}), (2, {"id": 2, "target": 0})))
     for _ in range(2):
         running.process("b", batch(spark, (3, {"id": 1}), (4, {"id": 2, "target": 2})))
+    running.process("nothing-valid", batch(spark, (5, {})))
     assert running.read().collect() == [(0, 0, 0, 0, 0, 0, None, 0, 0, None)]
 
 

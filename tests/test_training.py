@@ -10,7 +10,7 @@ from labelloop.operators.training import TrainingSet
 from labelloop.queries import training
 from labelloop.queries.inputs import featurized
 from tests.brute_force import Model, World, optimum, usable
-from tests.helpers import assert_near_optimum, frame
+from tests.helpers import assert_near_optimum, frame, runs
 
 
 @pytest.fixture(scope="module")
@@ -23,8 +23,9 @@ def held_out(world):
     return world.featurize(world.test)
 
 
-def test_the_weights_minimise_the_objective(spark, data_dir, init):
-    rows = training.fit_classifier(spark, data_dir).collect()
+@runs(training.fit_classifier)
+def test_the_weights_minimise_the_objective(result, init):
+    rows = result.collect()
     weights = {row.bucket: row.weight for row in rows}
     assert sorted(weights) == list(range(-1, 1000))
     fitted = Model(weights.pop(-1), weights)
@@ -50,23 +51,26 @@ def test_the_pool_is_scored_as_by_the_optimum(spark, data_dir, world, init, monk
     assert [row.selected for row in ordered] == [n < 40 for n in range(len(expected))]
 
 
-def test_a_fit_on_all_labels(spark, data_dir, world, held_out):
-    (row,) = training.fit_on_all_labels(spark, data_dir).collect()
+@runs(training.fit_on_all_labels)
+def test_a_fit_on_all_labels(result, world, held_out):
+    (row,) = result.collect()
     examples = world.featurize(world.init + world.labelled(world.pool))
     assert (row.n_train, row.n_test) == (len(usable(examples)), len(usable(held_out)))
     assert_near_optimum(row, examples, held_out)
     assert row.acc > 0.7
 
 
-def test_the_initial_model_is_refitted_on_all_rows(spark, data_dir, init, held_out):
-    (row,) = training.train_initial_model(spark, data_dir).collect()
+@runs(training.train_initial_model)
+def test_the_initial_model_is_refitted_on_all_rows(result, init, held_out):
+    (row,) = result.collect()
     n = len(usable(init))
     assert (row.n_new_samples, row.n_validation) == (n, math.ceil(n / 10))
     assert_near_optimum(row, init, held_out, row.c)
 
 
-def test_the_regularization_curve(spark, data_dir, init, held_out):
-    rows = training.regularization_curve(spark, data_dir).collect()
+@runs(training.regularization_curve)
+def test_the_regularization_curve(result, init, held_out):
+    rows = result.collect()
     assert [row.ln_c for row in rows] == list(range(-6, 2))
     for row in rows:
         best = assert_near_optimum(row, init, held_out, math.exp(row.ln_c))
@@ -81,7 +85,8 @@ def test_a_nearly_separable_set_is_fitted_as_closely(spark, sample_dir, sample_t
     assert fit.objective == pytest.approx(least, rel=1e-5)
 
 
-def test_each_feature_setting_changes_one_thing(spark, data_dir, world, init, held_out):
+@runs(training.compare_feature_settings)
+def test_each_feature_setting_changes_one_thing(result, world, init, held_out):
     def both(**change):
         return world.featurize(world.init, **change), world.featurize(world.test, **change)
 
@@ -91,7 +96,7 @@ def test_each_feature_setting_changes_one_thing(spark, data_dir, world, init, he
         "no_stop_words": both(ignored=world.stop_words),
         "wide": both(buckets=2**18),
     }
-    rows = training.compare_feature_settings(spark, data_dir).collect()
+    rows = result.collect()
     assert {row.setting for row in rows} == set(expected)
     for row in rows:
         assert_near_optimum(row, *expected[row.setting])
@@ -108,8 +113,9 @@ def test_a_random_search_is_repeatable_and_picks_the_least_loss(spark, data_dir,
     assert [math.log(2), *by_c] == sorted([math.log(2), *by_c], reverse=True)
 
 
-def test_an_adaptive_search_closes_in_on_the_best_trial(spark, data_dir):
-    rows = training.adaptive_regularization_search(spark, data_dir).collect()
+@runs(training.adaptive_regularization_search)
+def test_an_adaptive_search_closes_in_on_the_best_trial(result):
+    rows = result.collect()
     assert Counter(row.wave_no for row in rows) == {1: 4, 2: 4, 3: 4}
     for row in rows[4:]:
         earlier = [other for other in rows if other.wave_no < row.wave_no]
