@@ -61,9 +61,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The ``file_name`` and ``raw_line`` of each line of the files that arrive in a folder."""
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(
-        folder, recursiveFileLookup=True
-    )
+    # By default Spark passes over a file dated more than a week before the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    lines = reader.text(folder, recursiveFileLookup=True)
     return lines.select(_file_name(), F.col("value").alias("raw_line"))
 
 

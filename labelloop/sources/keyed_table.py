@@ -81,7 +81,7 @@ class KeyedTable:
         n_keys, lowest, highest = keys.agg(F.count("*"), F.min(lead), F.max(lead)).first()
         # Parts are sorted by key, so the range lets the scan skip whole row groups.
         in_range = stored.filter(F.col(lead).between(lowest, highest))
-        return self._current(in_range.join(broadcast_if_small(keys, n_keys), self._keys, "semi"))
+        return self._merge(in_range.join(broadcast_if_small(keys, n_keys), self._keys, "semi"))
 
     def _compact(self) -> None:
         while True:

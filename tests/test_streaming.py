@@ -1,5 +1,6 @@
 """Streams, stopped and started again. All messages, damaged ones included, are made up."""
 
+import os
 import random
 from collections import defaultdict
 from dataclasses import replace
@@ -14,10 +15,11 @@ from labelloop.operators import messages
 from labelloop.operators.features import Featurizer, TermWeights
 from labelloop.operators.scoring import LinearModel
 from labelloop.queries import topic as topic_queries
+from labelloop.sources.csv_files import stream_lines
 from labelloop.sources.replay import replay
 from labelloop.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, topic_at
 from labelloop.streaming.consumer import PostConsumer
-from labelloop.streaming.pool import LabelMatcher
+from labelloop.streaming.pool import LabelMatcher, ingest_arriving_files
 from labelloop.streaming.runner import Progress, run_batches
 from labelloop.streaming.scoring import RunningMetrics, Scorer, Shortlist
 from labelloop.streaming.search import RunningIndex
@@ -72,6 +74,18 @@ def test_later_publications_win_even_after_progress_is_lost(spark, tmp_path):
     assert [row.status for row in consumer.rejects.read().collect()] == ["bad_id"]
 
 
+def test_a_file_with_an_old_date_is_loaded_when_it_arrives(spark, tmp_path):
+    inbox, progress = tmp_path / "inbox", Progress(str(tmp_path / "progress"))
+    inbox.mkdir()
+    for post_id, modified in (("1", 1_700_000_000), ("2", 1_000_000_000)):
+        (inbox / f"{post_id}.csv").write_text(f"4,{post_id},d,f,u,t\ntorn\n")
+        os.utime(inbox / f"{post_id}.csv", (modified, modified))
+        lines = stream_lines(spark, str(inbox))
+        pool = ingest_arriving_files(lines, f"{tmp_path}/pool", f"{tmp_path}/bad", progress)
+    assert sorted(row[:2] for row in pool.collect()) == [("1.csv", "1"), ("2.csv", "2")]
+    assert spark.read.parquet(f"{tmp_path}/bad").count() == 2
+
+
 def test_a_redelivered_invalid_message_is_rejected_once(spark, tmp_path):
     consumer = PostConsumer(spark, str(tmp_path))
     for name in ("first", "second"):

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from labelloop import folders, runtime, schemas, scratch
@@ -12,7 +13,7 @@ from labelloop.sources.journal import Journal
 from labelloop.sources.keyed_table import KeyedTable
 from labelloop.sources.metric_table import MetricTable
 from labelloop.sources.tables import Table, read_table
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, plan_of
 
 ROWS = "id bigint, version bigint, text string, n bigint"
 
@@ -61,6 +62,7 @@ def test_upserts_across_merges_and_repeats(spark, tmp_path):
     assert table.writes().count() == 9
     changed = [((2, 4, None, 1), (2, 1, "one", 1)), ((4, 1, "new", 1), None)]
     assert_same_rows(table.changes("b").collect(), changed)
+    assert table.changes("e").isEmpty()
 
 
 def test_metric_writes_without_a_size_are_set_aside(spark, tmp_path):
@@ -128,3 +130,13 @@ def test_every_way_of_searching_gives_the_same_scores(spark, tmp_path, monkeypat
     for answer in [*answers, search.search_posts(posts, requests)]:
         found = sorted((r.rank_no, r.id, round(r.score, 6), r.n_matches) for r in answer.collect())
         assert found == [(1, 1, 0.598186, 2), (2, 2, 0.499176, 2)]
+
+
+def test_an_index_is_sorted_and_hits_are_cut_before_the_shuffle(spark, data_dir, tmp_path):
+    search.SearchIndex.build(read_table(spark, data_dir, "pool_posts")).save(str(tmp_path))
+    for file in tmp_path.glob("postings/*.parquet"):
+        terms = pq.read_table(file)["term"].to_pylist()
+        assert terms == sorted(terms)
+    requests = search.Requests(search.text_requests(spark, "the"))
+    plan = plan_of(search.SearchIndex.load(spark, str(tmp_path)).search(requests))
+    assert "row_number(), 10, Partial" in plan
