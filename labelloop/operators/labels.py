@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelloop.runtime import broadcast_if_small
+from labelloop.runtime import broadcast_if_small, fetch_distinct
 from labelloop.schemas import HAS_CLASS, LABEL_COLUMNS, NEGATIVE, POSITIVE
 from labelloop.scratch import materialize
 
@@ -24,8 +24,8 @@ def distinct_labels(labels: DataFrame) -> DataFrame:
 
 def labels_for(requested: DataFrame, n_requested: int, labels: DataFrame) -> DataFrame:
     """The distinct labels of at most ``n_requested`` posts; a plain scan if those are few."""
-    keys = broadcast_if_small(requested.select(*LABEL_KEY), n_requested)
-    return distinct_labels(labels.join(keys, LABEL_KEY, "semi"))
+    keys = requested.select(*LABEL_KEY)
+    return fetch_distinct(labels.select(*LABEL_COLUMNS), keys, n_requested, LABEL_KEY)
 
 
 def join_labels(posts: DataFrame, labels: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from labelloop.operators.ranking import Ordering, with_group_rank, with_position
 from labelloop.operators.sampling import DEFAULT_SEED, shuffled_ids
-from labelloop.runtime import broadcast_if_small
+from labelloop.runtime import fetch_distinct
 from labelloop.scratch import materialize
 
 DEFAULT_BATCH_SIZE = 5000
@@ -47,8 +47,7 @@ def label_request(pool: DataFrame, scored: DataFrame, count: int) -> DataFrame:
     They are chosen from ids and scores alone and only then fetched from the pool.
     """
     flagged = flag_most_uncertain(scored.select("id", "uncertainty"), count)
-    chosen = broadcast_if_small(flagged.filter("selected").drop("selected"), count)
-    return pool.join(chosen, "id").distinct()
+    return fetch_distinct(pool, flagged.filter("selected").drop("selected"), count, ["id"])
 
 
 def select_by_quota(scored: DataFrame, group: str, budget: int) -> DataFrame:
@@ -119,14 +118,15 @@ class PerSlice(Strategy):
     """
 
     def prepare(self, scored: DataFrame) -> DataFrame:
-        # The low 33 bits of this id count a task's rows. Counting from both ends gives their total.
+        # The low 33 bits of this id count a task's rows; counting from both ends gives their total.
+        # Going back also undoes the sort, which would bias the slices of a file that is split.
         place = "monotonically_increasing_id() % shiftleft(1L, 33)"
-        keys = [F.expr(key) for key in MOST_UNCERTAIN_FIRST]
         return (
-            scored.sortWithinPartitions(*keys)
+            scored.selectExpr("*", f"{place} AS seen")
+            .sortWithinPartitions(*map(F.expr, MOST_UNCERTAIN_FIRST))
             .selectExpr("*", f"{place} AS ahead")
-            .sortWithinPartitions(F.desc("ahead"))
-            .selectExpr("* EXCEPT (ahead)", f"ahead / (ahead + 1 + {place}) AS share_ahead")
+            .sortWithinPartitions(F.desc("seen"))
+            .selectExpr("* EXCEPT (seen, ahead)", f"ahead / (seen + 1 + {place}) AS share_ahead")
         )
 
     def choose(self, stored: DataFrame, count: int, pool_size: int) -> Column:

@@ -40,6 +40,17 @@ def broadcast_if_small(keys: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(keys) if n_rows <= MAX_BROADCAST_KEYS else keys
 
 
+def fetch_distinct(rows: DataFrame, wanted: DataFrame, n_wanted: int, on: list[str]) -> DataFrame:
+    """The distinct rows that match one of at most ``n_wanted`` narrow rows with unique keys.
+
+    A few keys are broadcast to filter the scan. For more, copies are merged before the join, so
+    that no task receives all copies of a much-repeated row.
+    """
+    if n_wanted <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(wanted), on).distinct()
+    return rows.distinct().join(wanted, on)
+
+
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a configuration table, refusing one that is too large to travel in a plan."""
     rows = frame.take(max_rows + 1)

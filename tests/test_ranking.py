@@ -98,6 +98,8 @@ def test_each_slice_fills_its_own_share(spark, scored):
     prepared = strategy.prepare(stored.withColumn("part", F.spark_partition_id()))
     assert "Exchange" not in plan_of(prepared)
     rows = prepared.withColumn("chosen", strategy.choose(prepared, 100, 600)).collect()
+    stored_order = [row.id for row in stored.collect()]
+    assert [row.id for row in sorted(reversed(rows), key=lambda row: row.part)] == stored_order
     rows.sort(key=lambda row: (-row.uncertainty, row.id))
     for part in {row.part for row in rows}:
         own = [row for row in rows if row.part == part]

@@ -9,6 +9,7 @@ import pytest
 
 from labelloop import folders, runtime, schemas, scratch
 from labelloop.operators import labels, search
+from labelloop.queries.selection import label_next_batch
 from labelloop.sources.journal import Journal
 from labelloop.sources.keyed_table import KeyedTable
 from labelloop.sources.metric_table import MetricTable
@@ -117,6 +118,12 @@ def test_exclusion_is_the_same_without_a_broadcast(spark, data_dir, world, monke
     assert_same_rows(labels.exclude_held_out(pool, test).collect(), expected)
 
 
+def test_the_next_batch_is_the_same_without_a_broadcast(spark, data_dir, monkeypatch):
+    broadcast = label_next_batch(spark, data_dir).collect()
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_KEYS", 0)
+    assert_same_rows(label_next_batch(spark, data_dir).collect(), broadcast)
+
+
 def test_every_way_of_searching_gives_the_same_scores(spark, tmp_path, monkeypatch):
     texts = [(1, "good good day"), (2, "good night"), (2, "good night"), (3, "bad day"), (4, None)]
     posts = frame(spark, texts, "id bigint, text string")
