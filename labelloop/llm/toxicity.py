@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from labelloop.functions.expressions import let
 from labelloop.llm.documents import doc_id, draw, settle, text, usable_labels
 
-WINDOW_BYTES = 128
-# Windows overlap by more than a stem, so that no stem falls between two of them.
-WINDOW_STEP = 112
+# Below 64 bytes zstandard adds no Huffman coding, whose choices would blur the lengths.
+WINDOW_BYTES = 60
+# Windows overlap by a stem, so that no stem falls between two of them.
+WINDOW_STEP = 48
 GAIN_THRESHOLDS = (1, 2, 3, 4, 6)
 
 _STEM_BYTES = (5, 12)
@@ -35,6 +36,8 @@ _EXCERPT_BYTES = 256
 _MAX_EXCERPTS = 8000
 _COMMON_PART_SPACING = 200_000
 _GAP = b"\x01"
+# With this filler every window compresses, so that even a small saving shows in its length.
+_FILLER = bytes(32)
 _RIDGE = 0.3
 
 
@@ -149,7 +152,9 @@ def _dictionaries(stems: list[bytes], ordinary: list[bytes]) -> tuple[bytes, byt
         # There is too little text to choose from, so it serves as it is.
         base = b"".join(ordinary)[:_BASE_BYTES]
     own = _GAP.join([b"", *stems, b""])
-    shared = _GAP.join(_common_parts(stems, b"".join(ordinary))) + bytes(16)
+    shared = _GAP.join(_common_parts(stems, b"".join(ordinary)))
+    # This padding makes every stem and part equally costly to refer to.
+    shared += bytes(1 << len(own + shared + _FILLER).bit_length())
     return base + own + shared, base + bytes(len(own)) + shared
 
 
@@ -180,9 +185,10 @@ def _compress_windows(
 
     def tally(data: bytes) -> tuple[int, list[int], str | None]:
         starts = range(0, max(1, len(data) - WINDOW_BYTES + WINDOW_STEP), WINDOW_STEP)
-        windows = (data[start : start + WINDOW_BYTES] for start in starts)
+        windows = (data[start : start + WINDOW_BYTES] + _FILLER for start in starts)
         gains = [len(as_ordinary(window)) - len(as_toxic(window)) for window in windows]
-        n_above = [sum(gain >= threshold for gain in gains) for threshold in GAIN_THRESHOLDS]
+        differing = list(filter(None, gains))
+        n_above = [sum(gain >= threshold for gain in differing) for threshold in GAIN_THRESHOLDS]
         worst = starts[gains.index(max(gains))]
         shown = data[worst : worst + WINDOW_BYTES].decode(errors="ignore")
         return len(gains), n_above, shown if n_above[0] else None
@@ -201,7 +207,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
         7, source_size=WINDOW_BYTES, dict_size=max(len(content), 8192), min_match=5
     )
-    dictionary = zstandard.ZstdCompressionDict(content)
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
