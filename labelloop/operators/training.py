@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from labelloop.operators.features import Featurized
 from labelloop.operators.scoring import LinearModel
 from labelloop.runtime import partitions_for
-from labelloop.schemas import HAS_CLASS, POSITIVE
+from labelloop.schemas import HAS_CLASS, NEGATIVE, POSITIVE
 
 DEFAULT_C = 0.01
 MAX_ITERATIONS = 1000
@@ -32,21 +32,43 @@ class Fit:
         return summary | self.model.to_row()
 
 
+@dataclass(frozen=True)
+class ClassCounts:
+    """The number of training rows of each class."""
+
+    negative: int
+    positive: int
+
+    @classmethod
+    def of(cls, *tables: DataFrame) -> Self:
+        """Count the targets of some tables."""
+        targets = reduce(DataFrame.union, [table.select("target") for table in tables])
+        counts = [f"count_if(target = {code})" for code in (NEGATIVE, POSITIVE)]
+        return cls(*targets.selectExpr(*counts).first())
+
+    def __add__(self, other: Self) -> Self:
+        return type(self)(self.negative + other.negative, self.positive + other.positive)
+
+
 class TrainingSet:
-    """The rows of either class from a labelled set and from ``more`` tables of its features."""
+    """The rows of either class from a labelled set and from ``more`` tables of its features.
+
+    A caller that already knows their ``counts`` saves a pass over them.
+    """
 
-    def __init__(self, labelled: Featurized, *more: DataFrame):
+    def __init__(self, labelled: Featurized, *more: DataFrame, counts: ClassCounts | None = None):
         tables = [table.select("target", "features") for table in (labelled.features(), *more)]
         rows = reduce(DataFrame.union, tables)
         examples = rows.filter(HAS_CLASS).selectExpr(
             f"CAST(target = {POSITIVE} AS double) AS label", "features"
         )
-        self.size, n_positive = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-        if not 0 < n_positive < self.size:
+        counts = counts or ClassCounts.of(labelled.rows, *more)
+        if not (counts.negative and counts.positive):
             raise ValueError(
                 "training needs rows of both classes, but there are "
-                f"{self.size - n_positive} negative and {n_positive} positive ones"
+                f"{counts.negative} negative and {counts.positive} positive ones"
             )
+        self.size = counts.negative + counts.positive
         # Every solver step is a job over all partitions, so a small set should have few.
         self._examples = examples.coalesce(partitions_for(rows.sparkSession, self.size))
         self._buckets = labelled.weights.buckets
@@ -64,18 +86,16 @@ class TrainingSet:
             regParam=1 / scale,
             standardization=False,
             maxIter=MAX_ITERATIONS,
-            tol=_tolerance(self.size, self._buckets, c),
+            tol=_tolerance(self._buckets, c),
         ).fit(self._examples)
         model = LinearModel(fitted.intercept, fitted.coefficients.toArray())
         return Fit(model, c, self.size, scale * fitted.summary.objectiveHistory[-1])
 
 
-def _tolerance(n_rows: int, buckets: int, c: float) -> float:
-    """A stopping limit that leaves the objective within about 0.001% of its minimum.
+def _tolerance(buckets: int, c: float) -> float:
+    """A stopping limit that leaves the objective within about 0.001% of its minimum at any size.
 
     The solver looks only at the steepest slope, so the more weights there are, the finer the limit
-    must be. Few rows per weight and a weak penalty both flatten the objective, to the same effect.
-    The finest limit everywhere would double the passes over a large training set.
+    must be. A weak penalty flattens the objective, to the same effect.
     """
-    limit = (0.5 if n_rows >= 10 * buckets else 0.1) / max(buckets, 1000)
-    return max(limit * min(1, 0.03 / c), FINEST_TOLERANCE)
+    return max(0.1 / max(buckets, 1000) * min(1, 0.03 / c), FINEST_TOLERANCE)

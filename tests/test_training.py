@@ -1,6 +1,7 @@
 """Fits and searches, held against the exact optimum."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -85,6 +86,20 @@ def test_a_nearly_separable_set_is_fitted_as_closely(spark, sample_dir, sample_t
     assert fit.objective == pytest.approx(least, rel=1e-5)
 
 
+def test_a_large_set_is_fitted_as_closely_as_a_small_one(spark, world):
+    chance, words = random.Random(3), [f"w{n}" for n in range(300)]
+    posts = [
+        {"target": target, "text": " ".join(chance.choices(words[: 200 + 25 * int(target)], k=6))}
+        for target in [0.0, 4.0] * 5500
+    ]
+    rows = frame(spark, [tuple(post.values()) for post in posts], "target double, text string")
+    fit = TrainingSet(Featurizer().featurize(rows, "target")).fit()
+    examples = world.featurize(posts)
+    assert fit.objective == pytest.approx(
+        optimum(examples, 0.01).objective(examples, 0.01), rel=1e-6
+    )
+
+
 @runs(training.compare_feature_settings)
 def test_each_feature_setting_changes_one_thing(result, world, init, held_out):
     def both(**change):
