@@ -21,4 +21,4 @@ def latest_per_key(
         return f"max_by({column}, {version})" if version else f"any_value({column})"
 
     values = [F.expr(f"{merged(name)} AS {name}") for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).selectExpr(*rows.columns)
+    return rows.groupBy(*keys).agg(*values).selectExpr(*rows.columns) if values else rows.distinct()

@@ -48,14 +48,14 @@ def move_to_request(
     """Move the most uncertain posts of a stored, scored pool into the label request ``name``.
 
     The old pool stays current until the request is stored, so a job that is interrupted and run
-    again under the same name loses no post and requests none twice.
+    again under the same name loses no post and requests none twice. Older copies are freed.
     """
     if not pool.has(name):
         current = pool.latest()
         chosen = most_uncertain(current, budget)
         requests.add(name, current.filter(chosen))
-        pool.add(name, current.filter(~chosen))
-    counts = PoolCounts(*in_parallel(pool.spark, requests.get(name).count, pool.get(name).count))
+        pool.replace(name, current.filter(~chosen))
+    counts = PoolCounts(*in_parallel(pool.spark, requests.get(name).count, pool.latest().count))
     logger.info("%d posts queried, %d remain, fraction %.4f", *counts, counts.queried_fraction)
     return counts
 

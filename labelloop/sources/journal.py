@@ -1,6 +1,7 @@
 """A Parquet folder that grows by named writes, each of which takes effect exactly once."""
 
 import re
+import threading
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -34,34 +35,53 @@ class Journal:
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._known: set[Part] = set()
+        self._known: dict[str, Part] = {}
+        self._written_here: set[Part] = set()
+        self._lock = threading.Lock()
 
     def parts(self) -> list[Part]:
-        """The finished writes, oldest first. After the first call only new ones are looked for."""
-        while found := self._find(f"{max(self._known).number + 1:09d}" if self._known else "*"):
-            self._known = self._known | found
-        return sorted(self._known)
+        """The finished writes, oldest first."""
+        return list(self._by_name().values())
 
     def has(self, name: str) -> bool:
         """Whether rows were written under a name."""
-        return any(part.name == name for part in self.parts())
+        return name in self._by_name()
 
     def get(self, name: str) -> DataFrame:
         """The rows written under a name."""
-        return self.read([part for part in self.parts() if part.name == name])
+        part = self._by_name().get(name)
+        return self.read([part] if part else [])
 
     def add(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows under a name unless that was done before, and return what is stored."""
         if not _NAME.fullmatch(name):
             raise ValueError(f"{name!r} cannot be part of a folder name")
-        parts = self.parts()
-        if any(part.name == name for part in parts):
+        if self.has(name):
             return self.get(name)
-        number = parts[-1].number + 1 if parts else 0
-        location = f"{self.location}/{number:09d}-{uuid.uuid4().hex[:8]}-{name}"
+        number = self._next_number()
+        part = Part(number, name, f"{self.location}/{number:09d}-{uuid.uuid4().hex[:8]}-{name}")
         writer = rows.select(*self.schema.names).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(location)
-        return self.read([Part(number, name, location)])
+        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        marked.parquet(part.location)
+        self._written_here.add(part)
+        return self.read([part])
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """``add`` rows that supersede all earlier ones. The write before stays for its readers."""
+        stored = self.add(name, rows)
+        self.free_all_but(self.parts()[-2:])
+        return stored
+
+    def free_all_but(self, needed: Sequence[Part]) -> None:
+        """Delete the rows of the other parts, as far as this very object wrote them.
+
+        Their names stay known, so a repeated write is still skipped.
+        """
+        for part in self._written_here - set(needed):
+            file_system, data_files = folders.locate(self.spark, f"{part.location}/part-*")
+            for file in file_system.globStatus(data_files) or []:
+                file_system.delete(file.getPath(), False)
+            self._written_here.remove(part)
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows of the given parts, or of all. Before the first write there are none."""
@@ -75,9 +95,19 @@ class Journal:
         """The rows of the last write, for a table in which each write replaces the one before."""
         return self.read(self.parts()[-1:])
 
-    def _find(self, number_pattern: str) -> set[Part]:
-        found = set()
+    def _by_name(self) -> dict[str, Part]:
+        """The finished writes, oldest first. After the first call only new ones are looked for."""
+        with self._lock:
+            while found := self._find(f"{self._next_number():09d}" if self._known else "*"):
+                self._known.update({part.name: part for part in found})
+        return self._known
+
+    def _next_number(self) -> int:
+        return next(reversed(self._known.values())).number + 1 if self._known else 0
+
+    def _find(self, number_pattern: str) -> list[Part]:
+        found = []
         for folder in folders.finished_writes(self.spark, f"{self.location}/{number_pattern}-*-*"):
             number, _, name = folder.split("-", 2)
-            found.add(Part(int(number), name, f"{self.location}/{folder}"))
-        return found
+            found.append(Part(int(number), name, f"{self.location}/{folder}"))
+        return sorted(found)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelloop.operators.lookup import rows_with_keys
 from labelloop.operators.versions import latest_per_key
-from labelloop.runtime import broadcast_if_small
 from labelloop.sources.journal import Journal, Part
 
 _MERGED = "merged@"
@@ -22,6 +22,7 @@ class KeyedTable:
     An upsert writes only its batch. Every ``merge_every`` batches are merged into one part, every
     ``merge_every`` of those into one again, and so on. So both the parts that a reader opens and
     the times that a row is rewritten grow only with the logarithm of the number of batches.
+    Unless the table is to ``keep_history``, parts that a merge replaced are freed at the next one.
     """
 
     def __init__(
@@ -35,6 +36,7 @@ class KeyedTable:
         totals: Sequence[str] = (),
         deleted_when: str | None = None,
         merge_every: int = 16,
+        keep_history: bool = False,
     ):
         self._journal = Journal(spark, location, schema)
         self._keys = list(keys)
@@ -42,6 +44,7 @@ class KeyedTable:
         self._totals = totals
         self._deleted_when = deleted_when
         self._merge_every = merge_every
+        self._keep_history = keep_history
 
     def upsert(self, batch_name: str, rows: DataFrame) -> None:
         """Merge rows into the table. A batch name that was applied before changes nothing."""
@@ -53,44 +56,52 @@ class KeyedTable:
         """The current row of every key."""
         return self._current(self._journal.read(list(_live(self._journal.parts()))))
 
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match the leading key columns given, the first an integer."""
+        stored = self._journal.read(list(_live(self._journal.parts())))
+        return self._current(rows_with_keys(stored, keys))
+
     def writes(self) -> DataFrame:
         """The rows of all batches, including those that were replaced since."""
+        self._require_history()
         parts = self._journal.parts()
         return self._journal.read([part for part in parts if not part.name.startswith(_MERGED)])
 
     def changes(self, batch_name: str) -> DataFrame:
         """What an applied batch did: a ``new`` struct per winning row, and the ``old`` one or null.
 
-        The answer stays the same after later batches, so a restarted job can ask again.
+        A restarted job can ask again about its last batch; earlier ones need the history.
         """
         parts = self._journal.parts()
         position = [part.name for part in parts].index(batch_name)
+        if position < len(parts) - 1:
+            self._require_history()
         batch = self._journal.read([parts[position]])
-        before = self._look_up(batch.select(*self._keys), list(_live(parts[:position])))
+        before = self._journal.read(list(_live(parts[:position])))
+        if position:
+            before = self._merge(rows_with_keys(before, batch.select(*self._keys)))
         pairs = batch.select(*self._keys, F.struct("*").alias("new")).join(
             before.select(*self._keys, F.struct("*").alias("old")), self._keys, "left"
         )
         is_newer = f"new.{self._version} > old.{self._version}" if self._version else "false"
         return pairs.filter(f"old IS NULL OR {is_newer}").select("new", "old")
 
-    def _look_up(self, keys: DataFrame, parts: Sequence[Part]) -> DataFrame:
-        stored = self._journal.read(parts)
-        if not parts:
-            return stored
-        lead = self._keys[0]
-        n_keys, lowest, highest = keys.agg(F.count("*"), F.min(lead), F.max(lead)).first()
-        # Parts are sorted by key, so the range lets the scan skip whole row groups.
-        in_range = stored.filter(F.col(lead).between(lowest, highest))
-        return self._merge(in_range.join(broadcast_if_small(keys, n_keys), self._keys, "semi"))
+    def _require_history(self) -> None:
+        if not self._keep_history:
+            raise ValueError(f"{self._journal.location} does not keep its history")
 
     def _compact(self) -> None:
-        while True:
-            live = _live(self._journal.parts())
+        live = read_until_now = _live(self._journal.parts())
+        while len(live) >= self._merge_every:
             newest = list(live)[-self._merge_every :]
-            if len(newest) < self._merge_every or live[newest[0]] != live[newest[-1]]:
+            if live[newest[0]] != live[newest[-1]]:
                 return
-            name = f"{_MERGED}{newest[0].number}-{newest[-1].number}"
-            self._write(name, self._merge(self._journal.read(newest)))
+            # Each file of a merged part covers its own range of keys, so look-ups skip most.
+            merged = self._merge(self._journal.read(newest)).repartitionByRange(*self._keys)
+            self._write(f"{_MERGED}{newest[0].number}-{newest[-1].number}", merged)
+            live = _live(self._journal.parts())
+            if not self._keep_history:
+                self._journal.free_all_but([*read_until_now, *live])
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         declared = rows.select(*self._journal.schema.names)
