@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from labelloop.functions import text as T
 from labelloop.functions.expressions import constant, let, value_counts
 from labelloop.runtime import small_frame
-from labelloop.sources.lexicon import Lexicon, ordered_entries
+from labelloop.sources.lexicon import MAX_ENTRIES, Lexicon, ordered_entries
 
 
 class TextCleaner(
@@ -57,9 +57,11 @@ class TextTokenizer(TextCleaner):
         return cleaned.withColumn("tokens", tokens)
 
 
-def lexicon_usage(posts: DataFrame, emoticons: DataFrame, slang_terms: DataFrame) -> DataFrame:
+def lexicon_usage(
+    posts: DataFrame, emoticons: DataFrame, slang_terms: DataFrame, max_entries: int = MAX_ENTRIES
+) -> DataFrame:
     """Per list entry, the replacements that cleaning makes with it and the rows it touches."""
-    symbols, terms = ordered_entries(emoticons), ordered_entries(slang_terms)
+    symbols, terms = (ordered_entries(table, max_entries) for table in (emoticons, slang_terms))
     # Both lists are numbered in one run of turns; a text yields one turn number per replacement.
     entries = [("emoticon", entry) for entry in symbols] + [("slang", entry) for entry in terms]
     term_turns = {entry.term: turn for turn, entry in enumerate(terms, len(symbols))}

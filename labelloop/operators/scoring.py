@@ -1,23 +1,32 @@
 """Scoring posts with a linear classifier. The weights travel in the plan, so nothing is joined."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any, Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from labelloop.functions.expressions import constant
-from labelloop.operators.features import Featurized, TermWeights, buckets_of, values_of
-from labelloop.runtime import collect_bounded, small_frame
+from labelloop.operators.features import Featurized, Featurizer, TermWeights, buckets_of, values_of
+from labelloop.runtime import small_frame
 from labelloop.schemas import NEGATIVE, POSITIVE
+from labelloop.scratch import materialize
+from labelloop.sources.lexicon import Lexicon
+from labelloop.sources.tables import Table
 
-MAX_MODELS = 500
+MODELS_PER_PASS = 100
 SCORE_COLUMNS = ("p_positive", "prediction", "uncertainty")
 # Rounding lets equal texts tie exactly, so that the id decides between them.
 UNCERTAINTY_DECIMALS = 9
 
+_SAVED_SCORER = (
+    "word_lists string, n_rows bigint, df array<bigint>, intercept double, weights array<double>"
+)
+
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
@@ -48,10 +57,55 @@ class LinearModel:
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + self.intercept
 
 
-def read_models(models: DataFrame) -> dict[int, LinearModel]:
-    """The models of a model table by ascending ``model_id``."""
-    rows = sorted(collect_bounded(models, MAX_MODELS, "models"), key=lambda row: row.model_id)
-    return {row.model_id: LinearModel.from_row(row) for row in rows}
+@dataclass(frozen=True)
+class Scorer:
+    """A model with the featurizer and term weights that it expects, all fixed."""
+
+    featurizer: Featurizer
+    weights: TermWeights
+    model: LinearModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        """The scorer that ``save`` wrote. Nothing else is needed to apply it."""
+        row = Table(location).read(spark, _SAVED_SCORER).first()
+        lists = json.loads(row.word_lists)
+        lexicon = Lexicon([tuple(pair) for pair in lists["emoticons"]], lists["slang"])
+        featurizer = Featurizer(lexicon, len(row.df), lists["ignored_words"])
+        return cls(featurizer, TermWeights(row.n_rows, np.array(row.df)), LinearModel.from_row(row))
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Replace a table by one row with the word lists, the term weights and the model."""
+        ignored = {"ignored_words": sorted(self.featurizer.ignored_words)}
+        row = self.model.to_row() | {
+            "word_lists": json.dumps(vars(self.featurizer.lexicon) | ignored),
+            "n_rows": self.weights.n_rows,
+            "df": self.weights.df.tolist(),
+        }
+        Table(location).replace(small_frame(spark, [row], _SAVED_SCORER))
+
+    def score(self, posts: DataFrame) -> DataFrame:
+        """Add term counts and scores, row by row."""
+        return score(Featurized(self.featurizer.count_terms(posts), self.weights), self.model)
+
+
+def report_on_models(
+    models: DataFrame, report: Callable[[dict[int, LinearModel]], DataFrame], overlap: int = 0
+) -> DataFrame:
+    """Apply a report to a model table of any length, a few models at a time, by ascending id.
+
+    With an ``overlap``, each pass also gets that many of the models before its own.
+    """
+    ids = sorted(row.model_id for row in models.select("model_id").collect())
+    starts = range(0, max(1, len(ids) - overlap), MODELS_PER_PASS)
+
+    def one_pass(start: int) -> DataFrame:
+        chosen = F.col("model_id").isin(ids[start : start + MODELS_PER_PASS + overlap])
+        rows = models.filter(chosen).collect()
+        return report({row.model_id: LinearModel.from_row(row) for row in rows})
+
+    earlier = [materialize(one_pass(start), "model-report") for start in starts[:-1]]
+    return reduce(DataFrame.union, [*earlier, one_pass(starts[-1])])
 
 
 def current_model(models: DataFrame) -> LinearModel:

@@ -1,9 +1,12 @@
 """Scoring and evaluating with the saved models, on tables and on the topic."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labelloop.operators import evaluation, scoring
 from labelloop.operators.features import weigh
+from labelloop.operators.scoring import Scorer
 from labelloop.queries import sql_parts as sql
 from labelloop.queries.inputs import (
     featurized,
@@ -17,7 +20,7 @@ from labelloop.queries.topic import DECODE_MESSAGES_SQL, LATEST_POSTS_SQL
 from labelloop.runtime import in_parallel
 from labelloop.scratch import scratch_path
 from labelloop.sources.tables import read_table, read_texts
-from labelloop.streaming.scoring import MessageScores, RunningMetrics, Scorer, Shortlist
+from labelloop.streaming.scoring import MessageScores, RunningMetrics, Shortlist
 
 _POOL = sql.counted("pool", "pool_posts")
 _TEST = sql.counted("test", "test_posts")
@@ -38,8 +41,9 @@ SELECT DISTINCT id, p_positive, prediction, uncertainty FROM {sql.scored("pool",
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion counts, accuracy, F1 scores and log loss of every saved model."""
-    models = scoring.read_models(read_table(spark, data_dir, "saved_models"))
-    return evaluation.evaluate_models(featurized(spark, data_dir, "test_posts", "target"), models)
+    test = featurized(spark, data_dir, "test_posts", "target")
+    models = read_table(spark, data_dir, "saved_models")
+    return scoring.report_on_models(models, partial(evaluation.evaluate_models, test))
 
 
 SAVED_MODEL_METRICS_SQL = f"""
@@ -69,8 +73,9 @@ FROM {sql.scored("test", "test")} WHERE target IN (0, 4) GROUP BY band
 
 def prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far pool predictions move from each saved model to the next, as learning settles."""
-    models = scoring.read_models(read_table(spark, data_dir, "saved_models"))
-    return scoring.prediction_changes(featurized(spark, data_dir, "pool_posts", "id"), models)
+    pool = featurized(spark, data_dir, "pool_posts", "id")
+    models = read_table(spark, data_dir, "saved_models")
+    return scoring.report_on_models(models, partial(scoring.prediction_changes, pool), overlap=1)
 
 
 PREDICTION_CHANGES_SQL = f"""

@@ -45,18 +45,18 @@ STARTER_LEXICON = Lexicon(
 )
 
 
-def ordered_entries(table: DataFrame) -> list[Row]:
-    """The rows of a word list by ascending ``entry_id``."""
-    entries = collect_bounded(table, MAX_ENTRIES, "entries in a word list")
+def ordered_entries(table: DataFrame, max_entries: int = MAX_ENTRIES) -> list[Row]:
+    """The rows of a word list by ascending ``entry_id``. They travel in the plan."""
+    entries = collect_bounded(table, max_entries, "entries in a word list")
     return sorted(entries, key=lambda entry: entry.entry_id)
 
 
-def read_lexicon(spark: SparkSession, folder: str) -> Lexicon:
+def read_lexicon(spark: SparkSession, folder: str, max_entries: int = MAX_ENTRIES) -> Lexicon:
     """The tables ``emoticons`` and ``slang_terms`` of a folder. Of equal terms the last wins."""
     emoticons, slang = in_parallel(
         spark,
-        lambda: ordered_entries(read_table(spark, folder, "emoticons")),
-        lambda: ordered_entries(read_table(spark, folder, "slang_terms")),
+        lambda: ordered_entries(read_table(spark, folder, "emoticons"), max_entries),
+        lambda: ordered_entries(read_table(spark, folder, "slang_terms"), max_entries),
     )
     return Lexicon(
         [(entry.symbol, entry.meaning) for entry in emoticons],
@@ -64,7 +64,7 @@ def read_lexicon(spark: SparkSession, folder: str) -> Lexicon:
     )
 
 
-def read_stop_words(spark: SparkSession, folder: str) -> list[str]:
+def read_stop_words(spark: SparkSession, folder: str, max_entries: int = MAX_ENTRIES) -> list[str]:
     """The table ``stop_words`` of a folder."""
-    rows = collect_bounded(read_table(spark, folder, "stop_words"), MAX_ENTRIES, "stop words")
+    rows = collect_bounded(read_table(spark, folder, "stop_words"), max_entries, "stop words")
     return [row.word for row in rows]

@@ -1,15 +1,12 @@
 """Scoring the posts of a topic with a frozen model, and running views of those scores."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelloop import schemas
 from labelloop.operators.evaluation import TALLIES, summarize, tallies
-from labelloop.operators.features import Featurized, Featurizer, TermWeights
 from labelloop.operators.messages import IS_VALID
-from labelloop.operators.scoring import SCORE_COLUMNS, LinearModel, score
+from labelloop.operators.scoring import SCORE_COLUMNS, Scorer
 from labelloop.operators.selection import DEFAULT_BATCH_SIZE, MOST_UNCERTAIN_FIRST, most_uncertain
 from labelloop.operators.versions import latest_per_key
 from labelloop.scratch import ScratchTable
@@ -25,19 +22,6 @@ _CANDIDATE = ("id", "message_id", "uncertainty")
 _SHORTLIST = "rank_no int, id bigint, message_id bigint, uncertainty double"
 
 
-@dataclass(frozen=True)
-class Scorer:
-    """A model with the featurizer and term weights that it expects, all fixed."""
-
-    featurizer: Featurizer
-    weights: TermWeights
-    model: LinearModel
-
-    def score(self, posts: DataFrame) -> DataFrame:
-        """Add term counts and scores, row by row."""
-        return score(Featurized(self.featurizer.count_terms(posts), self.weights), self.model)
-
-
 class MessageScores(TopicJob):
     """Keeps the scores of every valid message, older versions of a post included."""
 
@@ -80,7 +64,8 @@ class RunningMetrics(MessageScores):
         changes = self._scores.changes(batch_name)
         signed = changes.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
         moved = tallies(signed.select("sign", "version.*"), sign="sign")
-        self._metrics.add(batch_name, summarize(moved.union(self.read().select(*moved.columns))))
+        totals = summarize(moved.union(self.read().select(*moved.columns)))
+        self._metrics.replace(batch_name, totals)
 
 
 class Shortlist(MessageScores):
@@ -135,4 +120,4 @@ class Shortlist(MessageScores):
         # The limit drops nothing; it shows the planner that the single window is small.
         bounded = head.orderBy(*order).limit(2 * self._size)
         rank_no = F.row_number().over(Window.orderBy(*order))
-        self._heads.add(batch_name, bounded.withColumn("rank_no", rank_no))
+        self._heads.replace(batch_name, bounded.withColumn("rank_no", rank_no))
