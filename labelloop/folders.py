@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# By default a stream of files passes over any that is dated more than a week before the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def locate(spark: SparkSession, location: str):
     """The Hadoop file system and the fully qualified path of a location."""

@@ -34,13 +34,18 @@ def write_posts(posts: DataFrame, folder: str) -> None:
     records.write.options(**_DIALECT).csv(folder, mode="overwrite")
 
 
-def read_posts(spark: SparkSession, folder: str, schema: str = schemas.LABELLED_POSTS) -> DataFrame:
-    """Read back what ``write_posts`` wrote. Values may span lines; a damaged record is an error."""
+def read_posts(
+    spark: SparkSession, folder: str, schema: str = schemas.LABELLED_POSTS, multi_line: bool = True
+) -> DataFrame:
+    """Read back what ``write_posts`` wrote; a damaged record is an error.
+
+    With ``multi_line`` values may span lines, but each file is then read by a single task.
+    """
     layout = StructType.fromDDL(schema)
     present = {name: column for name, column in FIELD_COLUMNS.items() if column in layout.names}
     in_file = StructType([StructField(name, layout[c].dataType) for name, c in present.items()])
     records = spark.read.options(**_DIALECT).csv(
-        folder, in_file, multiLine=True, mode="FAILFAST", enforceSchema=False
+        folder, in_file, multiLine=multi_line, mode="FAILFAST", enforceSchema=False
     )
     return records.toDF(*present.values()).select(*layout.names)
 
@@ -61,8 +66,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The ``file_name`` and ``raw_line`` of each line of the files that arrive in a folder."""
-    # By default Spark passes over a file dated more than a week before the newest one.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **folders.ANY_FILE_AGE)
     lines = reader.text(folder, recursiveFileLookup=True)
     return lines.select(_file_name(), F.col("value").alias("raw_line"))
 

@@ -5,23 +5,26 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from labelloop.folders import count_files
+from labelloop.folders import count_files, size_in_bytes
 from labelloop.scratch import scratch_path
 
+BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
+
 _MIN_FILE_ROWS = 2_000
 
 
 @dataclass(frozen=True)
 class Replay:
-    """A stream that delivers each row of a table once, in ``n_batches`` batches."""
+    """A stream that delivers each row of a table once, in ``n_batches`` batches or more."""
 
     stream: DataFrame
     n_batches: int
 
 
-def replay(rows: DataFrame, batches: int = 3) -> Replay:
+def replay(rows: DataFrame, batches: int = 3, batch_bytes: int | None = None) -> Replay:
     """Lay a table out as files and read them in at least ``batches`` batches, rows permitting.
 
+    A batch has at most ``batch_bytes``, or one file: by default a share that the cluster can cache.
     The rows are copied without a shuffle. Which batch brings which row is left open.
     """
     spark = rows.sparkSession
@@ -32,8 +35,14 @@ def replay(rows: DataFrame, batches: int = 3) -> Replay:
     rows.write.option("maxRecordsPerFile", file_rows).parquet(folder)
 
     n_files = max(1, count_files(spark, f"{folder}/part-*"))
+    reader = spark.readStream.schema(rows.schema)
+    batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    n_full = math.ceil(size_in_bytes(spark, folder) / batch_bytes)
+    if n_full > batches:
+        bounded = reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+        return Replay(bounded, min(n_files, n_full))
     per_batch = math.ceil(n_files / batches)
     if math.ceil(n_files / per_batch) < batches:
         per_batch = max(1, per_batch - 1)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
-    return Replay(reader.parquet(folder), math.ceil(n_files / per_batch))
+    stream = reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
+    return Replay(stream, math.ceil(n_files / per_batch))

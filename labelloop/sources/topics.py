@@ -48,7 +48,9 @@ class FolderTopic:
         return spark.read.schema(schemas.MESSAGES).parquet(self._created(spark))
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = spark.readStream.options(
+            maxFilesPerTrigger=self.files_per_batch, **folders.ANY_FILE_AGE
+        )
         return reader.schema(schemas.MESSAGES).parquet(self._created(spark))
 
     def _created(self, spark: SparkSession) -> str:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from labelloop.operators.features import Featurized, Featurizer, TermWeights, with_vector
 from labelloop.operators.labels import LABEL_KEY, distinct_labels, join_labels, labels_for
-from labelloop.operators.scoring import LinearModel
+from labelloop.operators.lookup import rows_with_keys
+from labelloop.operators.scoring import LinearModel, Scorer
 from labelloop.operators.selection import DEFAULT_BATCH_SHARE, most_uncertain
 from labelloop.operators.training import DEFAULT_C, TrainingSet
 from labelloop.operators.versions import latest_per_key
@@ -21,7 +22,6 @@ from labelloop.schemas import HAS_CLASS
 from labelloop.scratch import ScratchTable
 from labelloop.sources.journal import Journal
 from labelloop.streaming.runner import Progress, run_batches
-from labelloop.streaming.scoring import Scorer
 
 _TRAINING_KEY = ["id", "target"]
 _REQUESTS = "id bigint, user_name string, text string, model_id bigint, uncertainty double"
@@ -63,13 +63,13 @@ class Retrainer:
     def process(self, batch_name: str, labels: DataFrame) -> None:
         """Add the labels that are new to the training set and publish the refitted model."""
         with ScratchTable(distinct_labels(labels.filter(HAS_CLASS)), "labels") as usable:
-            # The batch bounds both joins, so the posts and the training set are only scanned.
+            # The batch bounds both joins, so neither the posts nor the training set is shuffled.
             n_labels = usable.count()
-            arrived = broadcast_if_small(usable, n_labels)
-            known = self.training.read().join(arrived, _TRAINING_KEY, "semi").select(*_TRAINING_KEY)
-            matched = join_labels(self._posts(), arrived)
+            trained = self.training.read().select(*_TRAINING_KEY)
+            known = rows_with_keys(trained, usable.select(*_TRAINING_KEY))
+            matched = join_labels(self._posts(), broadcast_if_small(usable, n_labels))
             new = matched.join(broadcast_if_small(known, n_labels), _TRAINING_KEY, "anti")
-            self.training.add(batch_name, new)
+            self.training.add(batch_name, new.sortWithinPartitions("id"))
         self._refit(batch_name)
 
     def _refit(self, name: str) -> None:
@@ -114,11 +114,13 @@ class LabelRequester:
         scorer = Scorer(self._featurizer, self._weights, LinearModel.from_row(newest))
         version = "message_id" if "message_id" in posts.columns else None
         arrived = latest_per_key(posts, ["id"], version).select(*LABEL_KEY, "text")
-        scored = scorer.score(arrived.join(self.requests.read(), "id", "anti")).withColumn(
+        asked = rows_with_keys(self.requests.read().select("id"), posts.select("id"))
+        scored = scorer.score(arrived.join(asked, "id", "anti")).withColumn(
             "model_id", F.lit(newest.model_id).cast("bigint")
         )
         with ScratchTable(scored.select(*self.requests.schema.names), "arrivals") as rows:
-            return self.requests.add(batch_name, rows.filter(most_uncertain(rows, self._share)))
+            chosen = rows.filter(most_uncertain(rows, self._share))
+            return self.requests.add(batch_name, chosen.sortWithinPartitions("id"))
 
 
 def learn_from_arrivals(

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelloop import schemas
 from labelloop.operators import deliveries
 from labelloop.operators.features import TERM_WEIGHTS, Featurizer, TermWeights, bucket_usage
-from labelloop.operators.labels import LABEL_KEY
-from labelloop.runtime import cached
+from labelloop.operators.labels import LABEL_KEY, join_labels
+from labelloop.runtime import cached, in_parallel
 from labelloop.sources.journal import Journal
 from labelloop.sources.keyed_table import KeyedTable
-from labelloop.streaming.runner import DISK_BACKED_STATE, Progress, run_batches, state_partitions
+from labelloop.streaming.runner import Progress, run_batches, state_partitions
 
 _POLL_SECONDS = 5
 # The state is one counter per bucket, and every task sums its rows before the shuffle.
@@ -57,18 +58,24 @@ class RunningWeights:
 
     def _refresh(self, batch_name: str, usage: DataFrame) -> None:
         weights = TermWeights.from_usage(usage.collect(), self._featurizer.buckets)
-        self._weights.add(batch_name, weights.to_frame(self._weights.spark))
+        self._weights.replace(batch_name, weights.to_frame(self._weights.spark))
 
 
 class LabelMatcher:
     """Keeps each post with each target given to it, whichever came first.
 
-    Both streams feed one aggregation by id and author, whose state is the post's text and the
-    class codes seen for it. Unlike a stream-to-stream join this merges copies before the shuffle.
-    Either side may be late by any amount, so the state has no watermark and is kept on disk.
+    Either side may be late by any amount, so everything seen must be remembered. It is kept in two
+    keyed tables rather than in stream state, which would tie the job to a fixed number of tasks.
+    A batch's posts are looked up among the labels, and its labels among the posts.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._posts = KeyedTable(
+            spark, f"{folder}/seen-posts", "id bigint, user_name string, text string", LABEL_KEY
+        )
+        self._labels = KeyedTable(
+            spark, f"{folder}/seen-labels", schemas.LABELS, schemas.LABEL_COLUMNS
+        )
         self._labelled = KeyedTable(
             spark,
             f"{folder}/labelled",
@@ -82,24 +89,24 @@ class LabelMatcher:
 
     def run(self, posts: DataFrame, labels: DataFrame, progress: Progress) -> None:
         """Match two streams from where the saved progress ends."""
-        # The structs tell a null text or target from one that has not arrived.
-        events = posts.select(*LABEL_KEY, F.struct("text").alias("post")).unionByName(
-            labels.select(*LABEL_KEY, F.struct("target").alias("label")), allowMissingColumns=True
+        events = posts.select(*LABEL_KEY, "text", F.lit(True).alias("is_post")).unionByName(
+            labels.select(*schemas.LABEL_COLUMNS, F.lit(False).alias("is_post")),
+            allowMissingColumns=True,
         )
-        known = (
-            events.filter("user_name IS NOT NULL")
-            .groupBy(*LABEL_KEY)
-            .agg(F.max("post").alias("post"), F.collect_set("label").alias("labels"))
-        )
-        tasks = posts.sparkSession.sparkContext.defaultParallelism
-        defaults = DISK_BACKED_STATE | state_partitions(tasks)
-        run_batches(known, self._store_matches, progress, "update", defaults)
-
-    def _store_matches(self, batch_name: str, touched: DataFrame) -> None:
-        # Spark saves a batch's state only if the batch is read, even when its writes are skipped.
-        with cached(touched) as rows:
-            rows.count()
-            matches = rows.filter("post IS NOT NULL").selectExpr(
-                *LABEL_KEY, "post.text", "inline(labels)"
-            )
-            self._labelled.upsert(batch_name, matches)
+        run_batches(events.filter("user_name IS NOT NULL"), self._match, progress)
+
+    def _match(self, batch_name: str, batch: DataFrame) -> None:
+        with cached(batch) as events:
+            posts = events.filter("is_post").select(*LABEL_KEY, "text")
+            labels = events.filter("NOT is_post").select(*schemas.LABEL_COLUMNS)
+
+            def for_new_posts() -> DataFrame:
+                self._labels.upsert(batch_name, labels)
+                return join_labels(posts.distinct(), self._labels.look_up(posts.select("id")))
+
+            def for_new_labels() -> DataFrame:
+                self._posts.upsert(batch_name, posts)
+                return join_labels(self._posts.look_up(labels.select("id")), labels.distinct())
+
+            first, second = in_parallel(events.sparkSession, for_new_posts, for_new_labels)
+            self._labelled.upsert(batch_name, first.unionByName(second))

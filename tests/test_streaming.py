@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from labelloop import schemas
 from labelloop.operators import messages
 from labelloop.operators.features import Featurizer, TermWeights
-from labelloop.operators.scoring import LinearModel
+from labelloop.operators.scoring import LinearModel, Scorer
 from labelloop.queries import topic as topic_queries
 from labelloop.sources.csv_files import stream_lines
 from labelloop.sources.replay import replay
@@ -21,7 +21,7 @@ from labelloop.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from labelloop.streaming.consumer import PostConsumer
 from labelloop.streaming.pool import LabelMatcher, ingest_arriving_files
 from labelloop.streaming.runner import Progress, run_batches
-from labelloop.streaming.scoring import RunningMetrics, Scorer, Shortlist
+from labelloop.streaming.scoring import RunningMetrics, Shortlist
 from labelloop.streaming.search import RunningIndex
 from labelloop.streaming.traffic import TrafficMonitor
 from tests.helpers import assert_same_rows, frame
@@ -86,6 +86,27 @@ def test_a_file_with_an_old_date_is_loaded_when_it_arrives(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/bad").count() == 2
 
 
+def test_a_message_with_an_old_date_is_consumed(spark, tmp_path):
+    topic, consumer = FolderTopic(str(tmp_path / "topic")), PostConsumer(spark, str(tmp_path / "t"))
+    for post_id, modified in ((1, 1_700_000_000), (2, 1_000_000_000)):
+        earlier = set(tmp_path.glob("topic/part-*"))
+        topic.publish(frame(spark, [(post_id, 4.0, None, None, None, "t")], schemas.LABELLED_POSTS))
+        for file in set(tmp_path.glob("topic/part-*")) - earlier:
+            os.utime(file, (modified, modified))
+        consumer.run(topic.subscribe(spark), Progress(str(tmp_path / "progress")))
+    assert sorted(row.id for row in consumer.read().collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("n_rows", [8000, 24_000])
+def test_replayed_batches_do_not_grow_with_the_table(spark, tmp_path, n_rows):
+    rows = spark.range(0, n_rows, numPartitions=n_rows // 1000).selectExpr("xxhash64(id) AS id")
+    replayed, sizes = replay(rows, batch_bytes=20_000), []
+    run_batches(
+        replayed.stream, lambda _, rows: sizes.append(rows.count()), Progress(str(tmp_path))
+    )
+    assert sum(sizes) == n_rows and max(sizes) <= 2500 and len(sizes) >= replayed.n_batches
+
+
 def test_a_redelivered_invalid_message_is_rejected_once(spark, tmp_path):
     consumer = PostConsumer(spark, str(tmp_path))
     for name in ("first", "second"):
