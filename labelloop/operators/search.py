@@ -20,6 +20,7 @@ DEFAULT_HITS = 10
 SCORE_DECIMALS = 9
 MAX_LISTED_TERMS = 10_000
 
+_GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 _POSTINGS = "term string, id bigint, tf int, doc_length int, df bigint"
 _STATISTICS = "n_posts bigint, total_length bigint"
 
@@ -76,36 +77,58 @@ class SearchIndex:
         return cls(Table(f"{folder}/postings").read(spark, _POSTINGS), *statistics)
 
     def save(self, folder: str) -> None:
-        """Replace the index in a folder. Files are sorted by term, so a search skips most pages."""
+        """Replace the index in a folder.
+
+        Each file holds its own sorted range of terms, so a search opens few. The postings of a very
+        common term run over several files.
+        """
         spark = self.postings.sparkSession
         statistics = small_frame(spark, [vars(self)], _STATISTICS)
+        ranged = self.postings.repartitionByRange("term", "id").sortWithinPartitions("term", "id")
         in_parallel(
             spark,
-            lambda: Table(f"{folder}/postings").replace(self.postings.sortWithinPartitions("term")),
+            lambda: Table(f"{folder}/postings").replace(ranged),
             lambda: Table(f"{folder}/statistics").replace(statistics),
         )
 
     def search(self, requests: Requests, hits: int = DEFAULT_HITS) -> DataFrame:
         """The best posts for each request, with ``n_matches``, the posts holding any of its terms.
 
-        Every task passes on only its own best hits, so a very common term overloads none.
+        Only the best hits of each task's matches are ranked together, so a very common term
+        overloads no task.
         """
+        scores = candidates = materialize(self._scores(requests), "matches")
+        # Up to this threshold, Spark makes that first cut itself.
+        if hits > int(scores.sparkSession.conf.get(_GROUP_LIMIT_THRESHOLD)):
+            tagged = scores.withColumn("task", F.spark_partition_id())
+            candidates = _best_per_group(tagged, hits, "request_id", "task")
+        totals = scores.groupBy("request_id").agg(F.count("*").alias("n_matches"))
+        answers = _best_per_group(candidates, hits, "request_id").join(totals, "request_id", "left")
+        return answers.select("request_id", "rank_no", "id", "score", "n_matches")
+
+    def best_hits(self, request: Requests, hits: int = DEFAULT_HITS) -> DataFrame:
+        """The best posts for a single request. Each task keeps its own, and nothing is written."""
+        best = self._scores(request).orderBy(*_best_first()).limit(hits)
+        return _best_per_group(best, hits, "request_id").select("rank_no", "id", "score")
+
+    def _scores(self, requests: Requests) -> DataFrame:
         mean_length = self.total_length / self.n_posts if self.n_posts else 1.0
         idf = f"ln(1 + ({self.n_posts} - df + 0.5D) / (df + 0.5D))"
         damping = f"{K1}D * ({1 - B}D + {B}D * doc_length / {mean_length}D)"
-        scores = materialize(
+        return (
             requests.match(self.postings)
             .groupBy("request_id", "id")
-            .agg(F.expr(f"sum({idf} * {K1 + 1}D * tf / (tf + {damping})) AS score")),
-            "matches",
+            .agg(F.expr(f"sum({idf} * {K1 + 1}D * tf / (tf + {damping})) AS score"))
         )
-        best_first = Window.partitionBy("request_id").orderBy(
-            F.round("score", SCORE_DECIMALS).desc(), "id"
-        )
-        ranked = scores.withColumn("rank_no", F.row_number().over(best_first))
-        totals = scores.groupBy("request_id").agg(F.count("*").alias("n_matches"))
-        answers = ranked.filter(F.col("rank_no") <= hits).join(totals, "request_id", "left")
-        return answers.select("request_id", "rank_no", "id", "score", "n_matches")
+
+
+def _best_first() -> list[Column]:
+    return [F.round("score", SCORE_DECIMALS).desc(), F.col("id")]
+
+
+def _best_per_group(scores: DataFrame, hits: int, *group: str) -> DataFrame:
+    rank_no = F.row_number().over(Window.partitionBy(*group).orderBy(*_best_first()))
+    return scores.withColumn("rank_no", rank_no).filter(F.col("rank_no") <= hits)
 
 
 def search_posts(posts: DataFrame, requests: DataFrame, hits: int = DEFAULT_HITS) -> DataFrame:
@@ -114,6 +137,12 @@ def search_posts(posts: DataFrame, requests: DataFrame, hits: int = DEFAULT_HITS
     return SearchIndex.build_for(posts, parsed).search(parsed, hits)
 
 
+def search_text(posts: DataFrame, text: str, hits: int = DEFAULT_HITS) -> DataFrame:
+    """Answer one query without a stored index, and without counting its matches."""
+    request = Requests(text_requests(posts.sparkSession, text))
+    return SearchIndex.build_for(posts, request).best_hits(request, hits)
+
+
 def text_requests(spark: SparkSession, *texts: str) -> DataFrame:
     """Query texts as a table of requests, numbered from 1."""
     rows = [{"request_id": number, "query_text": text} for number, text in enumerate(texts, 1)]

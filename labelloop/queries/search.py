@@ -60,9 +60,7 @@ def _answers_sql(requests: str) -> str:
 
 def search_posts(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
     """The ten pool posts that best match one text query."""
-    pool = read_texts(spark, data_dir, "pool_posts")
-    answers = search.search_posts(pool, search.text_requests(spark, query))
-    return answers.select("rank_no", "id", "score")
+    return search.search_text(read_texts(spark, data_dir, "pool_posts"), query)
 
 
 SEARCH_POSTS_SQL = f"""

@@ -1,12 +1,14 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from labelloop.runtime import build_session
 from labelloop.schemas import TABLES
+from labelloop.scratch import scratch_path
 from tests import made_up
 from tests.brute_force import World
 
@@ -50,6 +52,14 @@ def world(tables):
     return World(tables)
 
 
+@pytest.fixture
+def side_outputs(spark):
+    """Finds the scratch tables of a given label that were written since the test began."""
+    scratch = Path(urlparse(scratch_path(spark, "any")).path).parent
+    before = set(scratch.iterdir())
+    return lambda label: [str(path) for path in set(scratch.glob(f"{label}-{'?' * 12}")) - before]
+
+
 @pytest.fixture(scope="module")
 def running_queries(request, spark, data_dir):
     """The queries whose ``result`` the module's selected tests need, started side by side.

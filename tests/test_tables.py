@@ -1,5 +1,6 @@
 """Journals, keyed tables, scratch space and size checks."""
 
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,9 +10,12 @@ import pytest
 
 from labelloop import folders, runtime, schemas, scratch
 from labelloop.operators import labels, search
+from labelloop.operators.lookup import rows_with_keys
+from labelloop.plans.labelling import move_to_request
 from labelloop.queries.selection import label_next_batch
 from labelloop.sources.journal import Journal
 from labelloop.sources.keyed_table import KeyedTable
+from labelloop.sources.lexicon import read_lexicon
 from labelloop.sources.metric_table import MetricTable
 from labelloop.sources.tables import Table, read_table
 from tests.helpers import assert_same_rows, frame, plan_of
@@ -46,7 +50,8 @@ def test_a_reader_sees_what_another_journal_adds(spark, tmp_path):
 
 
 def test_upserts_across_merges_and_repeats(spark, tmp_path):
-    table = keyed_table(spark, tmp_path, merge_every=2, deleted_when="text <=> 'gone'")
+    gone = "text <=> 'gone'"
+    table = keyed_table(spark, tmp_path, merge_every=2, deleted_when=gone, keep_history=True)
     batches = {
         "a": [(1, 5, "five", 1), (1, 2, "two", 1), (2, 1, "one", 1), (3, 1, "brief", 1)],
         "b": [(1, 3, "late", 1), (2, 4, None, 1), (4, 1, "new", 1)],
@@ -66,6 +71,62 @@ def test_upserts_across_merges_and_repeats(spark, tmp_path):
     assert table.changes("e").isEmpty()
 
 
+def stored_parts(folder):
+    return {file.parent for file in folder.glob("*/part-*")}
+
+
+def test_replaced_parts_are_freed_and_a_restart_still_works(spark, tmp_path):
+    table = keyed_table(spark, tmp_path, merge_every=2)
+    for n in range(10):
+        table.upsert(f"b{n}", frame(spark, [(n % 3, n, str(n), 1)], ROWS))
+    assert len(stored_parts(tmp_path)) <= 7 < len(list(tmp_path.iterdir())) - 9
+
+    restarted = keyed_table(spark, tmp_path, merge_every=2)
+    for name in ("b0", "b9"):
+        restarted.upsert(name, frame(spark, [(0, 99, "applied twice", 1)], ROWS))
+    assert_same_rows(restarted.read().collect(), [(0, 9, "9", 4), (1, 7, "7", 3), (2, 8, "8", 3)])
+    assert restarted.changes("b9").collect() == [((0, 9, "9", 1), (0, 6, "6", 3))]
+    with pytest.raises(ValueError, match="history"):
+        restarted.writes()
+
+
+def test_ten_requests_leave_two_copies_of_the_pool(spark, tmp_path):
+    layout = "id bigint, uncertainty double"
+    pool, requests = (Journal(spark, str(tmp_path / name), layout) for name in ("pool", "requests"))
+    pool.add("scored", frame(spark, [(n, n / 100) for n in range(25)], layout))
+    for n in range(10):
+        move_to_request(pool, requests, f"r{n}", 2)
+    assert len(stored_parts(tmp_path / "pool")) == 2
+    assert sorted(row.id for row in pool.latest().collect()) == list(range(5))
+    assert sorted(row.id for row in requests.read().collect()) == list(range(5, 25))
+
+
+def test_a_journal_never_frees_what_another_one_wrote(spark, tmp_path):
+    for name in "abcd":
+        Journal(spark, str(tmp_path), "id bigint").replace(name, spark.range(1))
+    assert len(stored_parts(tmp_path)) == 4
+
+
+def test_one_old_key_does_not_cause_a_full_scan(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.range(0, 100_000, numPartitions=20).write.parquet(str(tmp_path / "stored"))
+    wanted = [3, *range(99_000, 100_000, 7)]
+    found = rows_with_keys(
+        session.read.parquet(str(tmp_path / "stored")),
+        frame(session, [(n,) for n in [*wanted, None, 2**62]], "id bigint"),
+    )
+    assert sorted(row.id for row in found.collect()) == wanted
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 10_000
+
+
+def test_the_limit_on_word_lists_is_a_parameter(spark, data_dir):
+    with pytest.raises(ValueError, match="at most 7 entries"):
+        read_lexicon(spark, data_dir, max_entries=7)
+    assert len(read_lexicon(spark, data_dir, max_entries=8).emoticons) == 8
+
+
 def test_metric_writes_without_a_size_are_set_aside(spark, tmp_path):
     table = MetricTable(spark, str(tmp_path))
     writes = [(None, 1, 1, 0.5, 0.5, 0.5, 0.5), (10, 2, 1, 0.5, 0.5, 0.5, 0.5)]
@@ -147,3 +208,25 @@ def test_an_index_is_sorted_and_hits_are_cut_before_the_shuffle(spark, data_dir,
     requests = search.Requests(search.text_requests(spark, "the"))
     plan = plan_of(search.SearchIndex.load(spark, str(tmp_path)).search(requests))
     assert "row_number(), 10, Partial" in plan
+
+
+def test_index_files_cover_separate_ranges_of_terms(spark, data_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    search.SearchIndex.build(read_table(session, data_dir, "pool_posts")).save(str(tmp_path))
+    files = [pq.read_table(file)["term"] for file in sorted(tmp_path.glob("postings/*.parquet"))]
+    assert len(files) == 8
+    assert all(before[-1].as_py() <= after[0].as_py() for before, after in pairwise(files))
+
+
+def test_many_hits_are_cut_per_task_and_a_single_request_writes_nothing(spark, side_outputs):
+    texts = [(n, "tea " + "x " * (n % 50)) for n in range(6000)]
+    request = search.Requests(search.text_requests(spark, "tea"))
+    index = search.SearchIndex.build_for(frame(spark, texts, "id bigint, text string"), request)
+    expected = list(enumerate(sorted(range(6000), key=lambda n: (n % 50, n))[:5000], 1))
+
+    assert [row[:2] for row in index.best_hits(request, 5000).collect()] == expected
+    assert side_outputs("matches") == []
+    answers = index.search(request, 5000)
+    assert "SPARK_PARTITION_ID()" in plan_of(answers)
+    assert sorted(row[1:3] for row in answers.collect()) == expected
