@@ -22,6 +22,19 @@ def distinct_labels(labels: DataFrame) -> DataFrame:
     return labels.select(*LABEL_COLUMNS).filter("user_name IS NOT NULL").distinct()
 
 
+def label_sets(labels: DataFrame) -> DataFrame:
+    """The distinct ``targets`` of each id and author, in one shuffle that also suits the join."""
+    # The struct lets a null target count as a value.
+    targets = F.collect_set(F.struct("target")).alias("targets")
+    return labels.filter("user_name IS NOT NULL").groupBy(*LABEL_KEY).agg(targets)
+
+
+def join_label_sets(posts: DataFrame, sets: DataFrame) -> DataFrame:
+    """``attach_labels`` for distinct posts and the result of ``label_sets``."""
+    others = [column for column in posts.columns if column != "id"]
+    return posts.join(sets, LABEL_KEY).select("id", F.inline_outer("targets"), *others)
+
+
 def labels_for(requested: DataFrame, n_requested: int, labels: DataFrame) -> DataFrame:
     """The distinct labels of at most ``n_requested`` posts; a plain scan if those are few."""
     keys = requested.select(*LABEL_KEY)
@@ -36,7 +49,7 @@ def join_labels(posts: DataFrame, labels: DataFrame) -> DataFrame:
 
 def attach_labels(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per post and distinct target given to its id and author. Unlabelled posts go."""
-    return join_labels(posts.dropDuplicates(LABEL_KEY), distinct_labels(labels))
+    return join_label_sets(posts.dropDuplicates(LABEL_KEY), label_sets(labels))
 
 
 def label_coverage(posts: DataFrame, labels: DataFrame) -> DataFrame:

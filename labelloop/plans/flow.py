@@ -10,6 +10,7 @@ from labelloop.plans import ingest, splitting
 from labelloop.plans.active_learning import ActiveLearner, LearningSets, Settings
 from labelloop.runtime import in_parallel
 from labelloop.sources.csv_files import read_lines, read_posts
+from labelloop.sources.pinned import pin
 from labelloop.sources.tables import Table
 from labelloop.sources.topics import FolderTopic
 from labelloop.streaming.consumer import PostConsumer
@@ -19,8 +20,14 @@ from labelloop.streaming.runner import Progress
 def run_flow(
     lines: DataFrame, featurizer: Featurizer, folder: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Split, publish, consume, ingest and learn under one folder; return the curve's points."""
+    """Split, publish, consume, ingest and learn under one folder; return the curve's points.
+
+    Running it again resumes it. A folder that was started on another corpus or with other settings
+    is refused before anything in it is touched.
+    """
     spark = lines.sparkSession
+    inputs = {"corpus": _fingerprint(lines), "features": featurizer.fingerprint}
+    pin(spark, folder, inputs | settings.fixed())
     split = f"{folder}/split"
 
     def quarantine(stage: str) -> Table:
@@ -43,8 +50,9 @@ def run_flow(
     test, pool = in_parallel(spark, index_test_set, ingest_pool)
 
     run = f"{folder}/run"
-    sets = LearningSets.prepare(read_posts(spark, f"{split}/init"), test, pool, featurizer, run)
-    labels = read_posts(spark, f"{split}/labels", schemas.LABELS)
+    init = read_posts(spark, f"{split}/init", multi_line=False)
+    sets = LearningSets.prepare(init, test, pool, featurizer, run)
+    labels = read_posts(spark, f"{split}/labels", schemas.LABELS, multi_line=False)
     learner = ActiveLearner(sets, labels, run, settings)
     charted = learner.run().filter(F.col("round_no") < CURVE_POINTS)
     return charted.join(learning_curve(learner.log.metrics.read()), "n_new_samples").selectExpr(
@@ -56,3 +64,9 @@ def run_flow(
         "max_f1_neg AS f1_neg",
         "max_f1_pos AS f1_pos",
     )
+
+
+def _fingerprint(lines: DataFrame) -> str:
+    """A digest of a corpus that doesn't depend on how its files are split into tasks."""
+    digest = lines.selectExpr("count(*)", "sum(CAST(xxhash64(raw_line) AS decimal(38, 0)))").first()
+    return "{} lines with checksum {}".format(*digest)

@@ -8,6 +8,7 @@ import pytest
 
 from labelloop import schemas
 from labelloop.operators.features import Featurizer
+from labelloop.operators.selection import AtRandom
 from labelloop.plans import labelling
 from labelloop.plans.active_learning import REQUESTED, ActiveLearner, LearningSets, Settings, Step
 from labelloop.queries import learning
@@ -81,6 +82,23 @@ def test_a_run_cannot_be_resumed_with_other_features(spark, tmp_path):
         LearningSets.prepare(posts, posts, posts, Featurizer(STARTER_LEXICON), str(tmp_path))
 
 
+@pytest.mark.parametrize("change", [{"c": 0.1}, {"batch_size": 7}, {"strategy": AtRandom()}])
+def test_a_run_cannot_be_resumed_with_other_settings(sets, labels, tmp_path, change):
+    ActiveLearner(sets, labels, str(tmp_path), Settings())
+    with pytest.raises(ValueError, match=f"was started with {next(iter(change))} "):
+        ActiveLearner(sets, labels, str(tmp_path), Settings(**change))
+
+
+def test_a_post_that_cannot_be_queried_ends_the_run_with_an_error(spark, tmp_path):
+    rows = [
+        (post_id, 4.0 * (n % 2), None, None, "ann", "tie") for n, post_id in enumerate([1, None])
+    ]
+    posts = frame(spark, rows, schemas.LABELLED_POSTS)
+    prepared = LearningSets.prepare(posts, posts, posts, Featurizer(), str(tmp_path))
+    with pytest.raises(ValueError, match="1 posts cannot be queried"):
+        ActiveLearner(prepared, posts, str(tmp_path), Settings(c=0.01)).run()
+
+
 def test_posts_without_labels_still_leave_the_pool(sets, labels, tmp_path):
     learner = ActiveLearner(sets, labels.limit(0), str(tmp_path), Settings(c=0.01))
     first, last = by_round(learner.run())
