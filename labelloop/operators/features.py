@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labelloop.functions import text as T
 from labelloop.operators.cleaning import TextTokenizer
 from labelloop.runtime import small_frame
 from labelloop.scratch import materialize
@@ -170,9 +171,37 @@ class Featurizer:
         return HashingTF(numFeatures=self.buckets, inputCol="tokens", outputCol="counts")
 
 
-def feature_cells(rows: DataFrame) -> DataFrame:
-    """One row per id and used bucket, with its count ``tf`` and its weighted ``feature``."""
-    cells = F.arrays_zip(
-        buckets_of("counts"), values_of("counts").cast("array<int>"), values_of("features")
+def feature_table(
+    posts: DataFrame, featurizer: Featurizer, stop_words: Collection[str]
+) -> DataFrame:
+    """Every row of a table with each stage of featurizing it on its own.
+
+    The stages are ``text_clean``, ``tokens``, the tokens ``filtered`` of stop words, and three
+    lists in step: the used ``buckets``, ascending, their ``counts`` and their TF-IDF ``features``.
+    """
+    weighted = featurizer.featurize(posts, *posts.columns, "text_clean").features()
+    # Splitting again costs less than storing the tokens.
+    tokens = T.tokens(F.col("text_clean"), featurizer.lexicon.slang)
+    return as_lists(weighted.withColumn("tokens", tokens)).select(
+        *posts.columns,
+        F.when(F.col("text").isNotNull(), F.col("text_clean")).alias("text_clean"),
+        "tokens",
+        T.without_stop_words(F.col("tokens"), stop_words).alias("filtered"),
+        "buckets",
+        "counts",
+        "features",
     )
+
+
+def as_lists(rows: DataFrame) -> DataFrame:
+    """Turn the vectors ``counts`` and ``features`` into lists, beside their ``buckets``."""
+    counts = values_of("counts").cast("array<int>")
+    return rows.withColumns(
+        {"buckets": buckets_of("counts"), "counts": counts, "features": values_of("features")}
+    )
+
+
+def feature_cells(rows: DataFrame) -> DataFrame:
+    """From those lists, one row per id and used bucket, with its count ``tf`` and ``feature``."""
+    cells = F.arrays_zip("buckets", "counts", "features")
     return rows.select("id", F.inline(cells).alias("bucket", "tf", "feature"))

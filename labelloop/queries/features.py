@@ -5,11 +5,16 @@ from dataclasses import replace
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from labelloop.functions import text as T
 from labelloop.operators import vocabulary
-from labelloop.operators.features import buckets_of, feature_cells, values_of, weigh
+from labelloop.operators.features import (
+    as_lists,
+    buckets_of,
+    feature_cells,
+    feature_table,
+    values_of,
+    weigh,
+)
 from labelloop.queries import sql_parts as sql
 from labelloop.queries.inputs import (
     featurized,
@@ -21,7 +26,7 @@ from labelloop.queries.inputs import (
 from labelloop.scratch import scratch_path
 from labelloop.sources.lexicon import read_stop_words
 from labelloop.sources.replay import replay
-from labelloop.sources.tables import read_table, read_texts
+from labelloop.sources.tables import Table, read_table, read_texts
 from labelloop.streaming.pool import RunningWeights
 
 _POOL = sql.counted("pool", "pool_posts")
@@ -71,22 +76,27 @@ def stream_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 RUNNING_WEIGHTS_SQL = f"WITH {_POOL} SELECT bucket, n_rows, df, idf FROM pool_weights"
 
 
-def featurize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_feature_table(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Every pool row with each stage of its features, as read back from the table it replaces."""
+    stages = feature_table(
+        read_texts(spark, data_dir, "pool_posts"),
+        featurizer_of(spark, data_dir),
+        read_stop_words(spark, data_dir),
+    )
+    return Table(destination or scratch_path(spark, "features")).replace(stages)
+
+
+def featurize_posts(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """The count and TF-IDF feature of each distinct pool post in each bucket that it uses.
 
-    A table that shows every input row at each stage on the way is written as well.
+    They are read from the table of ``build_feature_table``, which goes to ``destination``.
     """
-    featurizer = featurizer_of(spark, data_dir)
-    posts = read_texts(spark, data_dir, "pool_posts")
-    pool = featurizer.featurize(posts, *posts.columns, "text_clean")
-    # Splitting again costs less than storing the tokens twice.
-    stages = pool.features().withColumn(
-        "tokens", T.tokens(F.col("text_clean"), featurizer.lexicon.slang)
-    )
-    filtered = T.without_stop_words(F.col("tokens"), read_stop_words(spark, data_dir))
-    scratch_table(spark, "features").replace(stages.withColumn("filtered", filtered))
-    distinct = replace(pool, rows=pool.rows.select("id", "counts").dropDuplicates(["id"]))
-    return feature_cells(distinct.features())
+    stages = build_feature_table(spark, data_dir, destination)
+    return feature_cells(stages.dropDuplicates(["id"]))
 
 
 FEATURIZE_POSTS_SQL = f"""
@@ -106,7 +116,7 @@ def featurize_with_shared_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = scratch_path(spark, "featurizer")
     featurizer.freeze(weights).save(saved)
     test = read_texts(spark, data_dir, "test_posts")
-    return feature_cells(PipelineModel.load(saved).transform(test))
+    return feature_cells(as_lists(PipelineModel.load(saved).transform(test)))
 
 
 SHARED_WEIGHT_FEATURES_SQL = f"""
