@@ -14,19 +14,21 @@ from pyspark.sql.types import StructType
 from labelloop import schemas
 from labelloop.folders import require_apart
 from labelloop.operators import deliveries, history, messages, selection
-from labelloop.operators.features import DEFAULT_BUCKETS, Featurizer, weigh
+from labelloop.operators.features import DEFAULT_BUCKETS, Featurizer, feature_table, weigh
 from labelloop.operators.labels import exclude_held_out
 from labelloop.operators.sampling import DEFAULT_SEED
-from labelloop.operators.scoring import current_model, score_distinct
+from labelloop.operators.scoring import Scorer, current_model, score_distinct
 from labelloop.operators.search import DEFAULT_HITS, Requests, SearchIndex, text_requests
 from labelloop.operators.training import DEFAULT_C, TrainingSet
-from labelloop.plans import ingest, splitting
-from labelloop.plans.active_learning import ActiveLearner, LearningSets, Settings
+from labelloop.plans import ingest, serving, splitting
+from labelloop.plans.active_learning import Settings
+from labelloop.plans.campaign import Campaign
 from labelloop.plans.flow import run_flow
 from labelloop.plans.models import ModelLog, featurize_sets
+from labelloop.plans.stored_pool import learn_from_store
 from labelloop.runtime import build_session
 from labelloop.sources import csv_files
-from labelloop.sources.lexicon import STARTER_LEXICON, read_lexicon
+from labelloop.sources.lexicon import MAX_ENTRIES, STARTER_LEXICON, read_lexicon, read_stop_words
 from labelloop.sources.metric_table import MetricTable
 from labelloop.sources.tables import Table
 from labelloop.sources.topics import topic_at
@@ -34,7 +36,7 @@ from labelloop.streaming.consumer import PostConsumer
 from labelloop.streaming.learning import LabelRequester, Retrainer, learn_from_arrivals
 from labelloop.streaming.pool import ingest_arriving_files
 from labelloop.streaming.runner import Progress
-from labelloop.streaming.scoring import MessageScores, RunningMetrics, Scorer, Shortlist
+from labelloop.streaming.scoring import MessageScores, RunningMetrics, Shortlist
 from labelloop.streaming.search import RunningIndex
 from labelloop.streaming.traffic import TrafficMonitor
 
@@ -42,6 +44,7 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 Option = tuple[str, dict[str, Any]]
 
 _SHOWN_ROWS = 50
+_SET_KINDS = ("csv", "multiline-csv", "keyed", "parquet")
 _COMMANDS: list[tuple[Command, Sequence[Option]]] = []
 _TOPIC_VIEWS = {"posts": PostConsumer, "index": RunningIndex, "traffic": TrafficMonitor}
 _SCORE_VIEWS = {"scores": MessageScores, "shortlist": Shortlist, "metrics": RunningMetrics}
@@ -56,7 +59,16 @@ def _optional(flag: str, text: str, **details: Any) -> Option:
 
 
 def _set(flag: str, what: str) -> Option:
-    return _required(flag, f"{what}: a Parquet path, csv:<folder> or keyed:<consumer's table>")
+    return _required(flag, f"{what}: a table in --format, or a path after {': '.join(_SET_KINDS)}:")
+
+
+def _report(*options: Option) -> Callable[[Command], Command]:
+    """Register a job whose result can be written in full with ``--output``."""
+    return _command(
+        *options,
+        _optional("--output", "a new table for the whole report", dest="report"),
+        _optional("--output-format", "its Spark data source", default="parquet"),
+    )
 
 
 def _command(*options: Option) -> Callable[[Command], Command]:
@@ -71,17 +83,26 @@ _SOURCE = _required("--source", "a CSV file or a folder of them")
 _QUARANTINE = _required("--quarantine", "the table that receives unusable lines")
 _TOPIC = _required("--topic", "a folder, or kafka://<servers>/<name>")
 _SEED = _optional("--seed", "fixes all random draws", type=int, default=DEFAULT_SEED)
-_DESTINATION = (
-    _required("--destination", "the table to replace"),
-    _optional("--format", "its Spark data source", default="parquet"),
+_C = _optional("--c", "the inverse regularisation strength", type=float, default=DEFAULT_C)
+_COUNT = _optional("--count", "posts per request", type=int, default=Settings.batch_size)
+_CAMPAIGN = _required("--campaign", "the folder that the labelling jobs share")
+_FORMAT = (
+    _optional("--format", "the Spark data source of plain tables", default="parquet"),
     _optional("--option", "an option of that source", nargs=2, action="append", default=[]),
 )
+_DESTINATION = (_required("--destination", "the table to replace"), *_FORMAT)
+_METRIC_SOURCE = (
+    _optional("--metrics", "a metric table that learning runs keep"),
+    _optional("--log", "or a plain table of metric writes"),
+    *_FORMAT,
+)
 _STREAM = (
     _required("--progress", "where the stream saves its progress"),
     _optional("--interval", "such as '30 seconds' to run for good; else ends with its input"),
 )
 _FEATURES = (
-    _optional("--lexicon", "a folder with the tables emoticons and slang_terms"),
+    _optional("--lexicon", "a folder with the tables emoticons, slang_terms and stop_words"),
+    _optional("--max-entries", "the longest word list to accept", type=int, default=MAX_ENTRIES),
     _optional("--buckets", "the number of hash buckets", type=int, default=DEFAULT_BUCKETS),
 )
 _LEARNING = (
@@ -99,7 +120,7 @@ _LEARNING = (
 )
 
 
-@_command(_SOURCE, _QUARANTINE)
+@_report(_SOURCE, _QUARANTINE)
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report how many lines of each CSV file would load, and why the others would not."""
     require_apart(spark, args.source, args.quarantine)
@@ -107,7 +128,7 @@ def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.validate_delivery(lines, Table(args.quarantine))
 
 
-@_command(_SOURCE)
+@_report(_SOURCE)
 def infer_types(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the type of each field in each CSV file."""
     return deliveries.infer_types(csv_files.read_lines(spark, args.source))
@@ -159,7 +180,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     ingest.publish(lines, topic_at(args.topic), Table(args.quarantine))
 
 
-@_command(
+@_report(
     _TOPIC,
     _required("--table", "the folder of the kept table and its rejects"),
     *_STREAM,
@@ -172,11 +193,12 @@ def consume(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.read()
 
 
-@_command(
+@_report(
     _TOPIC,
     _required("--table", "the folder of the kept table and its rejects"),
     _required("--run", "the learning run whose last model scores the posts"),
     _set("--weights-from", "the posts that give the term weights"),
+    *_FORMAT,
     *_STREAM,
     *_FEATURES,
     _optional("--keep", "what to keep current", choices=_SCORE_VIEWS, default="scores"),
@@ -184,7 +206,7 @@ def consume(spark: SparkSession, args: Namespace) -> DataFrame:
 def score_topic(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the scores of a topic's posts, the most uncertain of them or the model's metrics."""
     featurizer = _featurizer(spark, args)
-    counted = featurizer.count_terms(_read_set(spark, args.weights_from, "text string"))
+    counted = featurizer.count_terms(_read_set(spark, args, args.weights_from, "text string"))
     model = current_model(ModelLog(spark, args.run).latest())
     scorer = Scorer(featurizer, weigh(counted, featurizer.buckets).weights, model)
     job = _SCORE_VIEWS[args.keep](spark, args.table, scorer)
@@ -192,10 +214,10 @@ def score_topic(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.read()
 
 
-@_command(_TOPIC, _set("--posts", "the stored posts"))
+@_report(_TOPIC, _set("--posts", "the stored posts"), *_FORMAT)
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the posts on which a topic and a stored table disagree."""
-    stored = _read_set(spark, args.posts, schemas.LABELLED_POSTS)
+    stored = _read_set(spark, args, args.posts, schemas.LABELLED_POSTS)
     return messages.audit(stored, topic_at(args.topic).read(spark))
 
 
@@ -207,58 +229,76 @@ def export_search(spark: SparkSession, args: Namespace) -> None:
     ingest.export_for_search(lines, args.json, _destination(args), Table(args.quarantine))
 
 
-@_command(_set("--posts", "the posts to index"), _required("--index", "the index to replace"))
+@_command(_set("--posts", "the posts"), _required("--index", "the index to replace"), *_FORMAT)
 def index(spark: SparkSession, args: Namespace) -> None:
     """Build a full-text index."""
-    SearchIndex.build(_read_set(spark, args.posts, "id bigint, text string")).save(args.index)
+    SearchIndex.build(_read_set(spark, args, args.posts, "id bigint, text string")).save(args.index)
 
 
-@_command(
+@_report(
     _required("--index", "the index to search"),
     _required("--text", "one or more queries", nargs="+"),
     _optional("--hits", "posts per query", type=int, default=DEFAULT_HITS),
 )
 def search(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Find the posts that best match text queries."""
+    """Find the posts that best match text queries; for several, also count their matches."""
+    stored = SearchIndex.load(spark, args.index)
     requests = Requests(text_requests(spark, *args.text))
-    answers = SearchIndex.load(spark, args.index).search(requests, args.hits)
-    return answers.orderBy("request_id", "rank_no")
+    if len(args.text) == 1:
+        return stored.best_hits(requests, args.hits)
+    return stored.search(requests, args.hits).orderBy("request_id", "rank_no")
 
 
-@_command(
+@_command(_set("--posts", "the posts"), *_DESTINATION, *_FEATURES)
+def featurize(spark: SparkSession, args: Namespace) -> None:
+    """Write each post with its cleaned text, tokens, filtered tokens, counts and features."""
+    require_apart(spark, _parse_address(args.posts)[1], args.destination)
+    stop_words = read_stop_words(spark, args.lexicon, args.max_entries) if args.lexicon else ()
+    posts = _read_rows(spark, args, args.posts)
+    _destination(args).replace(feature_table(posts, _featurizer(spark, args), stop_words))
+
+
+@_report(
     _set("--init", "the initial training set"),
     _set("--test", "the test set"),
-    _set("--pool", "the pool"),
+    _set("--pool", "the pool; rows without a usable id go to <run>/quarantine"),
     _set("--labels", "the pool's labels"),
     _required("--run", "the run's folder; naming an unfinished run resumes it"),
     _optional("--metrics", "a metric table shared with other runs; default <run>/metrics"),
+    _optional("--log", "a plain table to replace by the recorded metrics"),
     _optional("--shared-weights", "weight all sets by initial and pool text", action="store_true"),
+    *_FORMAT,
     *_LEARNING,
 )
 def learn(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run active learning: query the most uncertain posts, label them, refit and evaluate."""
-    sets = LearningSets.prepare(
-        _read_set(spark, args.init, schemas.LABELLED_POSTS),
-        _read_set(spark, args.test, schemas.LABELLED_POSTS),
-        _read_set(spark, args.pool, schemas.POSTS),
+    for address in (args.init, args.test, args.pool, args.labels):
+        replaced = filter(None, [f"{args.run}/quarantine", args.log])
+        require_apart(spark, _parse_address(address)[1], *replaced)
+    finished = learn_from_store(
+        _read_set(spark, args, args.init, schemas.LABELLED_POSTS),
+        _read_set(spark, args, args.test, schemas.LABELLED_POSTS),
+        _read_rows(spark, args, args.pool),
+        _read_set(spark, args, args.labels, schemas.LABELS),
         _featurizer(spark, args),
         args.run,
-        args.shared_weights,
+        _settings(args),
+        shared_weights=args.shared_weights,
+        metrics=MetricTable(spark, args.metrics) if args.metrics else None,
+        log=_table(args, args.log) if args.log else None,
     )
-    labels = _read_set(spark, args.labels, schemas.LABELS)
-    metrics = MetricTable(spark, args.metrics) if args.metrics else None
-    finished = ActiveLearner(sets, labels, args.run, _settings(args), metrics).run()
     return finished.drop("model_id", "intercept", "weights").orderBy("round_no")
 
 
-@_command(
+@_report(
     _set("--init", "the initial training set, which also gives the term weights"),
     _set("--test", "the test set"),
     _TOPIC,
     _set("--labels", "the labels of the topic's posts"),
     _required("--run", "the run's folder"),
     _optional("--share", "of each batch to request", type=Fraction, default=Settings.batch_share),
-    _optional("--c", "the inverse regularisation strength", type=float, default=DEFAULT_C),
+    _C,
+    *_FORMAT,
     *_STREAM,
     *_FEATURES,
 )
@@ -267,13 +307,13 @@ def learn_from_topic(spark: SparkSession, args: Namespace) -> DataFrame:
     featurizer = _featurizer(spark, args)
     init, test = featurize_sets(
         featurizer,
-        _read_set(spark, args.init, schemas.LABELLED_POSTS),
-        _read_set(spark, args.test, schemas.LABELLED_POSTS),
+        _read_set(spark, args, args.init, schemas.LABELLED_POSTS),
+        _read_set(spark, args, args.test, schemas.LABELLED_POSTS),
     )
     requester = LabelRequester(spark, args.run, featurizer, init.weights, args.share)
     models = learn_from_arrivals(
         messages.decode(topic_at(args.topic).subscribe(spark)).filter(messages.IS_VALID),
-        _read_set(spark, args.labels, schemas.LABELS),
+        _read_set(spark, args, args.labels, schemas.LABELS),
         requester,
         Retrainer(init, test, requester.requests.read, args.run, args.c),
         _progress(args),
@@ -285,35 +325,101 @@ def learn_from_topic(spark: SparkSession, args: Namespace) -> DataFrame:
     _set("--labelled", "the posts labelled so far"),
     _set("--pool", "the pool; posts that are already labelled are left out"),
     _required("--output", "the CSV folder to replace"),
-    _optional("--count", "posts to request", type=int, default=Settings.batch_size),
-    _optional("--c", "the inverse regularisation strength", type=float, default=DEFAULT_C),
+    _optional("--quarantine", "receives rows without a usable id; default <output>-quarantine"),
+    _COUNT,
+    _C,
+    *_FORMAT,
     *_FEATURES,
 )
 def request_labels(spark: SparkSession, args: Namespace) -> None:
     """Fit once and write the most uncertain pool posts as CSV, for annotators to label."""
+    quarantine = args.quarantine or f"{args.output.rstrip('/')}-quarantine"
     for address in (args.labelled, args.pool):
-        require_apart(spark, _parse_address(address)[1], args.output)
+        require_apart(spark, _parse_address(address)[1], args.output, quarantine)
     featurizer = _featurizer(spark, args)
-    labelled = _read_set(spark, args.labelled, schemas.LABELLED_POSTS)
-    pool = exclude_held_out(_read_set(spark, args.pool, schemas.POSTS), labelled)
+    labelled = _read_set(spark, args, args.labelled, schemas.LABELLED_POSTS)
+    admitted, _ = ingest.admit_pool(_read_rows(spark, args, args.pool), Table(quarantine))
+    pool = exclude_held_out(admitted, labelled)
     fit = TrainingSet(featurizer.featurize(labelled, "target")).fit(args.c)
     scored = score_distinct(featurizer.featurize(pool, "id"), fit.model)
     csv_files.write_posts(selection.label_request(pool, scored, args.count), args.output)
 
 
 @_command(
-    _required("--metrics", "a metric table"),
+    _set("--init", "the initial training set"),
+    _set("--test", "the test set"),
+    _set("--pool", "the pool; rows without a usable id go to <campaign>/quarantine"),
+    _CAMPAIGN,
+    _optional("--models", "a model table whose newest model picks; else a fit on the initial set"),
+    _COUNT,
+    _C,
+    *_FORMAT,
+    *_FEATURES,
+)
+def start_labelling(spark: SparkSession, args: Namespace) -> None:
+    """Start a campaign with annotators and write its first request to <campaign>/request-1."""
+    for address in (args.init, args.test, args.pool):
+        require_apart(spark, _parse_address(address)[1], args.campaign)
+    quarantine = Table(f"{args.campaign}/quarantine")
+    Campaign.start(
+        _read_set(spark, args, args.init, schemas.LABELLED_POSTS),
+        _read_set(spark, args, args.test, schemas.LABELLED_POSTS),
+        ingest.admit_pool(_read_rows(spark, args, args.pool), quarantine)[0],
+        _featurizer(spark, args),
+        args.campaign,
+        current_model(_read_set(spark, args, args.models, schemas.MODELS)) if args.models else None,
+        args.count,
+        args.c,
+    )
+
+
+@_report(
+    _CAMPAIGN,
+    _required("--request", "the number of the request that is answered", type=int),
+    _set("--answers", "the annotators' labels"),
+    *_FORMAT,
+)
+def take_answers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take a request's answers back, refit, evaluate and write the next request."""
+    answers = _read_set(spark, args, args.answers, schemas.LABELS)
+    return Campaign(spark, args.campaign).take_answers(args.request, answers)
+
+
+@_command(
+    _set("--labelled", "the labelled posts"),
+    _required("--model", "the saved classifier to replace"),
+    _C,
+    *_FORMAT,
+    *_FEATURES,
+)
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Fit a classifier and save it whole, with its word lists and term weights."""
+    require_apart(spark, _parse_address(args.labelled)[1], args.model)
+    labelled = _read_set(spark, args, args.labelled, "target double, text string")
+    serving.train_scorer(labelled, _featurizer(spark, args), args.c).save(spark, args.model)
+
+
+@_command(_required("--model", "a saved classifier"), _SOURCE, *_DESTINATION, _QUARANTINE)
+def classify(spark: SparkSession, args: Namespace) -> None:
+    """Predict the sentiment of the posts of CSV files."""
+    require_apart(spark, args.model, args.source, args.destination, args.quarantine)
+    lines = csv_files.read_lines(spark, args.source)
+    serving.classify(lines, args.model, _destination(args), Table(args.quarantine))
+
+
+@_report(
+    *_METRIC_SOURCE,
     _optional("--points", "training sizes to show", type=int, default=history.CURVE_POINTS),
 )
 def curve(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the learning curve of recorded metrics."""
-    return history.learning_curve(MetricTable(spark, args.metrics).read(), args.points)
+    return history.learning_curve(_read_metrics(spark, args, MetricTable.read), args.points)
 
 
-@_command(_required("--metrics", "a metric table that several runs share"))
+@_report(*_METRIC_SOURCE)
 def compare_runs(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare recorded runs by best accuracy and by the labels that they needed."""
-    return history.compare_runs(MetricTable(spark, args.metrics).writes())
+    return history.compare_runs(_read_metrics(spark, args, MetricTable.writes))
 
 
 @_command(_SOURCE, _required("--output", "receives the tables of every stage"), *_LEARNING)
@@ -325,42 +431,56 @@ def flow(spark: SparkSession, args: Namespace) -> DataFrame:
     return points.orderBy("round_no")
 
 
-@_command(
+@_report(
     _required("--name", "module and function in labelloop.queries, such as text.clean_text"),
     _required("--tables", "the folder of Parquet tables"),
-    _optional("--output", "a new Parquet table for the result; else its first rows are shown"),
 )
-def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries."""
     module, _, function = f"labelloop.queries.{args.name}".rpartition(".")
-    result = getattr(importlib.import_module(module), function)(spark, args.tables)
-    if args.output is None:
-        return result
-    result.write.parquet(args.output)
-    return None
+    return getattr(importlib.import_module(module), function)(spark, args.tables)
 
 
-def _parse_address(address: str) -> tuple[str, str]:
+def _parse_address(address: str) -> tuple[str | None, str]:
     kind, _, location = address.partition(":")
-    return (kind, location) if kind in ("csv", "keyed") else ("parquet", address)
+    return (kind, location) if kind in _SET_KINDS else (None, address)
 
 
-def _read_set(spark: SparkSession, address: str, schema: str) -> DataFrame:
-    """A set in a declared layout. A value that doesn't fit its type is an error."""
+def _read_rows(
+    spark: SparkSession, args: Namespace, address: str, in_file: str = schemas.LABELLED_POSTS
+) -> DataFrame:
+    """The rows at an address as they are stored; ``in_file`` is the layout of CSV files."""
     kind, location = _parse_address(address)
-    if kind == "csv":
-        in_file = schemas.LABELS if schema == schemas.LABELS else schemas.LABELLED_POSTS
-        rows = csv_files.read_posts(spark, location, in_file)
-    elif kind == "keyed":
-        rows = PostConsumer(spark, location).read()
-    else:
-        rows = Table(location).read(spark)
-    layout = StructType.fromDDL(schema)
+    if kind in ("csv", "multiline-csv"):
+        return csv_files.read_posts(spark, location, in_file, multi_line=kind != "csv")
+    if kind == "keyed":
+        return PostConsumer(spark, location).read()
+    return (Table(location) if kind else _table(args, location)).read(spark)
+
+
+def _read_set(spark: SparkSession, args: Namespace, address: str, schema: str) -> DataFrame:
+    """A set in a declared layout. A value that doesn't fit its type is an error."""
+    in_file = schemas.LABELS if schema == schemas.LABELS else schemas.LABELLED_POSTS
+    rows, layout = _read_rows(spark, args, address, in_file), StructType.fromDDL(schema)
     return rows.select(*(rows[field.name].cast(field.dataType) for field in layout))
 
 
+def _read_metrics(
+    spark: SparkSession, args: Namespace, view: Callable[[MetricTable], DataFrame]
+) -> DataFrame:
+    if (args.metrics is None) == (args.log is None):
+        raise ValueError("give either --metrics or --log")
+    if args.log:
+        return _table(args, args.log).read(spark)
+    return view(MetricTable(spark, args.metrics))
+
+
+def _table(args: Namespace, location: str) -> Table:
+    return Table(location, args.format, dict(args.option))
+
+
 def _destination(args: Namespace) -> Table:
-    return Table(args.destination, args.format, dict(args.option))
+    return _table(args, args.destination)
 
 
 def _progress(args: Namespace) -> Progress:
@@ -368,8 +488,9 @@ def _progress(args: Namespace) -> Progress:
 
 
 def _featurizer(spark: SparkSession, args: Namespace) -> Featurizer:
-    lexicon = read_lexicon(spark, args.lexicon) if args.lexicon else STARTER_LEXICON
-    return Featurizer(lexicon, args.buckets)
+    if args.lexicon is None:
+        return Featurizer(STARTER_LEXICON, args.buckets)
+    return Featurizer(read_lexicon(spark, args.lexicon, args.max_entries), args.buckets)
 
 
 def _settings(args: Namespace) -> Settings:
@@ -397,17 +518,19 @@ def build_parser() -> argparse.ArgumentParser:
     for command, options in _COMMANDS:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         subcommand = subcommands.add_parser(name, help=summary, description=summary)
-        subcommand.set_defaults(command=command)
+        subcommand.set_defaults(command=command, report=None)
         for flag, details in options:
             subcommand.add_argument(flag, **details)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its report, if it has one."""
+    """Run one job. Its report, if any, is written whole with ``--output`` and shown in part."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("labelloop").setLevel(logging.INFO)
     report = args.command(build_session(), args)
+    if args.report:
+        report = Table(args.report, args.output_format, {"header": "true"}).create(report)
     if report is not None:
         report.show(_SHOWN_ROWS, truncate=60)

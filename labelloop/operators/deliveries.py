@@ -1,6 +1,6 @@
 """From the raw lines of a CSV delivery to posts, rejects and reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +45,26 @@ def typed_posts(lines: DataFrame, *keep: str) -> DataFrame:
     return string_records(lines, *keep, typed=True).select(*keep, *values)
 
 
+def has_usable_id() -> Column:
+    """Whether a stored ``id`` of any type is written as a delivery may write it; never null."""
+    written = F.coalesce(F.col("id").cast("string"), F.lit(""))
+    return written.rlike(rf"^{csv_lines.ID_DIGITS}\z")
+
+
+def one_post_per_id(records: DataFrame) -> DataFrame:
+    """Typed posts from stored rows with usable ids, of which numerically equal ones are one post.
+
+    The least author wins, then the least text, date and flag; null comes last each time.
+    """
+    contents = ("user_name", "text", "post_date", "flag")
+    order = [f"{name} IS NULL AS no_{name}, string({name}) AS {name}" for name in contents]
+    return (
+        records.groupBy(F.col("id").cast("bigint").alias("id"))
+        .agg(F.expr(f"min(struct({', '.join(order)})) AS post"))
+        .select("id", *(f"post.{name}" for name in schemas.CONTENT_COLUMNS))
+    )
+
+
 def load_report(lines: DataFrame) -> DataFrame:
     """Per file, the number of lines and how many got each verdict."""
     counts = [F.expr(f"count_if(verdict = '{each}') AS n_{each}") for each in csv_lines.VERDICTS]

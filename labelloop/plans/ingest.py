@@ -34,6 +34,13 @@ def load_pool(lines: DataFrame, pool: Table, quarantine: Table) -> DataFrame:
     return stored
 
 
+def admit_pool(stored: DataFrame, quarantine: Table) -> tuple[DataFrame, DataFrame]:
+    """The distinct typed posts of a loaded pool, and its quarantined rows without a usable id."""
+    usable = deliveries.has_usable_id()
+    rejected = quarantine.replace(stored.filter(~usable))
+    return deliveries.one_post_per_id(stored.filter(usable)), rejected
+
+
 def publish(lines: DataFrame, topic: Topic, quarantine: Table) -> None:
     """Send each valid line to a topic as one JSON message."""
     topic.publish(load_posts(lines, quarantine))

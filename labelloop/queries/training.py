@@ -7,7 +7,8 @@ from labelloop.operators.scoring import score_distinct
 from labelloop.operators.selection import DEFAULT_BATCH_SIZE, flag_most_uncertain
 from labelloop.operators.training import TrainingSet
 from labelloop.operators.tuning import HIGHEST_LN_C, LOWEST_LN_C, Search
-from labelloop.plans import experiments, models
+from labelloop.plans import experiments, models, serving
+from labelloop.queries.deliveries import delivered_lines
 from labelloop.queries.inputs import (
     featurized,
     featurized_init_and_test,
@@ -18,9 +19,9 @@ from labelloop.queries.inputs import (
 from labelloop.queries.sets import attach_labels
 from labelloop.runtime import in_parallel, small_frame
 from labelloop.schemas import HAS_CLASS, METRICS
-from labelloop.scratch import scratch_path
+from labelloop.scratch import materialize, scratch_path
 from labelloop.sources.lexicon import read_stop_words
-from labelloop.sources.tables import read_texts
+from labelloop.sources.tables import read_table, read_texts
 
 RANDOM_TRIALS = 8
 ADAPTIVE_WAVES = 3
@@ -72,6 +73,24 @@ def fit_on_all_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, [_result_row(result)], layout)
 
 
+def classify_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of each valid delivered line, by the saved copy of a fit on all labels."""
+    model = scratch_path(spark, "classifier")
+    labelled = read_texts(spark, data_dir, "init_posts").unionByName(attach_labels(spark, data_dir))
+    lines, _ = in_parallel(
+        spark,
+        lambda: delivered_lines(spark, data_dir),
+        lambda: serving.train_scorer(labelled, featurizer_of(spark, data_dir)).save(spark, model),
+    )
+    predictions = serving.classify(
+        lines, model, scratch_table(spark, "predictions"), scratch_table(spark, "quarantine")
+    )
+    # Files don't carry the archive's line ids; equal lines have equal predictions.
+    by_line = materialize(predictions.drop("file_name").distinct(), "line-predictions")
+    archive = read_table(spark, data_dir, "corpus_lines")
+    return archive.select("line_id", "raw_line").join(by_line, "raw_line").drop("raw_line")
+
+
 def train_initial_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune, refit, evaluate and record the model from which active learning starts."""
     init, test = featurized_init_and_test(spark, data_dir)

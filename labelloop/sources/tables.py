@@ -42,6 +42,10 @@ class Table:
         """All rows of the table."""
         return spark.read.options(**self.options).load(self.location, self.format, schema)
 
+    def create(self, rows: DataFrame) -> DataFrame:
+        """Write a table that doesn't exist yet, and read it back."""
+        return self._write(rows, "errorifexists")
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the table hold exactly these rows, and read it back."""
         folders.require_replaceable(rows.sparkSession, self.location)

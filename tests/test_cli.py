@@ -3,7 +3,8 @@
 import pytest
 
 from labelloop import cli, schemas
-from labelloop.sources.csv_files import read_posts
+from labelloop.plans.campaign import Campaign
+from labelloop.sources.csv_files import read_posts, write_posts
 from labelloop.sources.tables import Table
 
 
@@ -97,3 +98,86 @@ def test_a_job_refuses_to_replace_its_own_source(run):
 def test_reports_are_shown(spark, folder, capsys):
     cli.main(["validate", "--source", f"{folder}/corpus.csv", "--quarantine", f"{folder}/bad"])
     assert "corpus.csv" in capsys.readouterr().out
+
+
+def test_a_long_report_is_written_whole(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for n in range(60):
+        (tmp_path / "in" / f"{n}.csv").write_text(f"4,{n},d,f,u,t\n")
+    line = "validate --source @in --quarantine @bad --output @report --output-format csv"
+    cli.main(line.replace("@", f"{tmp_path}/").split())
+    report = spark.read.csv(str(tmp_path / "report"), header=True).collect()
+    assert {(row.file_name, row.n_valid) for row in report} == {
+        (f"{n}.csv", "1") for n in range(60)
+    }
+
+
+def test_learning_from_a_raw_pool_in_another_format(spark, run, folder, test_posts):
+    ids = ["", "n/a", "0002050", "2050", "2051", "2052"]
+    (folder / "raw.csv").write_text("".join(f"4,{post_id},d,f,feed,tie\n" for post_id in ids))
+    run("ingest-pool --source @raw.csv --destination @orc-pool --format orc --quarantine @bad")
+    history = run(
+        "learn --init csv:@sets/init --test keyed:@test --pool @orc-pool --labels csv:@sets/labels"
+        " --run @orc-run --log @orc-log --format orc --c 0.1 --batch-size 2"
+    )
+    assert [(row.n_remaining, row.n_rejected) for row in history] == [(3, 2), (1, 2), (0, 2)]
+    quarantined = spark.read.parquet(str(folder / "orc-run" / "quarantine")).collect()
+    assert {row.id for row in quarantined} == {None, "n/a"}
+    curve = run("curve --log @orc-log --format orc")
+    assert [row.n_new_samples for row in curve] == sorted({row.n_new_samples for row in history})
+
+
+def test_two_rounds_of_request_answer_and_refit(spark, run, folder, test_posts):
+    run(
+        "start-labelling --init csv:@sets/init --test keyed:@test --pool @pool --campaign @campaign"
+        " --count 20"
+    )
+    with pytest.raises(ValueError, match="not waiting"):
+        run("take-answers --campaign @campaign --request 2 --answers csv:@sets/labels")
+    asked, answered, announced = set(), set(), None
+    for n in (1, 2):
+        request = read_posts(spark, f"{folder}/campaign/request-{n}", schemas.POSTS)
+        ids = {row.id for row in request.collect()}
+        assert len(ids - asked) == 20 and announced in (None, ids)
+        asked |= ids
+        answered |= {row.id for row in request.collect() if row.user_name}
+        stray = spark.sql("SELECT 1L AS id, 'ann' AS user_name, 0D AS target")
+        answers = request.selectExpr("id", "user_name", "id % 2 * 4D AS target").union(stray)
+        write_posts(answers, f"{folder}/answers-{n}")
+        status = run(f"take-answers --campaign @campaign --request {n} --answers csv:@answers-{n}")
+        assert {row.id for row in status if row.state == "labelled"} == answered
+        assert {row.id for row in status if row.state == "unanswered"} == asked - answered
+        announced = {row.id for row in status if row.requested_next}
+
+    campaign = Campaign(spark, f"{folder}/campaign")
+    first, *_, last = sorted(row.n_new_samples for row in campaign.log.metrics.read().collect())
+    assert last - first == len(answered)
+    assert campaign.rejects.read().count() == 2 + len(asked - answered)
+    assert campaign.remaining_pool().count() == len(status) - 40
+    files = set(folder.glob("campaign/**/*"))
+    run("take-answers --campaign @campaign --request 1 --answers csv:@answers-1")
+    assert set(folder.glob("campaign/**/*")) == files
+
+
+def test_a_saved_classifier_is_applied_to_a_delivery(spark, run, folder, test_posts):
+    run("train --labelled csv:@sets/pool --model @model --c 0.1")
+    run("classify --model @model --source @sets/test --destination @predicted --quarantine @bad")
+    rows = Table(str(folder / "predicted")).read(spark).collect()
+    assert len(rows) == 32 and sum(row.prediction == row.target for row in rows) > 24
+
+
+def test_the_feature_table_goes_to_its_destination(spark, run, folder, data_dir, test_posts):
+    run(f"featurize --posts csv:@sets/test --destination @stages --lexicon {data_dir}")
+    rows = Table(str(folder / "stages")).read(spark).collect()
+    assert len(rows) == 32 and all(sum(row.counts) == len(row.tokens) for row in rows)
+
+
+def test_the_flow_refuses_a_folder_of_another_corpus(run, folder):
+    curve = run("flow --source @corpus.csv --output @flow --c 0.1")
+    files = set(folder.glob("flow/**/*"))
+    (folder / "grown.csv").write_bytes((folder / "corpus.csv").read_bytes() + b"\n4,5,d,f,u,new")
+    for changed in ("--source @grown.csv", "--source @corpus.csv --seed 8"):
+        with pytest.raises(ValueError, match="was started with (corpus|seed)"):
+            run(f"flow {changed} --output @flow --c 0.1")
+    assert set(folder.glob("flow/**/*")) == files
+    assert run("flow --source @corpus.csv --output @flow --c 0.1") == curve
