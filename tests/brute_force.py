@@ -46,6 +46,11 @@ def _before_link(word):
     return word[: min((start for start in starts if start >= 0), default=len(word))]
 
 
+def without_tags_and_links(text):
+    untagged = " ".join(map(_outside_tags, text.split("\n")))
+    return " ".join(map(_before_link, untagged.split()))
+
+
 def parse_line(line):
     """The six values of a well-formed CSV line, or None. Writing them again must give the line."""
     values = next(csv.reader([line]), [])
@@ -140,14 +145,18 @@ class World:
         self.emoticons = [(entry["symbol"], entry["meaning"]) for entry in in_order("emoticons")]
         self.slang = {entry["term"]: entry["expansion"] for entry in in_order("slang_terms")}
         self.stop_words = {row["word"].lower() for row in tables["stop_words"]}
+        self.models = {
+            row["model_id"]: Model(row["intercept"], dict(enumerate(row["weights"])))
+            for row in sorted(tables["saved_models"], key=lambda row: row["model_id"])
+        }
+        self.current_model = self.models[max(self.models)]
         self.targets = defaultdict(set)
         for label in tables["post_labels"]:
             if label["user_name"] is not None:
                 self.targets[label["id"], label["user_name"]].add(label["target"])
 
     def clean(self, text):
-        untagged = " ".join(map(_outside_tags, text.split("\n")))
-        named = " ".join(map(_before_link, untagged.split()))
+        named = without_tags_and_links(text)
         for symbol, meaning in self.emoticons:
             named = f"EMOJI{meaning}".join(named.split(symbol))
         spelled = " ".join(self.slang.get(word.upper(), word) for word in named.split())

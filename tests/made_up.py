@@ -111,10 +111,11 @@ _ARROW_TYPES = {
 }
 
 
-def tables():
-    """Every table as a list of dicts."""
+def tables(n_pool=300, n_corpus=400):
+    """Every table as a list of dicts, with about that many posts in the pool and the corpus."""
     chance = random.Random(11)
-    init, test, pool = (_posts(chance, first, n) for first, n in ((1, 90), (201, 80), (1001, 300)))
+    sizes = ((1, 90), (201, 80), (1001, n_pool))
+    init, test, pool = (_posts(chance, first, n) for first, n in sizes)
     labels = _labels(chance, pool)
     init += [init[20], init[20], init[21] | {"target": 4 - init[21]["target"]}, pool[30]]
     pool += [pool[40]] * 150 + [test[25]]
@@ -123,7 +124,7 @@ def tables():
         "test_posts": test,
         "pool_posts": pool,
         "post_labels": labels,
-        "corpus_lines": _corpus(_posts(chance, 2001, 400)),
+        "corpus_lines": _corpus(_posts(chance, 2001, n_corpus)),
         "topic_messages": _messages(chance, test),
         "metric_writes": _metric_writes(chance),
         "saved_models": [_model(chance, model_id) for model_id in (7, 8, 11)],
