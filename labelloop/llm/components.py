@@ -70,7 +70,9 @@ def _contract(task_links: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 
 def _local_stars(links: pa.Table) -> pa.RecordBatch:
-    nodes, ends = np.unique([links["node"].to_numpy(), links["root"].to_numpy()], return_inverse=True)
+    nodes, ends = np.unique(
+        [links["node"].to_numpy(), links["root"].to_numpy()], return_inverse=True
+    )
     parents = np.arange(len(nodes))
     while ends.size:
         np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))

@@ -85,7 +85,7 @@ class RecurringLines:
         )
 
     def templates(self) -> DataFrame:
-        """Each recurring ``template``, with ``<*>`` for its variable fields, and ``n_documents``."""
+        """Each recurring ``template``, with ``<*>`` for variable fields, and ``n_documents``."""
         examples = (
             self._lines.join(self._recurring, "template")
             .filter("doc.rank = first_rank")
@@ -93,7 +93,8 @@ class RecurringLines:
             .select("doc", "line_no", "fields", "n_documents")
         )
         shown = F.transform(
-            "tokens", lambda token, i: F.when(F.array_contains("fields", i), WILDCARD).otherwise(token)
+            "tokens",
+            lambda token, i: F.when(F.array_contains("fields", i), WILDCARD).otherwise(token),
         )
         return self._with_tokens(examples).select(
             F.array_join(shown, " ").alias("template"), "n_documents"

@@ -25,8 +25,8 @@ _STRIPE_BITS = 16
 class Recipe:
     """What a mixture aims for. Tokens are words between white space.
 
-    ``budget`` is the mixture's tokens as a multiple of the corpus's. ``target_entropy`` is the least
-    entropy of the weights, as a share of that of equal weights. No source is read more than
+    ``budget`` is the mixture's tokens as a multiple of the corpus's. ``target_entropy`` is the
+    least entropy of the weights, as a share of that of equal weights. No source is read more than
     ``max_epochs`` times; where the two conflict, this limit wins.
     """
 
@@ -111,8 +111,9 @@ class Mixture:
         other columns are ``doc_id``, ``source``, ``epoch``, ``block``, ``n_tokens`` and ``weight``.
         """
         order = ["progress", "origin", "tokens_read"]
-        return with_position(self._draws, order, "place").selectExpr(
-            "doc_id", "origin.source", "epoch", "block", "place - 1 AS position", "n_tokens", "weight"
+        position = (F.col("place") - 1).alias("position")
+        return with_position(self._draws, order, "place").select(
+            "doc_id", "origin.source", "epoch", "block", position, "n_tokens", "weight"
         )
 
     def documents(self) -> DataFrame:

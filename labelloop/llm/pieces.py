@@ -65,7 +65,8 @@ class Pieces:
         inside = leading.take(skipped + lengths, axis=0)
         early = skipped.nonzero()[0]
         inside[early] ^= leading[skipped[early]]
-        return Pieces.end_to_end(sliding_window_view(self.data, width)[firsts][inside], self.records)
+        rows = sliding_window_view(self.data, width)[firsts]
+        return Pieces.end_to_end(rows[inside], self.records)
 
     def merge_copies(self) -> tuple["Pieces", np.ndarray]:
         """Leave each byte string to its earliest document; also return the others' records.
@@ -91,7 +92,8 @@ class Pieces:
         records["length"] *= -1
         records["length"][firsts] *= -1
         planes = np.ascontiguousarray(records.view(np.uint8).reshape(-1, RECORD.itemsize).T)
-        return zstandard.compress(planes, 1), zstandard.compress(self.take(firsts).compact().data, 1)
+        data = self.take(firsts).compact().data
+        return zstandard.compress(planes, 1), zstandard.compress(data, 1)
 
     @classmethod
     def from_blocks(cls, blocks: Iterable[tuple[bytes, bytes]]) -> "Pieces":

@@ -154,9 +154,8 @@ def _features(span: Column, votes: Column) -> Column:
         votes,
         F.aggregate(votes, F.lit(0), lambda total, vote: total + vote),
     ]
-    return F.array(
-        *(F.pmod(F.hash(F.lit(i), span["kind"], trait), N_FEATURES) for i, trait in enumerate(traits))
-    )
+    hashes = [F.hash(F.lit(number), span["kind"], trait) for number, trait in enumerate(traits)]
+    return F.array(*(F.pmod(each, N_FEATURES) for each in hashes))
 
 
 def _find_candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,9 @@ from typing import NamedTuple
 BASE_KINDS = ("email", "ip", "card", "phone")
 # Patterns of the spans that the labelers vote on, by kind. The first that matches wins.
 CANDIDATE_PATTERNS = {
-    "mailbox": r"[\w.+-]{1,64}+ ?[\[(]at[\])] ?[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]{1,63}){1,6}",
+    "mailbox": (
+        r"[\w.+-]{1,64}+ ?[\[(]at[\])] ?[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]{1,63}){1,6}"
+    ),
     "host": r"(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}",
     "account": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?",
     "address": r"[0-9]{1,5}(?: [A-Z][a-z]{1,20}){2,4}",

@@ -14,22 +14,25 @@ type Labeler = Callable[[Column], Column]
 # Common given and family names in English, Spanish, French and German.
 GIVEN_NAMES = """Alice Ana Andreas Anna Barbara Carlos Carmen Charles Claire Daniel David Elizabeth
     Emily Emma Hans James Jane Jean Jennifer John Jose José Juan Julia Klaus Laura Linda Luis Maria
-    María Marie Mark Mary Michael Patricia Paul Peter Pierre Richard Robert Sarah Sophie Stefan Susan
-    Thomas William""".split()
+    María Marie Mark Mary Michael Patricia Paul Peter Pierre Richard Robert Sarah Sophie Stefan
+    Susan Thomas William""".split()
 FAMILY_NAMES = """Anderson Becker Bernard Brown Davis Dubois Durand Fernández Fischer Garcia García
     González Johnson Jones Lee López Martin Martínez Meyer Miller Moore Moreau Müller Petit Pérez
     Rodríguez Schmidt Schneider Smith Sánchez Taylor Wagner Weber Williams Wilson""".split()
 # Words that make a capitalised phrase the name of something other than a person.
 IMPERSONAL_WORDS = """Association Bank City Commons Company Corporation Department Foundation Inc
-    Institute Licence License Ltd National Public Republic States Street United University""".split()
-STREET_TYPES = "Ave Avenue Blvd Boulevard Court Dr Drive Lane Ln Place Rd Road St Street Way".split()
+    Institute Licence License Ltd National Public Republic States Street United
+    University""".split()
+STREET_TYPES = """Ave Avenue Blvd Boulevard Court Dr Drive Lane Ln Place Rd Road St Street
+    Way""".split()
 # The beginnings of access keys that public services issue.
 KEY_PREFIXES = "AIza AKIA ASIA gho_ ghp_ glpat- sk- sk_live_ xoxb- xoxp-".split()
 # Words that announce personal data, by the kinds that they announce.
 PERSONAL_CUES = {
     ("email", "mailbox"): "e-?mail|contact|write to",
     ("ip", "host"): "ip|host|client|address",
-    ("card", "phone", "number", "account"): "account|call|card|fax|iban|mobile|passport|phone|ssn|tel",
+    ("card", "account", "number"): "account|card|iban|passport|ssn",
+    ("phone", "number"): "call|fax|mobile|phone|tel",
     ("address",): "address|lives?|living|resides?|ship to",
     ("date",): "birth|birthday|born|dob",
     ("secret",): "bearer|key|apikey|passwd|password|pwd|secret|token",
@@ -48,7 +51,9 @@ def _has_word(string: Column, entries: list[str], place: str = r"(?: |$)") -> Co
 
 
 def _announced(span: Column, cues: str) -> Column:
-    return span["before"].rlike(rf"(?i)(?<!\p{{L}})(?:{cues})(?: (?:at|by|is|me|no|number|on))*\W*$")
+    return span["before"].rlike(
+        rf"(?i)(?<!\p{{L}})(?:{cues})(?: (?:at|by|is|me|no|number|on))*\W*$"
+    )
 
 
 def check_digits(span: Column) -> Column:
@@ -67,7 +72,9 @@ def looks_random(span: Column) -> Column:
     """Pattern: a long token that keeps switching between letters and digits, unlike a short one."""
     is_token, is_long = span["kind"] == "secret", F.length(span["value"]) >= 16
     switches = F.regexp_count(span["value"], F.lit("[0-9][A-Za-z]"))
-    return _vote(is_token & is_long & (switches >= 3), is_token & ~is_long & (personal_cue(span) == 0))
+    return _vote(
+        is_token & is_long & (switches >= 3), is_token & ~is_long & (personal_cue(span) == 0)
+    )
 
 
 def key_prefix(span: Column) -> Column:

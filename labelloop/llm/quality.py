@@ -59,7 +59,7 @@ def learn_quality_rules(
 
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per row ``doc_id``, the ``BASE_COUNTS``, ``base_failed``, ``kept`` and the first ``rule`` met.
+    """Per row ``doc_id``, the ``BASE_COUNTS``, ``base_failed``, ``kept`` and the ``rule`` met.
 
     The base check fails texts of under ten words, null and empty ones among them, and texts with
     over a fifth of their words in repeated windows. Each row is judged alone on its whole text, so

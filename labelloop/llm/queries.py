@@ -31,9 +31,9 @@ TRAINING_MIX = Recipe(budget=1.5, target_entropy=0.98, max_epochs=4.0)
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shards of nearly equal bytes, with equal texts together."""
-    return assign_shards(read_documents(spark, data_dir), n_shards=N_SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    placed = assign_shards(read_documents(spark, data_dir), n_shards=N_SHARDS)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

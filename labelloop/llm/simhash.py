@@ -38,7 +38,7 @@ class SimHash:
     segment_bits: int = 2
 
     def __post_init__(self):
-        if self.shingle_words < 1 or self.max_distance < 0 or self.segment_bits not in (2, 4, 8, 16):
+        if self.shingle_words < 1 or self.max_distance < 0 or self.segment_bits not in (2, 4, 8):
             raise ValueError(f"unusable settings: {self}")
 
 
@@ -128,7 +128,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """One row of each group of ``near_duplicate_groups``, that of its least id, with all columns."""
+    """The row of least id from each group of ``near_duplicate_groups``, with all its columns."""
     firsts = near_duplicate_groups(docs, settings).filter("doc = first").select("doc").distinct()
     keyed = docs.select(doc_key(), F.struct("*").alias("row"))
     return keyed.join(firsts, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")

@@ -162,10 +162,14 @@ def _read_texts(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Piec
                 data += part
                 records.append((rank, tag, offset, len(part), 0))
                 if len(data) >= _BATCH_BYTES:
-                    yield Pieces.end_to_end(np.frombuffer(data, np.uint8), np.array(records, RECORD))
+                    yield _as_pieces(data, records)
                     data, records = bytearray(), []
     if records:
-        yield Pieces.end_to_end(np.frombuffer(data, np.uint8), np.array(records, RECORD))
+        yield _as_pieces(data, records)
+
+
+def _as_pieces(data: bytearray, records: list[tuple]) -> Pieces:
+    return Pieces.end_to_end(np.frombuffer(data, np.uint8), np.array(records, RECORD))
 
 
 def _measure_shards(layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

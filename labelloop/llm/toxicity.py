@@ -1,9 +1,9 @@
 """Toxicity scores from how much better a toxic zstandard dictionary compresses a text's windows.
 
 Toxic text is mostly ordinary text, so two dictionaries trained blindly differ mainly by chance.
-Here both start from the same trained base, and only the toxic one adds the word stems that set toxic
-text apart. A window's gain is the number of bytes that this saves. A calibration turns the numbers
-of windows above several gain thresholds into a probability.
+Here both start from the same trained base, and only the toxic one adds the word stems that set
+toxic text apart. A window's gain is the number of bytes that this saves. A calibration turns the
+numbers of windows above several gain thresholds into a probability.
 """
 
 import math
@@ -94,7 +94,9 @@ def _plain(string: Column) -> Column:
 
 def _examples(docs: DataFrame, labelled: DataFrame, max_examples: int) -> DataFrame:
     """Drawn texts. Near copies share their least shingle hash, and only one of them is kept."""
-    toxic, ordinary = (draw(labelled.filter(c), max_examples, "doc_id") for c in ("label", "!label"))
+    toxic, ordinary = (
+        draw(labelled.filter(c), max_examples, "doc_id") for c in ("label", "!label")
+    )
     least_shingle = let(
         F.split("plain", " "),
         lambda words: F.array_min(
@@ -124,7 +126,8 @@ def _toxic_stems(examples: DataFrame) -> list[bytes]:
     )
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
     with settle(counted, "stems") as counts:
-        n_toxic, n_ordinary, n_stems = counts.agg(F.sum(toxic), F.sum(ordinary), F.count("*")).first()
+        totals = counts.agg(F.sum(toxic), F.sum(ordinary), F.count("*"))
+        n_toxic, n_ordinary, n_stems = totals.first()
         if not n_toxic or not n_ordinary:
             return []
         rate = (toxic + ordinary) / (n_toxic + n_ordinary)
@@ -194,7 +197,9 @@ def _compress_windows(
         return len(gains), n_above, shown if n_above[0] else None
 
     for batch in filter(len, batches):
-        n_windows, n_above, worst = zip(*(tally(plain.as_py().encode()) for plain in batch["plain"]))
+        n_windows, n_above, worst = zip(
+            *(tally(plain.as_py().encode()) for plain in batch["plain"])
+        )
         yield (
             batch.drop_columns("plain")
             .append_column("n_windows", pa.array(n_windows))
@@ -221,7 +226,9 @@ def _evidence() -> list[Column]:
     return columns
 
 
-def _calibrate(evidence: list[tuple[bool, list[float]]], class_sizes: dict[bool, int]) -> list[float]:
+def _calibrate(
+    evidence: list[tuple[bool, list[float]]], class_sizes: dict[bool, int]
+) -> list[float]:
     """Ridge logistic regression by Newton steps, with each class at its share of all labels."""
     weights = np.zeros(2 + 2 * len(GAIN_THRESHOLDS))
     odds = (class_sizes.get(True, 0) + 0.1) / (class_sizes.get(False, 0) + 1)

@@ -13,7 +13,9 @@ CLASHING = """doc row size shard slot counts kept rule start part window item pl
 def prose(seed, n_words):
     """Lower-case words that other seeds practically never repeat in a row."""
     draws = random.Random(seed)
-    return " ".join("".join(draws.choices(SYLLABLES, k=draws.randint(2, 4))) for _ in range(n_words))
+    return " ".join(
+        "".join(draws.choices(SYLLABLES, k=draws.randint(2, 4))) for _ in range(n_words)
+    )
 
 
 ODD_ROWS = [

@@ -42,7 +42,9 @@ EXPECTED = [(i, item) for i, (_, item) in PLANTED.items()]
 
 
 @pytest.mark.parametrize("max_broadcast", [runtime.MAX_BROADCAST_KEYS, 0])
-def test_copies_and_consistent_rewrites_are_found_and_nothing_else(spark, monkeypatch, max_broadcast):
+def test_copies_and_consistent_rewrites_are_found_and_nothing_else(
+    spark, monkeypatch, max_broadcast
+):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_KEYS", max_broadcast)
     more = [ROWS[1], (None, PASSAGE), (909, PASSAGE), (20, f"{prose(20, 30_000)} {PASSAGE}")]
     docs = documents(spark, ROWS + ODD_ROWS + more)
@@ -71,8 +73,11 @@ def test_empty_tables(spark):
 
 def test_the_query_flags_just_the_documents_that_quote_an_item(spark, sample_dir):
     folder = sample_dir.parent / "sf0.01"
-    items = [each.casefold() for each in pq.read_table(folder / "benchmark.parquet")["text"].to_pylist()]
-    texts = {r["doc_id"]: r["text"].casefold() for r in pq.read_table(folder / "documents.parquet").to_pylist()}
+    items = [
+        each.casefold() for each in pq.read_table(folder / "benchmark.parquet")["text"].to_pylist()
+    ]
+    rows = pq.read_table(folder / "documents.parquet").to_pylist()
+    texts = {row["doc_id"]: row["text"].casefold() for row in rows}
     quoting = {i for i, text in texts.items() if any(item in text for item in items)}
     flagged = benchmark_contamination(spark, str(folder)).filter("contaminated").collect()
     assert quoting and {row.doc_id for row in flagged} == quoting

@@ -67,7 +67,8 @@ def test_the_query_drops_every_common_line_and_little_else(spark, sample_dir):
     folder = sample_dir.parent / "sf0.01"
     texts = pq.read_table(folder / "documents.parquet")["text"].to_pylist()
     before = Counter(line for text in texts for line in set(text.split("\n")) if line.strip())
-    after = {line for row in drop_template_lines(spark, str(folder)).collect() for line in row.text.split("\n")}
+    cleaned = drop_template_lines(spark, str(folder)).collect()
+    after = {line for row in cleaned for line in row.text.split("\n")}
     common = {line for line, count in before.items() if count >= 5}
     assert common and not common & after
     assert len(before.keys() - common - after) < 0.01 * len(before)

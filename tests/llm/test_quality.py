@@ -80,7 +80,9 @@ def test_rules_follow_the_labels_and_reach_unlabelled_documents(spark):
 
 def test_the_first_rule_that_holds_is_named(spark):
     rules = [Rule((Condition(name, ">", 0.5),)) for name in ("symbols_per_word", "capital_share")]
-    rows = [(1, prose(1, 20).upper().replace(" ", "# ")), (2, prose(2, 20).upper()), (3, prose(3, 20))]
+    rows = [
+        (1, prose(1, 20).upper().replace(" ", "# ")), (2, prose(2, 20).upper()), (3, prose(3, 20))
+    ]
     judged = judge_quality(documents(spark, rows), rules).orderBy("doc_id").collect()
     assert [row.rule for row in judged] == ["symbols_per_word > 0.5", "capital_share > 0.5", None]
 

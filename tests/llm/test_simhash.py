@@ -56,7 +56,9 @@ def test_the_grid_join_finds_exactly_the_close_pairs(spark, distance, segment_bi
     for _ in range(400):
         flips = draws.sample([0, 1, 2, 3, 30, 31, 32, 33, 61, 62, 63], draws.randint(1, 3))
         prints.append(draws.choice(prints) ^ sum(1 << bit for bit in flips))
-    close = [pair for pair in combinations(set(prints), 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    close = [
+        pair for pair in combinations(set(prints), 2) if (pair[0] ^ pair[1]).bit_count() <= distance
+    ]
     table = frame(spark, [(signed(bits),) for bits in set(prints)], "fingerprint long")
     found = near_pairs(table, SimHash(max_distance=distance, segment_bits=segment_bits))
     assert_same_rows(found.collect(), [sorted(map(signed, pair), reverse=True) for pair in close])
@@ -74,7 +76,9 @@ def test_components_span_tasks(spark):
 
 def test_long_texts_are_counted_in_parts(monkeypatch):
     monkeypatch.setattr(simhash, "_SHINGLES_AT_ONCE", 7)
-    assert simhash.fingerprint(prose(1, 100).encode(), 3) == signed(plain_fingerprint(prose(1, 100)))
+    assert simhash.fingerprint(prose(1, 100).encode(), 3) == signed(
+        plain_fingerprint(prose(1, 100))
+    )
 
 
 def test_groups_match_brute_force(spark):
@@ -90,7 +94,9 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id").collect(), {(group,) for *_, group in plain_groups(rows)})
+    assert_same_rows(
+        kept.select("doc_id").collect(), {(group,) for *_, group in plain_groups(rows)}
+    )
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -51,7 +51,9 @@ def test_each_order_of_context_is_used(order, period, most_bits):
 def test_damage_is_noticed():
     block = encode_block(np.random.default_rng(0).integers(500, size=3000), 500)
     # The damage is made up for the test: one flipped byte, or a lost end.
-    flipped = [block[:i] + bytes([block[i] ^ 0x40]) + block[i + 1 :] for i in (0, 5, 9, 13, 16, 900)]
+    flipped = [
+        block[:i] + bytes([block[i] ^ 0x40]) + block[i + 1 :] for i in (0, 5, 9, 13, 16, 900)
+    ]
     for damaged in (*flipped, block[:-4], block[:10]):
         with pytest.raises(CorruptBlock):
             decode_block(damaged)
@@ -64,7 +66,8 @@ def test_ids_outside_the_vocabulary_are_refused():
 
 def test_remembering_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_KNOWN_WORDS", 40)
-    encoder, tokenizer = tokenizing.TextEncoder(WORD_BPE.read_text()), Tokenizer.from_file(str(WORD_BPE))
+    encoder = tokenizing.TextEncoder(WORD_BPE.read_text("utf-8"))
+    tokenizer = Tokenizer.from_file(str(WORD_BPE))
     assert encoder.by_word
     awkward = st.sampled_from([" ", "\n", "\x0b", "\x1c", "́", "'s", "~", "Σ", "<|endoftext|>"])
 
@@ -81,7 +84,9 @@ def test_remembering_words_changes_no_id(monkeypatch):
 def test_files_hold_every_row_in_id_order(spark, tmp_path, tokenizer_file, end_id):
     rows = ODD_ROWS + [(i * 7 % 200, prose(i, i)) for i in range(200)]
     location = str(tmp_path / "tokens")
-    write_token_files(documents(spark, rows), location, str(tokenizer_file), end_id, block_ids=20_000)
+    write_token_files(
+        documents(spark, rows), location, str(tokenizer_file), end_id, block_ids=20_000
+    )
     assert spark.read.parquet(location).count() > 3
     assert_same_rows(
         read_token_files(spark, location).collect(), expected_rows(rows, tokenizer_file, end_id)
@@ -94,7 +99,9 @@ def test_starts_run_on_across_files(spark, tmp_path):
     rows, location = [(i * 7 % 90, prose(i, 9)) for i in range(90)], tmp_path / "tokens"
     write_token_files(documents(session, rows), str(location), str(WORD_BPE), 1)
     assert len(list(location.glob("part-*"))) > 3
-    assert_same_rows(read_token_files(spark, str(location)).collect(), expected_rows(rows, WORD_BPE, 1))
+    assert_same_rows(
+        read_token_files(spark, str(location)).collect(), expected_rows(rows, WORD_BPE, 1)
+    )
 
 
 def test_an_empty_table_gives_empty_files(spark, tmp_path):

@@ -57,7 +57,8 @@ def test_without_both_classes_all_scores_are_equal(spark, labels, toxic):
 
 def test_an_empty_table_has_no_scores(spark):
     docs = documents(spark, [])
-    assert score_toxicity(docs, train_toxicity(docs, frame(spark, [(1, 1)], LABELS))).collect() == []
+    model = train_toxicity(docs, frame(spark, [(1, 1)], LABELS))
+    assert score_toxicity(docs, model).collect() == []
 
 
 def test_the_query_never_learns_from_held_out_labels(spark, tmp_path):
