@@ -152,7 +152,7 @@ def split(spark: SparkSession, args: Namespace) -> DataFrame:
         assigned = splitting.split_completely(posts, args.seed)
     else:
         sizes = splitting.SetSizes(*args.sizes) if args.sizes else None
-        assigned = splitting.split_by_sizes(posts.drop("line_id"), sizes, args.seed)
+        _, assigned = splitting.draw_sets(posts.drop("line_id"), sizes, args.seed)
     return splitting.write_sets(assigned, args.output).orderBy("split", "target")
 
 

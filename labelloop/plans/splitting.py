@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from labelloop.operators.ranking import Ordering
 from labelloop.operators.sampling import DEFAULT_SEED, LOTS, by_lot, shuffled_ids, with_lots
-from labelloop.runtime import in_parallel
+from labelloop.runtime import fetch_distinct, in_parallel
 from labelloop.schemas import LABEL_COLUMNS, LABELLED_COLUMNS
 from labelloop.scratch import materialize
 from labelloop.sources.csv_files import write_posts
@@ -55,6 +55,22 @@ def split_by_sizes(
     return rows.select(*posts.columns, split.alias("split"))
 
 
+def draw_sets(
+    posts: DataFrame, sizes: SetSizes | None = None, seed: int = DEFAULT_SEED
+) -> tuple[DataFrame, DataFrame]:
+    """The id, target and ``split`` of every row, and the rows of the three sets in full.
+
+    The draw is made on a digest of each row, so only the chosen texts are shuffled or stored.
+    """
+    digest = F.xxhash64(*posts.columns, *map(F.isnull, posts.columns))
+    digested, key = posts.withColumn("digest", digest), ["id", "digest"]
+    assigned = split_by_sizes(digested.select(*key, "target"), sizes, seed)
+    chosen = assigned.filter("split != 'unused'").select(*key, "split")
+    fetched = fetch_distinct(digested, chosen.select(key).distinct(), chosen.count(), key)
+    in_full = materialize(chosen.join(fetched, key).select(*posts.columns, "split"), "drawn")
+    return assigned.drop("digest"), in_full
+
+
 def split_completely(posts: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Divide all posts one to one to ten. Of rows that share an id the lowest ``line_id`` stays."""
     earliest = [F.min_by(name, "line_id").alias(name) for name in LABELLED_COLUMNS if name != "id"]

@@ -24,8 +24,8 @@ def _sets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write sets of the default sizes and their labels; tell which set each valid line went to."""
-    assigned = splitting.split_by_sizes(read_posts_csv(spark, data_dir))
-    splitting.write_sets(assigned, scratch_path(spark, "sets"))
+    assigned, chosen = splitting.draw_sets(read_posts_csv(spark, data_dir))
+    splitting.write_sets(chosen, scratch_path(spark, "sets"))
     return assigned.selectExpr("id", "target", "split = 'init' AS is_init", "split")
 
 

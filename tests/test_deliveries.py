@@ -100,6 +100,16 @@ def test_the_whole_split_keeps_the_first_line_of_each_id(spark, data_dir, valid_
     assert sorted(row.id for row in rows if row.is_init) == sorted(first)[:n]
 
 
+def test_drawn_rows_are_fetched_whole_and_as_often_as_they_were_drawn(spark, data_dir):
+    posts = deliveries.typed_posts(read_table(spark, data_dir, "corpus_lines"))
+    assigned, chosen = splitting.draw_sets(posts, splitting.SetSizes(init=60, test=50, pool=200))
+    rows = chosen.collect()
+    assert Counter(row.split for row in rows) == {"init": 60, "test": 50, "pool": 200}
+    assert Counter(row[:-1] for row in rows) <= Counter(map(tuple, posts.collect()))
+    drawn = assigned.filter("split != 'unused'").collect()
+    assert_same_rows([(row.id, row.target, row.split) for row in rows], drawn)
+
+
 def test_a_cut_through_copies_is_exact_and_repeatable(spark, data_dir, tmp_path):
     posts = deliveries.typed_posts(read_table(spark, data_dir, "corpus_lines"))
     sizes = splitting.SetSizes(init=60, test=50, pool=200)
