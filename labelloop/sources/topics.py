@@ -11,6 +11,8 @@ from labelloop.functions.messages import encode_post
 
 _KAFKA_SCHEME = "kafka://"
 _MAX_KAFKA_PARTITIONS = 65_536
+# Spark's readers ignore folders whose name starts with an underscore.
+_MARKS = "_first-ids"
 
 
 class Topic(Protocol):
@@ -34,8 +36,7 @@ class FolderTopic:
     files_per_batch: int = 1000
 
     def publish(self, posts: DataFrame) -> None:
-        sent = self.read(posts.sparkSession)
-        next_id = sent.selectExpr("coalesce(max(message_id) + 1, 0)").first()[0]
+        next_id = self._next_id(posts.sparkSession)
         messages = posts.select(
             (F.monotonically_increasing_id() + next_id).alias("message_id"),
             F.localtimestamp().alias("sent_at"),
@@ -53,6 +54,16 @@ class FolderTopic:
         )
         return reader.schema(schemas.MESSAGES).parquet(self._created(spark))
 
+    def _next_id(self, spark: SparkSession) -> int:
+        """The id after the last one. A mark of the last answer lets the scan skip older rows."""
+        file_system, marks = folders.locate(spark, f"{self.location}/{_MARKS}/*")
+        names = [mark.getPath().getName() for mark in file_system.globStatus(marks) or []]
+        marked = max(map(int, names), default=0)
+        recent = self.read(spark).filter(F.col("message_id") >= marked)
+        next_id = recent.selectExpr(f"coalesce(max(message_id) + 1, {marked})").first()[0]
+        file_system.mkdirs(folders.locate(spark, f"{self.location}/{_MARKS}/{next_id}")[1])
+        return next_id
+
     def _created(self, spark: SparkSession) -> str:
         file_system, path = folders.locate(spark, self.location)
         file_system.mkdirs(path)
