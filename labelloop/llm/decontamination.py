@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelloop import runtime
 from labelloop.functions.expressions import let
 from labelloop.llm.documents import doc_id, doc_key, settle, text
 from labelloop.runtime import broadcast_if_small
@@ -30,6 +31,8 @@ UNITS = """mm cm km ft meter meters metre metres centimeters centimetres kilomet
     second seconds minute minutes hour hours day days week weeks month months year years
     mph kph $ € £ ¥ cent cents dollar dollars euro euros yen % percent ° degree degrees""".split()
 
+_FILTER_WORDS = 1 << 22
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -67,7 +70,7 @@ def find_benchmark_items(
         n_windows = sum(sizes.values())
         texts = docs.select(doc_key(), "text")
         windows = _document_windows(texts, sorted(sizes) or [matching.window])
-        hits = windows.join(broadcast_if_small(index, n_windows), "window")
+        hits = _join_windows(windows, index, n_windows)
         with settle(_alignments(hits), "alignments") as alignments:
             n_places = alignments.agg(F.sum(F.size("places"))).first()[0] or 0
             n_tokens = items.agg(F.sum(F.size("literal"))).first()[0] or 0
@@ -170,6 +173,21 @@ def _document_windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
     )
 
 
+def _join_windows(windows: DataFrame, index: DataFrame, n_indexed: int) -> DataFrame:
+    """The hash join of both sides' windows, without shuffling those of the whole corpus.
+
+    An index that is too large to broadcast is shuffled. A Bloom filter of fixed size then first
+    weeds out nearly all windows that are not in it.
+    """
+    if n_indexed <= runtime.MAX_BROADCAST_KEYS:
+        return windows.join(F.broadcast(index), "window")
+    word = F.pmod("window", _FILTER_WORDS).alias("word")
+    mask = " | ".join(f"shiftleft(1L, int(shiftright(window, {n}) & 63))" for n in (32, 40, 48))
+    bloom = index.groupBy(word).agg(F.expr(f"bit_or({mask})").alias("bits"))
+    likely = windows.select("*", word).join(F.broadcast(bloom), "word")
+    return likely.filter(f"({mask}) & ~bits = 0").select(windows.columns).join(index, "window")
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Per document, item and shift, the places of the item that matching windows cover."""
     covered = hits.selectExpr(
