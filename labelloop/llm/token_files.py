@@ -25,6 +25,8 @@ BLOCK_SCHEMA = (
 )
 
 _SLICE_BYTES = 4 * 1024 * 1024
+# The start of the text spreads many rows of one id, such as null, over several parts.
+_TIE_CHARACTERS = 32
 
 
 def write_token_files(
@@ -42,7 +44,7 @@ def write_token_files(
     by_id = F.asc_nulls_last("doc_id")
     ordered = (
         docs.select(doc_id(), text().alias("text"))
-        .repartitionByRange(by_id)
+        .repartitionByRange(by_id, F.substring("text", 1, _TIE_CHARACTERS))
         .sortWithinPartitions(by_id, "text")
     )
     blocks = ordered.mapInArrow(partial(_encode_part, tokenizer, end_id, block_ids), BLOCK_SCHEMA)

@@ -43,6 +43,7 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_encoded(spark, tmp_pat
 
 @pytest.mark.parametrize("rows", [[], [(*row, str(row[0])) for row in ODD_ROWS] + CLEAN])
 def test_empty_and_odd_tables_pass_through(spark, tmp_path, rows):
-    result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows)).orderBy("start").collect()
+    folder = write_tables(spark, tmp_path, rows)
+    result = corpus_pipeline.run(spark, folder).orderBy("start").collect()
     assert bool(result) == bool(rows)
     assert all(a.start + a.n_tokens == b.start for a, b in zip(result, result[1:]))
