@@ -69,6 +69,35 @@ def label_coverage(posts: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def labelling_backlog(posts: DataFrame, deliveries: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per day, the posts that arrived, those that got a label, and those still waiting at its end.
+
+    A post arrives with the first of its ``deliveries``. It is answered by its first label of either
+    class in the ``feed``, or at once if that label came earlier.
+    """
+    arrived = deliveries.groupBy("id").agg(F.min("arrived_at").alias("arrived"))
+    labelled = feed.filter(HAS_CLASS).groupBy(*LABEL_KEY).agg(F.min("arrived_at").alias("labelled"))
+    timed = posts.select(*LABEL_KEY).distinct().join(labelled, LABEL_KEY, "left").join(
+        arrived, "id"
+    )
+    answered = "IF(labelled < arrived, arrived, labelled)"
+    events = timed.selectExpr(
+        "arrived", f"stack(2, arrived, false, {answered}, true) AS (at, done)"
+    )
+    days = (
+        events.filter("at IS NOT NULL")
+        .groupBy(F.to_date("at").alias("day"))
+        .agg(
+            F.expr("count_if(NOT done) AS n_arrived"),
+            F.expr("count_if(done) AS n_answered"),
+            F.expr("avg(timestampdiff(MICROSECOND, arrived, at)) FILTER (WHERE done) AS wait"),
+        )
+    )
+    # One row per day, so the window is bounded by the calendar.
+    waiting = "sum(n_arrived - n_answered) OVER (ORDER BY day) AS n_waiting"
+    return days.selectExpr("* EXCEPT (wait)", waiting, "wait / 3.6e9 AS mean_wait_hours")
+
+
 def stack_sets(sets: Mapping[str, DataFrame], *columns: str) -> DataFrame:
     """The given columns of several sets in one table, told apart by ``set_name``."""
     named = [rows.select(F.lit(name).alias("set_name"), *columns) for name, rows in sets.items()]

@@ -169,6 +169,32 @@ GROUP BY user_name
 """
 
 
+def labelling_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By day, how many pool posts wait for a label, and how long the answered ones waited."""
+    tables = ("pool_posts", "pool_arrivals", "label_arrivals")
+    return labels.labelling_backlog(*(read_table(spark, data_dir, name) for name in tables))
+
+
+LABELLING_BACKLOG_SQL = """
+WITH timed AS (
+    SELECT min(a.arrived_at) AS arrived, min(l.arrived_at) AS labelled
+    FROM (SELECT DISTINCT id, user_name FROM pool_posts) p
+    JOIN pool_arrivals a ON a.id = p.id
+    LEFT JOIN label_arrivals l ON l.id = p.id AND l.user_name = p.user_name AND l.target IN (0, 4)
+    GROUP BY p.id
+),
+arrivals AS (SELECT arrived::DATE AS day, count(*) AS n_in FROM timed GROUP BY day),
+answers AS (
+    SELECT greatest(arrived, labelled)::DATE AS day, count(*) AS n_out,
+           avg(greatest(epoch_us(labelled) - epoch_us(arrived), 0)) / 3.6e9 AS mean_wait_hours
+    FROM timed WHERE labelled IS NOT NULL GROUP BY day
+)
+SELECT day, coalesce(n_in, 0) AS n_arrived, coalesce(n_out, 0) AS n_answered,
+       (sum(n_arrived - n_answered) OVER (ORDER BY day))::BIGINT AS n_waiting, mean_wait_hours
+FROM arrivals FULL JOIN answers USING (day)
+"""
+
+
 def grow_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored training table of the initial set, after the labelled pool was appended."""
     training = scratch_table(spark, "training")

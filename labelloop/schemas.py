@@ -34,6 +34,8 @@ TABLES = {
     "init_posts": LABELLED_POSTS,
     "test_posts": LABELLED_POSTS,
     "post_labels": LABELS,
+    "pool_arrivals": "id bigint, arrived_at timestamp_ntz",
+    "label_arrivals": f"{LABELS}, arrived_at timestamp_ntz",
     "corpus_lines": "line_id bigint, file_name string, raw_line string",
     "topic_messages": MESSAGES,
     "metric_writes": METRIC_WRITES,

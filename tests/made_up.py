@@ -133,6 +133,8 @@ def tables(n_pool=300, n_corpus=400):
         "slang_terms": _numbered(SLANG),
         "stop_words": [(word,) for word in STOP_WORDS],
         "pages": _numbered([("https://page.example", text) for text in ODD_TEXTS]),
+        "pool_arrivals": _timed(pool[5:] + [{"id": 99_999}], hours=31),
+        "label_arrivals": _timed(labels, hours=47),
     }
     for name, table in rows.items():
         columns = arrow_schema(name).names
@@ -165,6 +167,14 @@ def _numbered(rows):
     return [(number, *row) for number, row in enumerate(rows, 5001)]
 
 
+def _timed(rows, hours):
+    """The rows with times of arrival that jump about within a week."""
+    return [
+        row | {"arrived_at": datetime(2022, 3, 10) + timedelta(hours=position * hours % 168)}
+        for position, row in enumerate(rows)
+    ]
+
+
 def _posts(chance, first_id, count):
     posts = []
     for position in range(count):

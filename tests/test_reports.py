@@ -105,6 +105,28 @@ def test_label_coverage_by_author(result, world):
     assert_same_rows(result.collect(), expected)
 
 
+@runs(sets.labelling_backlog)
+def test_the_backlog_by_day(result, tables, world):
+    deliveries = grouped(tables["pool_arrivals"], lambda row: row["id"])
+    feed = [row for row in tables["label_arrivals"] if row["target"] in (0, 4)]
+    labels = grouped(
+        feed, lambda row: row["user_name"] is not None and (row["id"], row["user_name"])
+    )
+    arrivals, waits = Counter(), defaultdict(list)
+    for key in {(post["id"], post["user_name"]) for post in world.pool if deliveries[post["id"]]}:
+        arrived = min(row["arrived_at"] for row in deliveries[key[0]])
+        arrivals[arrived.date()] += 1
+        if labels[key]:
+            answered = max(arrived, min(row["arrived_at"] for row in labels[key]))
+            waits[answered.date()].append((answered - arrived).total_seconds() / 3600)
+    expected, n_waiting = [], 0
+    for day in sorted(arrivals.keys() | waits.keys()):
+        n_waiting += arrivals[day] - len(waits[day])
+        mean = np.mean(waits[day]) if waits[day] else None
+        expected.append((day, arrivals[day], len(waits[day]), n_waiting, mean))
+    assert_same_rows(result.collect(), expected)
+
+
 @runs(sets.grow_training_set)
 def test_the_training_set_grows_without_merging(result, world):
     origins = {"init": world.init, "pool": world.labelled(world.pool)}

@@ -33,6 +33,7 @@ DEFINITIONS = {
     sets.attach_labels: sets.ATTACH_LABELS_SQL,
     sets.stream_attach_labels: sets.MATCHED_LABELS_SQL,
     sets.label_coverage: sets.LABEL_COVERAGE_SQL,
+    sets.labelling_backlog: sets.LABELLING_BACKLOG_SQL,
     sets.grow_training_set: sets.GROWN_TRAINING_SET_SQL,
     topic.decode_messages: topic.DECODE_MESSAGES_SQL,
     topic.consume_topic: topic.LATEST_POSTS_SQL,
