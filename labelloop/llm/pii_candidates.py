@@ -21,7 +21,10 @@ CANDIDATE_PATTERNS = {
     "address": r"[0-9]{1,5}(?: [A-Z][a-z]{1,20}){2,4}",
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}",
     "number": r"\(?[0-9](?:[ ().-]{0,2}[0-9]){6,22}",
-    "secret": r"[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+(?<=[\w-]{6})|AKIA[A-Z]{16}",
+    "secret": (
+        r"(?:(?<==)|(?<==[\"'])|(?<=[=:] [\"']))[\w/+-]{6,200}"
+        r"|[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+(?<=[\w-]{6})|AKIA[A-Z]{16}"
+    ),
     "name": r"[A-ZÀ-Þ][a-zß-ÿ]{1,20}(?: [A-ZÀ-Þ][a-zß-ÿ]{1,20}){1,3}",
 }
 KINDS = (*BASE_KINDS, *CANDIDATE_PATTERNS)

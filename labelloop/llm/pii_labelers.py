@@ -69,12 +69,11 @@ def known_format(span: Column) -> Column:
 
 
 def looks_random(span: Column) -> Column:
-    """Pattern: a long token that keeps switching between letters and digits, unlike a short one."""
-    is_token, is_long = span["kind"] == "secret", F.length(span["value"]) >= 16
+    """Pattern: a long token that keeps switching between letters and digits, unlike a plain one."""
     switches = F.regexp_count(span["value"], F.lit("[0-9][A-Za-z]"))
-    return _vote(
-        is_token & is_long & (switches >= 3), is_token & ~is_long & (personal_cue(span) == 0)
-    )
+    is_token, is_random = span["kind"] == "secret", (F.length(span["value"]) >= 16) & (switches > 2)
+    unexplained = (personal_cue(span) == 0) & (key_prefix(span) == 0)
+    return _vote(is_token & is_random, is_token & unexplained)
 
 
 def key_prefix(span: Column) -> Column:
