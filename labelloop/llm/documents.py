@@ -14,7 +14,10 @@ _LAST_ID = 2**63 - 1
 # A scan cannot split a row group, so with less than this per core it leaves cores idle.
 _EVEN_SCAN_BYTES = 4 * 1024 * 1024
 _TEXT_TASK_BYTES = 512 * 1024
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +67,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def settle(frame: DataFrame, label: str) -> ScratchTable:
-    """Write a result to the shared folder and free the shuffle files that produced it."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+    """Write a result to the shared folder, with little memory and no shuffle files left behind."""
+    conf = frame.sparkSession.conf
+    before = {key: conf.get(key) for key in _LEAN_SETTINGS}
+    for key, value in _LEAN_SETTINGS.items():
+        conf.set(key, value)
     try:
         return ScratchTable(frame, label)
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        for key, value in before.items():
+            conf.set(key, value)
 
 
 def usable_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:

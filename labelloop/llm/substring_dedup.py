@@ -133,15 +133,16 @@ def _plan_layout(texts: DataFrame, window: int, shard_bytes: int) -> _Layout:
     n_bundles = max(n_tasks, math.ceil(n_shards / MAX_BUNDLE_SHARDS))
     layout = _Layout(window, shard_bytes, n_bundles, n_bundles * math.ceil(n_shards / n_bundles))
     for _ in _anchor_lengths(window)[1:]:
-        marks = (
+        words = (
             texts.mapInArrow(partial(_measure_shards, layout), "shard long, size long")
             .groupBy("shard")
             .agg(F.sum("size").alias("size"))
             .filter(F.col("size") > 2 * shard_bytes)
             .groupBy(F.expr("shard div 64").alias("word"))
             .agg(F.expr("bit_or(shiftleft(1L, int(shard % 64)))").alias("bits"))
-            .toArrow()
         )
+        with settle(words, "crowded-shards") as stored:
+            marks = stored.toArrow()
         if not len(marks):
             break
         crowded = np.zeros(layout.n_shards // 64 + 1, np.int64)
