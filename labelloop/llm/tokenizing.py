@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from labelloop.llm.arrays import offsets_of
 
-# The most words, and bytes of words, whose ids a worker remembers.
+# A worker remembers the ids of new words until it has this many words, or bytes of words.
 MAX_KNOWN_WORDS = 1_000_000
 MAX_KNOWN_BYTES = 32 * 1024 * 1024
 
@@ -41,13 +41,9 @@ class TextEncoder:
         if not self.by_word:
             return _id_lists([self._ids(text) for text in texts.to_pylist()])
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        n_known = len(self._known)
-        numbered = pa.concat_arrays([self._known, words.flatten()]).dictionary_encode()
-        new_ids = self._encode_words(numbered.dictionary[n_known:].to_numpy(zero_copy_only=False))
-        word_ids = pa.concat_arrays([self._known_ids, new_ids])
-        self._remember(numbered.dictionary, word_ids)
-
-        numbers, starts = numbered.indices.to_numpy()[n_known:], word_ids.offsets.to_numpy()
+        numbered = words.flatten().dictionary_encode()
+        word_ids = self._look_up(numbered.dictionary)
+        numbers, starts = numbered.indices.to_numpy(), word_ids.offsets.to_numpy()
         firsts = starts.take(numbers)
         lengths = starts.take(numbers + 1) - firsts
         offsets = offsets_of(lengths)
@@ -55,16 +51,24 @@ class TextEncoder:
         ids = word_ids.values.to_numpy().take(places)
         return pa.ListArray.from_arrays(offsets[words.offsets.to_numpy()], ids)
 
-    def _remember(self, words: pa.Array, word_ids: pa.ListArray) -> None:
-        """Keep the words that were met first; frequent words are nearly all among them."""
-        if words[:MAX_KNOWN_WORDS].nbytes <= MAX_KNOWN_BYTES:
-            self._known, self._known_ids = words[:MAX_KNOWN_WORDS], word_ids[:MAX_KNOWN_WORDS]
-
-    def _encode_words(self, words: np.ndarray) -> pa.ListArray:
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. The first met are remembered, and so the frequent ones."""
+        matches = pc.index_in(self._known, words).fill_null(-1).to_numpy()
+        recurring = (matches >= 0).nonzero()[0]
+        rows = np.full(len(words), -1)
+        rows[matches[recurring]] = recurring
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        all_ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        if len(self._known) < MAX_KNOWN_WORDS and self._known.nbytes < MAX_KNOWN_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), all_ids
+        return all_ids.take(rows)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Many words share a call with a divider after each, unless one holds the divider's id."""
         (divider,) = self._divider
         parts = [np.empty(0, np.int32)]
-        for group in batched(words, _WORDS_PER_CALL):
+        for group in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
             ids = np.array(self._ids(f" {_DIVIDER} ".join((*group, ""))), np.int32)
             is_end = ids == divider
             ids[is_end] = -1
