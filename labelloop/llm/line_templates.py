@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from labelloop.functions.expressions import let
 from labelloop.llm.documents import WORD, doc_id, doc_key, settle, text, words
+from labelloop.scratch import ScratchTable
 
 WILDCARD = "<*>"
 
@@ -121,24 +122,30 @@ class RecurringLines:
             )
 
         return (
-            self._docs.join(wanted, "doc")
-            .dropDuplicates(["doc"])
+            self._docs.dropDuplicates(["doc"])
+            .join(wanted, "doc")
             .select(F.inline(let(F.split("text", "\n"), fetch)))
             .select(*lines.columns, _tokens(F.col("line")).alias("tokens"))
         )
 
-    def _generalise(self, lines: DataFrame):
-        """A table of the ``template`` and ``fields`` of the variants that have variable fields.
+    def _generalise(self, lines: DataFrame) -> ScratchTable:
+        """A table of the ``template`` and ``fields`` of the variants that resemble others.
 
-        Copies of a line count as one variant, and only leaves with several are looked into.
+        Copies of a line count as one variant. A leaf is looked into only if it has several, and
+        enough lines for a template to recur.
         """
-        example = F.min(F.struct("doc", "line_no")).alias("example")
-        distinct = lines.groupBy("leaf", "variant").agg(example)
-        with (
-            settle(distinct.select("leaf", "variant", "example.*"), "variants") as variants,
-            settle(variants.groupBy("leaf").count().filter("count > 1"), "leaves") as leaves,
-        ):
-            crowded = self._with_tokens(variants.join(leaves, "leaf", "left_semi"))
+        promising = (
+            lines.groupBy("leaf")
+            .agg(F.count("*").alias("n_lines"), F.expr("min(variant) < max(variant) AS varies"))
+            .filter(f"varies AND n_lines >= {self._tree.min_documents}")
+        )
+        with settle(promising, "leaves") as leaves:
+            distinct = (
+                lines.join(leaves, "leaf", "left_semi")
+                .groupBy("variant")
+                .agg(F.min(F.struct("doc", "line_no", "leaf")).alias("example"))
+            )
+            crowded = self._with_tokens(distinct.select("variant", "example.*"))
             stored = settle(crowded.select("leaf", "variant", "tokens"), "variant-tokens")
         with stored as variants:
             cells = variants.select("*", F.posexplode("tokens").alias("place", "token")).selectExpr(
