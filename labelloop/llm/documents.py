@@ -9,6 +9,7 @@ from labelloop import folders
 from labelloop.scratch import ScratchTable
 
 WORD = r"[^\x20\x09-\x0D]+"
+KEY_TYPE = "struct<rank: long, tag: int>"
 
 _LAST_ID = 2**63 - 1
 # A scan cannot split a row group, so with less than this per core it leaves cores idle.
@@ -58,7 +59,8 @@ def doc_key() -> Column:
     """
     unnumbered = _LAST_ID - F.shiftrightunsigned(F.xxhash64(text()), 24)
     rank = F.coalesce(F.col("doc_id").cast("long"), unnumbered)
-    return F.struct(rank.alias("rank"), F.hash(text()).alias("tag")).alias("doc")
+    # In the very type that a stored key has, it joins without a cast, which would cost a shuffle.
+    return F.struct(rank, F.hash(text())).cast(KEY_TYPE).alias("doc")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from labelloop.functions.expressions import constant
 from labelloop.llm.components import connected_components
-from labelloop.llm.documents import doc_id, doc_key, settle, utf8
+from labelloop.llm.documents import KEY_TYPE, doc_id, doc_key, settle, utf8
 
 HASH_SEED = 42
 
@@ -107,7 +107,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     """
     hashed = docs.select(doc_id(), doc_key(), utf8().alias("data")).mapInArrow(
         partial(_add_fingerprints, settings.shingle_words),
-        "doc_id long, doc struct<rank: long, tag: int>, fingerprint long",
+        f"doc_id long, doc {KEY_TYPE}, fingerprint long",
     )
     rows = settle(hashed, "fingerprints").rows
     firsts = [F.min("doc_id").alias("doc_id"), F.min("doc").alias("doc")]
@@ -131,7 +131,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """The row of least id from each group of ``near_duplicate_groups``, with all its columns."""
     firsts = near_duplicate_groups(docs, settings).filter("doc = first").select("doc").distinct()
     keyed = docs.select(doc_key(), F.struct("*").alias("row"))
-    return keyed.join(firsts, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
+    return keyed.dropDuplicates(["doc"]).join(firsts, "doc").select("row.*")
 
 
 def _add_fingerprints(
