@@ -82,12 +82,12 @@ class Campaign:
     def take_answers(self, request_no: int, answers: DataFrame) -> DataFrame:
         """Learn from the labels given for a request, write the next one and return the status.
 
-        A request is answered once: taking answers for it again changes nothing.
+        A request is answered once: answering it again, or an empty one, changes nothing.
         """
         name, learner = f"answers-{request_no}", self._learner(answers)
-        if not self._status.has(name):
-            if request_no != len(self._status.parts()) + 1 or request_no > learner.n_requests():
-                raise ValueError(f"request {request_no} is not waiting for answers")
+        if not 1 <= request_no <= len(self._status.parts()) + 1:
+            raise ValueError(f"request {request_no} is not waiting for answers")
+        if not self._status.has(name) and request_no <= learner.n_requests():
             stray = answers.join(self._asked(learner, request_no), LABEL_KEY, "anti")
             self.rejects.add(name, stray.withColumn("request_no", F.lit(request_no)))
             learner.run(until=Step(request_no + 1, REQUESTED))

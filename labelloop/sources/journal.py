@@ -36,6 +36,7 @@ class Journal:
         self.location = location
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._known: dict[str, Part] = {}
+        self._next_number = 0
         self._written_here: set[Part] = set()
         self._lock = threading.Lock()
 
@@ -58,7 +59,7 @@ class Journal:
             raise ValueError(f"{name!r} cannot be part of a folder name")
         if self.has(name):
             return self.get(name)
-        number = self._next_number()
+        number = self._next_number
         part = Part(number, name, f"{self.location}/{number:09d}-{uuid.uuid4().hex[:8]}-{name}")
         writer = rows.select(*self.schema.names).write
         marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -98,13 +99,11 @@ class Journal:
     def _by_name(self) -> dict[str, Part]:
         """The finished writes, oldest first. After the first call only new ones are looked for."""
         with self._lock:
-            while found := self._find(f"{self._next_number():09d}" if self._known else "*"):
+            while found := self._find(f"{self._next_number:09d}" if self._known else "*"):
                 self._known.update({part.name: part for part in found})
+                self._next_number = found[-1].number + 1
         return self._known
 
-    def _next_number(self) -> int:
-        return next(reversed(self._known.values())).number + 1 if self._known else 0
-
     def _find(self, number_pattern: str) -> list[Part]:
         found = []
         for folder in folders.finished_writes(self.spark, f"{self.location}/{number_pattern}-*-*"):

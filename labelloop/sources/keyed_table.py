@@ -46,9 +46,13 @@ class KeyedTable:
         self._merge_every = merge_every
         self._keep_history = keep_history
 
+    def has(self, batch_name: str) -> bool:
+        """Whether a batch was applied."""
+        return self._journal.has(batch_name)
+
     def upsert(self, batch_name: str, rows: DataFrame) -> None:
         """Merge rows into the table. A batch name that was applied before changes nothing."""
-        if not self._journal.has(batch_name):
+        if not self.has(batch_name):
             self._compact()
             self._write(batch_name, self._merge(rows))
 
@@ -70,11 +74,11 @@ class KeyedTable:
     def changes(self, batch_name: str) -> DataFrame:
         """What an applied batch did: a ``new`` struct per winning row, and the ``old`` one or null.
 
-        A restarted job can ask again about its last batch; earlier ones need the history.
+        A restarted job can ask again about its last batch; one merged since needs the history.
         """
         parts = self._journal.parts()
         position = [part.name for part in parts].index(batch_name)
-        if position < len(parts) - 1:
+        if any(part.name.startswith(_MERGED) for part in parts[position:]):
             self._require_history()
         batch = self._journal.read([parts[position]])
         before = self._journal.read(list(_live(parts[:position])))

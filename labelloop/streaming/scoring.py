@@ -60,6 +60,8 @@ class RunningMetrics(MessageScores):
         return self._metrics.latest()
 
     def apply(self, batch_name: str, prepared: DataFrame) -> None:
+        if self._metrics.has(batch_name):
+            return
         super().apply(batch_name, prepared)
         changes = self._scores.changes(batch_name)
         signed = changes.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")

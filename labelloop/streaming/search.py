@@ -38,6 +38,8 @@ class RunningIndex(TopicJob):
         return self._postings.read()
 
     def apply(self, batch_name: str, prepared: DataFrame) -> None:
+        if self._postings.has(batch_name):
+            return
         self._texts.upsert(batch_name, prepared.filter(IS_VALID))
         changed = self._texts.changes(batch_name).select(
             "new.id",

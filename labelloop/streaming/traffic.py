@@ -44,6 +44,8 @@ class TrafficMonitor(TopicJob):
         return self._hours.read()
 
     def apply(self, batch_name: str, prepared: DataFrame) -> None:
+        if self._hours.has(batch_name):
+            return
         deliveries = prepared.selectExpr("*", "coalesce(sent_at, arrived_at) AS moment").selectExpr(
             "message_id",
             f"{_HOUR_START} AS hour_start",

@@ -16,6 +16,7 @@ from labelloop.operators.features import Featurizer, TermWeights
 from labelloop.operators.scoring import LinearModel, Scorer
 from labelloop.queries import topic as topic_queries
 from labelloop.sources.csv_files import stream_lines
+from labelloop.sources.keyed_table import KeyedTable
 from labelloop.sources.replay import replay
 from labelloop.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, topic_at
 from labelloop.streaming.consumer import PostConsumer
@@ -156,6 +157,14 @@ def test_the_index_forgets_replaced_terms_and_ignores_stale_versions(spark, tmp_
     assert index.read().collect() == [("tea", 1, 2, 3)]
 
 
+def test_an_old_batch_can_be_repeated_after_its_parts_were_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(KeyedTable.__init__.__kwdefaults__, "merge_every", 2)
+    monitor = TrafficMonitor(spark, str(tmp_path))
+    for number in (1, 2, 3, 1):
+        monitor.process(str(number), batch(spark, (number, {"id": 1})))
+    assert monitor.read().collect() == [(SKIPPED_HOUR, 3, 3, 0, 0)]
+
+
 def test_traffic_hours_ignore_the_session_time_zone(spark, tmp_path):
     monitor = TrafficMonitor(spark, str(tmp_path))
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
