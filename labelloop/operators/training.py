@@ -5,7 +5,8 @@ from functools import reduce
 from typing import Any, Self
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from labelloop.operators.features import Featurized
 from labelloop.operators.scoring import LinearModel
@@ -39,12 +40,17 @@ class ClassCounts:
     negative: int
     positive: int
 
+    @staticmethod
+    def aggregates() -> list[Column]:
+        """The expressions that count both classes, named like the fields."""
+        codes = {"negative": NEGATIVE, "positive": POSITIVE}
+        return [F.count_if(F.col("target") == code).alias(name) for name, code in codes.items()]
+
     @classmethod
     def of(cls, *tables: DataFrame) -> Self:
         """Count the targets of some tables."""
         targets = reduce(DataFrame.union, [table.select("target") for table in tables])
-        counts = [f"count_if(target = {code})" for code in (NEGATIVE, POSITIVE)]
-        return cls(*targets.selectExpr(*counts).first())
+        return cls(*targets.agg(*cls.aggregates()).first())
 
     def __add__(self, other: Self) -> Self:
         return type(self)(self.negative + other.negative, self.positive + other.positive)
