@@ -51,8 +51,10 @@ def remove_repeated_passages(
     texts = docs.select(doc_id(), doc_key(), utf8().alias("data"))
     long_enough = texts.filter(F.length("data") >= window).select("doc.*", "data")
     layout = _plan_layout(long_enough, window, shard_bytes)
+    # Which copies a task merges depends on its order of reading, so a retry must have the same.
     found = (
-        long_enough.mapInArrow(partial(_send_pieces, layout), _BLOCK_SCHEMA)
+        long_enough.sortWithinPartitions("rank", "tag")
+        .mapInArrow(partial(_send_pieces, layout), _BLOCK_SCHEMA)
         .repartitionById(layout.n_bundles, "bundle")
         .mapInArrow(partial(_search_bundle, layout), "rank long, tag int, start int, end int")
     )
