@@ -1,7 +1,9 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the tables ``documents``,
-``labels`` and ``benchmark``. All stages but the last return the documents that they keep.
+``labels`` and ``benchmark``. All stages but the last return the documents that they keep, with all
+their columns, whatever those are called. Every stage reads whole texts of any length, carries null
+ids, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +20,43 @@ SINGLE_EPOCH_MIX = Recipe(budget=0.9, target_entropy=0.98, max_epochs=1.0)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base check or a rule learned from the labels."""
+    """Drop the documents that fail the base check or a rule learned from the labels.
+
+    Null and empty texts go. Repeated rows stay or go together.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return drop_low_quality(docs, learn_quality_rules(docs, labels))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of least id from each group of near copies."""
+    """Keep the document of least id from each group of near copies.
+
+    Repeated rows become one. Null and empty texts form one group, and a null id comes last.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=3, max_distance=2))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw nine tenths of the tokens, leaving out most from the largest sources."""
+    """Draw nine tenths of the tokens, leaving out most from the largest sources.
+
+    Null and empty texts go, and null is a source of its own. Repeated rows stay or go together.
+    """
     return Mixture(docs, SINGLE_EPOCH_MIX).documents()
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files; return each document's place, length and checksum in them."""
+    """Write token files; return each document's place, length and checksum in them.
+
+    A null or empty text is just the end id. Every row is written; equal ids go in order of text.
+    """
     return through_token_files(docs)
 
 

@@ -24,7 +24,7 @@ from labelloop.operators.selection import DEFAULT_BATCH_SIZE
 from labelloop.operators.training import DEFAULT_C, Fit
 from labelloop.plans.active_learning import REQUESTED, ActiveLearner, LearningSets, Settings, Step
 from labelloop.plans.models import ModelLog, assess
-from labelloop.runtime import broadcast_if_small, in_parallel, small_frame
+from labelloop.runtime import broadcast_if_small, small_frame
 from labelloop.sources.csv_files import write_posts
 from labelloop.sources.journal import Journal
 from labelloop.sources.pinned import pin, pinned
@@ -65,13 +65,12 @@ class Campaign:
         pin(spark, folder, {"buckets": featurizer.buckets, "c": c, "count": count})
         sets = LearningSets.prepare(init, test, pool, featurizer, f"{folder}/run")
         campaign = cls(spark, folder, sets)
-        given = assess(Fit(model, c, 0, math.nan), sets.test) if model else None
+        campaign._posts.add("pool", pool.dropDuplicates(["id"]))
         learner = campaign._learner(small_frame(spark, [], schemas.LABELS))
-        in_parallel(
-            spark,
-            lambda: campaign._posts.add("pool", pool.dropDuplicates(["id"])),
-            lambda: learner.n_requests() or learner.run(given, until=Step(1, REQUESTED)),
-        )
+        if not learner.n_requests():
+            # A given model was fitted elsewhere, on none of this campaign's rows.
+            given = assess(Fit(model, c, 0, math.nan), sets.test) if model else None
+            learner.run(given, until=Step(1, REQUESTED))
         campaign._export(learner, 1)
         return campaign
 

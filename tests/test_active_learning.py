@@ -107,6 +107,12 @@ def test_posts_without_labels_still_leave_the_pool(sets, labels, tmp_path):
     assert learner.log.metrics.read().count() == 1
 
 
+def test_rounds_without_any_label_carry_the_class_counts_on(sets, labels, tmp_path):
+    learner = ActiveLearner(sets, labels.limit(0), str(tmp_path), Settings(c=0.01, batch_size=200))
+    first, *later = by_round(learner.run())
+    assert [row.n_new_samples for row in later] == [first.n_new_samples] * 2
+
+
 @runs(learning.active_learning_loop, learning.approx_active_learning)
 def test_the_tuned_loop_runs_until_the_pool_is_empty(result, world, pool_size):
     first, last = rows = by_round(result)
