@@ -85,8 +85,8 @@ def flag_contamination(
     """Per row ``doc_id``, ``contaminated``, ``n_items`` and the columns of its best-covered item.
 
     Ties go to the least item id; a clean row has nulls there. Whole texts of any length are read.
-    Repeated rows get equal results, null ids are carried, and null texts are clean, as is every
-    row if the benchmark is empty. An empty corpus gives no rows.
+    Repeated rows get equal results, null ids are carried, and null texts are clean, as is every row
+    if the benchmark is empty. An empty corpus gives no rows. Other columns are ignored.
     """
     found = find_benchmark_items(docs, benchmark, matching)
     evidence = ["item_id", "n_tokens", "coverage", "n_changed_slots"]

@@ -42,6 +42,7 @@ class RecurringLines:
 
     Lines without a word always stay. Documents are counted by id, so a line repeated within one
     document, or in repeated rows, counts once; without an id, each distinct text is a document.
+    Other columns are ignored.
     """
 
     def __init__(self, docs: DataFrame, tree: TemplateTree = TemplateTree()):

@@ -82,7 +82,8 @@ class Mixture:
     A source never exceeds its quota, and misses it by less than its next document, however long
     that is. A null source is a source like any other. Rows without a word, null texts among them,
     are never drawn. Null ids are carried, and repeated rows are drawn together. The draw depends on
-    the seed and the rows' values only. An empty table gives an empty mixture.
+    the seed and the rows' values only. An empty table gives an empty mixture. Other columns do not
+    affect it.
     """
 
     def __init__(self, docs: DataFrame, recipe: Recipe = Recipe()):

@@ -112,7 +112,7 @@ def find_personal_data(docs: DataFrame, labelers: Mapping[str, Labeler] = LABELE
     Spans are ordered by kind as in ``KINDS``, then by start; offsets count code points. Base spans
     of different kinds may overlap, others never do. Whole texts of any length are read, and a null
     text is empty. Repeated rows get equal spans, null ids are carried, and an empty table gives no
-    rows.
+    rows. Other columns are ignored.
     """
     voted = vote_on_spans(docs, labelers)
     return accept_spans(voted, train_span_model(voted, labelers))

@@ -63,7 +63,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     The base check fails texts of under ten words, null and empty ones among them, and texts with
     over a fifth of their words in repeated windows. Each row is judged alone on its whole text, so
-    repeated rows get equal verdicts, null ids are carried, and an empty table gives no rows.
+    repeated rows get equal verdicts, null ids are carried, and an empty table gives no rows. Other
+    columns are ignored.
     """
     counts = F.col("counts")
     rule = first_match(rules, _ratios(counts))

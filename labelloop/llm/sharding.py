@@ -28,9 +28,10 @@ def assign_shards(
     the tightest capacity that needs no more is searched, which makes them nearly equal in bytes.
     Also returned are ``doc_id``, ``size``, ``text_crc32`` and the key ``doc``.
 
-    A null text counts as empty. Every row gets its own slot, repeated rows and null ids included.
-    A group above the capacity has a shard to itself. Groups of equal size go in the order of their
-    text's SHA-256, and a group's rows by id. An empty table gives no rows.
+    A null text counts as empty. Every row gets its own slot, repeated rows and null ids included. A
+    group above the capacity has a shard to itself. Groups of equal size go in the order of their
+    text's SHA-256, and a group's rows by id. An empty table gives no rows. Other columns are
+    ignored.
     """
     if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
         raise ValueError("give either a positive capacity or a positive number of shards")

@@ -103,7 +103,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
     Null and wordless texts have fingerprint 0 and link like any other. Whole texts of any length
     are read. Repeated rows get equal results. A null id is carried and is never the least, unless
-    its group has no other. An empty table gives no rows.
+    its group has no other. An empty table gives no rows. A bit that is set in just half the hashes
+    is 0. Other columns are ignored.
     """
     hashed = docs.select(doc_id(), doc_key(), utf8().alias("data")).mapInArrow(
         partial(_add_fingerprints, settings.shingle_words),

@@ -44,7 +44,8 @@ def remove_repeated_passages(
 
     A null text is empty, and texts of any length are read whole. Repeats within a document stay.
     Rows with equal ids remove nothing from each other, so repeated rows get equal results. Rows
-    without an id come after all others, in the order of a hash. An empty table gives no rows.
+    without an id come after all others, in the order of a hash. An empty table gives no rows. Other
+    columns are ignored.
     """
     if window < 8:
         raise ValueError("the window must have at least 8 bytes")

@@ -37,7 +37,8 @@ def write_token_files(
     A block holds whole documents and closes once it has ``block_ids`` ids, so a very long text
     makes a longer block. A null or empty text is just the end id. Every row is written, repeated
     ones too; rows with equal ids go in order of their text, and null ids come last. An empty table
-    gives a folder without blocks. The tokenizer file is read where this function is called.
+    gives a folder without blocks. The tokenizer file is read where this function is called. Other
+    columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": definition})

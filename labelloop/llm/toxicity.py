@@ -73,7 +73,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Only the text decides, and all of it is read, however long. A null or empty text is one window
     without gain. Repeated rows get equal scores, null ids are carried, and an empty table gives no
-    rows.
+    rows. Other columns are ignored.
     """
     tallies = _tally_gains(
         docs.select(doc_id(), _plain(text()).alias("plain")),

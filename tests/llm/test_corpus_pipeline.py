@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -47,3 +49,27 @@ def test_empty_and_odd_tables_pass_through(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, folder).orderBy("start").collect()
     assert bool(result) == bool(rows)
     assert all(a.start + a.n_tokens == b.start for a, b in zip(result, result[1:]))
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("quality_rules", [900, 901, 902, 903, 906, 907, None]),
+        ("simhash_near_dedup", [901, 902, 908, None, 2**62]),
+        ("benchmark_decontamination", []),
+        ("token_output", []),
+    ],
+)
+def test_a_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, dropped):
+    rows = [(*row, None) for row in ODD_ROWS]
+    folder = write_tables(spark, tmp_path, rows)
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows, SCHEMA), folder)
+    kept = [row.doc_id for row in result.collect()]
+    assert Counter(kept + dropped) == Counter(row[0] for row in rows)
+
+
+def test_mixing_takes_odd_rows_on_its_own(spark):
+    rows = [(*row, None) for row in ODD_ROWS] + CLEAN
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, rows, SCHEMA), "")
+    kept = Counter(row[:3] for row in mixed.collect())
+    assert kept and all(row[1].strip() and n == rows.count(row) for row, n in kept.items())
