@@ -94,5 +94,10 @@ def usable_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
 
 
 def draw(rows: DataFrame, max_rows: int, *columns: str) -> DataFrame:
-    """Up to ``max_rows`` rows to fit a model on, chosen by a hash of the named columns."""
-    return rows.orderBy(F.xxhash64(*columns), *columns).limit(max_rows)
+    """Up to ``max_rows`` rows to fit a model on: those of least hash of the named columns.
+
+    Only about twice that many leave the tasks, however many tasks there are.
+    """
+    lot = F.xxhash64(*columns)
+    highest = min(2**64 * (2 * max_rows + 100) // max(1, rows.count()), 2**64 - 1) - 2**63
+    return rows.filter(lot <= highest).orderBy(lot, *columns).limit(max_rows)
