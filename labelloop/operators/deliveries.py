@@ -55,13 +55,14 @@ def one_post_per_id(records: DataFrame) -> DataFrame:
     """Typed posts from stored rows with usable ids, of which numerically equal ones are one post.
 
     The least author wins, then the least text, date and flag; null comes last each time.
+    ``copies`` is the number of rows that a post stands for.
     """
     contents = ("user_name", "text", "post_date", "flag")
     order = [f"{name} IS NULL AS no_{name}, string({name}) AS {name}" for name in contents]
     return (
         records.groupBy(F.col("id").cast("bigint").alias("id"))
-        .agg(F.expr(f"min(struct({', '.join(order)})) AS post"))
-        .select("id", *(f"post.{name}" for name in schemas.CONTENT_COLUMNS))
+        .agg(F.expr(f"min(struct({', '.join(order)})) AS post"), F.count("*").alias("copies"))
+        .select("id", *(f"post.{name}" for name in schemas.CONTENT_COLUMNS), "copies")
     )
 
 

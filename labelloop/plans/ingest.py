@@ -35,10 +35,15 @@ def load_pool(lines: DataFrame, pool: Table, quarantine: Table) -> DataFrame:
 
 
 def admit_pool(stored: DataFrame, quarantine: Table) -> tuple[DataFrame, DataFrame]:
-    """The distinct typed posts of a loaded pool, and its quarantined rows without a usable id."""
+    """The distinct typed posts of a loaded pool, and its quarantined rows without a usable id.
+
+    Where ids are stored as numbers, the table is a pool as it stands and its ``copies`` count in
+    the term weights. Raw records with ids as text count once per post.
+    """
     usable = deliveries.has_usable_id()
     rejected = quarantine.replace(stored.filter(~usable))
-    return deliveries.one_post_per_id(stored.filter(usable)), rejected
+    posts = deliveries.one_post_per_id(stored.filter(usable))
+    return posts.drop("copies") if ("id", "string") in stored.dtypes else posts, rejected
 
 
 def publish(lines: DataFrame, topic: Topic, quarantine: Table) -> None:

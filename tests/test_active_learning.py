@@ -11,12 +11,13 @@ from labelloop.operators.features import Featurizer
 from labelloop.operators.selection import AtRandom
 from labelloop.plans import labelling
 from labelloop.plans.active_learning import REQUESTED, ActiveLearner, LearningSets, Settings, Step
+from labelloop.plans.ingest import admit_pool
 from labelloop.queries import learning
 from labelloop.queries.inputs import featurizer_of
 from labelloop.sources.journal import Journal
 from labelloop.sources.lexicon import STARTER_LEXICON
 from labelloop.sources.replay import replay
-from labelloop.sources.tables import read_table
+from labelloop.sources.tables import Table, read_table
 from labelloop.streaming.learning import LabelRequester, Retrainer
 from labelloop.streaming.runner import Progress
 from tests.brute_force import typed_post, usable
@@ -75,6 +76,14 @@ def test_an_interrupted_run_follows_the_brute_force_loop(sets, labels, world, tm
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_admitting_a_typed_pool_keeps_its_term_weights(spark, data_dir, sets, tmp_path):
+    init, stored = (read_table(spark, data_dir, f"{name}_posts") for name in ("init", "pool"))
+    pool, rejected = admit_pool(stored, Table(str(tmp_path / "quarantine")))
+    admitted = LearningSets.prepare(init, init, pool, featurizer_of(spark, data_dir), str(tmp_path))
+    assert rejected.isEmpty()
+    assert admitted.pool.weights.idf.tolist() == sets.pool.weights.idf.tolist()
+
+
 def test_a_run_cannot_be_resumed_with_other_features(spark, tmp_path):
     posts = frame(spark, [(1, 4.0, None, None, "ann", "good")], schemas.LABELLED_POSTS)
     LearningSets.prepare(posts, posts, posts, Featurizer(), str(tmp_path))
