@@ -144,6 +144,11 @@ def _with_forms(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _hashed(symbols: str) -> Column:
+    """Each symbol is hashed once, not once for every window that it is in."""
+    return F.transform(symbols, lambda symbol: F.xxhash64(symbol))
+
+
 def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
     """The windows of each item, also as they look where upper or lower case hides the names."""
     uncased = F.zip_with("literal", "literal", _symbol)
@@ -154,7 +159,7 @@ def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
         .select("*", length.alias("length"), F.posexplode("form").alias("item_place", "symbol"))
         .withColumn("symbols", F.slice("form", F.col("item_place") + 1, F.col("length")))
         .filter((F.size("symbols") == F.col("length")) & (n_literals >= matching.min_literals))
-        .select(F.xxhash64("symbols").alias("window"), "item", "item_place", "length")
+        .select(F.xxhash64(_hashed("symbols")).alias("window"), "item", "item_place", "length")
         .distinct()
     )
 
@@ -168,6 +173,7 @@ def _document_windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
     # An outer explode adds no filter, which would tokenize every text a second time.
     return (
         _with_forms(texts, "doc")
+        .select("doc", *(_hashed(form).alias(form) for form in ("literal", "template")))
         .select("*", F.posexplode_outer("literal").alias("place", "token"))
         .select("doc", "place", F.explode_outer(F.array(*hashes)).alias("window"))
     )
