@@ -1,6 +1,7 @@
 """NumPy and Arrow helpers for code that runs inside tasks."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,17 @@ def members_of(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups, np.arange(len(groups)) - offsets_of(counts)[groups]
 
 
+def run_borders(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, followed by the number of values."""
+    is_border = np.empty(len(values) + 1, bool)
+    is_border[0] = is_border[-1] = True
+    np.not_equal(values[1:], values[:-1], out=is_border[1:-1])
+    return is_border.nonzero()[0]
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The index of the first item of each run of equal values."""
-    first = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=first[1:])
-    return first.nonzero()[0]
+    return run_borders(values)[:-1]
 
 
 def words_at(values: np.ndarray) -> np.ndarray:
@@ -45,6 +52,5 @@ def slices_by_size(
     """The same rows in slices whose ``column`` exceeds ``n_bytes`` by one value at most."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
-        firsts = run_starts(starts // n_bytes)
-        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+        for first, end in pairwise(run_borders(starts // n_bytes)):
             yield batch.slice(first, end - first)

@@ -7,12 +7,20 @@ a run of windows with one anchor, so every window lies in exactly one piece.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from labelloop.llm.arrays import binary_array, members_of, offsets_of, run_starts, words_at
+from labelloop.llm.arrays import (
+    binary_array,
+    members_of,
+    offsets_of,
+    run_borders,
+    run_starts,
+    words_at,
+)
 
 # Where a piece comes from, and which shard of a bundle it goes to.
 RECORD = np.dtype(
@@ -50,8 +58,7 @@ class Pieces:
     def split(self, groups: np.ndarray) -> Iterator[tuple[int, "Pieces"]]:
         """The pieces of each group, in the order of their data."""
         order = np.argsort(groups.astype(np.int64) << 32 | self.starts)
-        firsts = run_starts(groups[order])
-        for first, end in zip(firsts, [*firsts[1:], len(order)]):
+        for first, end in pairwise(run_borders(groups[order])):
             yield int(groups[order[first]]), self.take(order[first:end])
 
     def compact(self) -> "Pieces":

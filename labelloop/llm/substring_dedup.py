@@ -136,24 +136,32 @@ def _plan_layout(texts: DataFrame, window: int, shard_bytes: int) -> _Layout:
     n_bundles = max(n_tasks, math.ceil(n_shards / MAX_BUNDLE_SHARDS))
     layout = _Layout(window, shard_bytes, n_bundles, n_bundles * math.ceil(n_shards / n_bundles))
     for _ in _anchor_lengths(window)[1:]:
-        words = (
-            texts.mapInArrow(partial(_measure_shards, layout), "shard long, size long")
-            .groupBy("shard")
-            .agg(F.sum("size").alias("size"))
-            .filter(F.col("size") > 2 * shard_bytes)
-            .groupBy(F.expr("shard div 64").alias("word"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(shard % 64)))").alias("bits"))
-        )
-        with settle(words, "crowded-shards") as stored:
-            marks = stored.toArrow()
-        if not len(marks):
-            break
-        crowded = np.zeros(layout.n_shards // 64 + 1, np.int64)
-        crowded[marks["word"].to_numpy()] = marks["bits"].to_numpy()
+        # Merging copies takes time, so it is tried only if some shard is crowded without it.
+        for merged in (False, True):
+            crowded = _crowded_shards(texts, layout, merged)
+            if not crowded.any():
+                return layout
         layout = replace(layout, crowded=(*layout.crowded, crowded))
     return layout
 
 
+def _crowded_shards(texts: DataFrame, layout: _Layout, merged: bool) -> np.ndarray:
+    """One bit per shard: whether the layout's last level would send it twice its planned size."""
+    words = (
+        texts.mapInArrow(partial(_measure_shards, layout, merged), "shard int, size long")
+        .groupBy("shard")
+        .agg(F.sum("size").alias("size"))
+        .filter(F.col("size") > 2 * layout.shard_bytes)
+        .groupBy(F.expr("shard div 64").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, shard % 64))").alias("bits"))
+    )
+    with settle(words, "crowded-shards") as stored:
+        marks = stored.toArrow()
+    crowded = np.zeros(layout.n_shards // 64 + 1, np.int64)
+    crowded[marks["word"].to_numpy()] = marks["bits"].to_numpy()
+    return crowded
+
+
 def _read_texts(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Pieces]:
     """Texts in lots of bounded size. A long text is read in parts that overlap by a window."""
     data, records = bytearray(), []
@@ -176,16 +184,19 @@ def _as_pieces(data: bytearray, records: list[tuple]) -> Pieces:
     return Pieces.end_to_end(np.frombuffer(data, np.uint8), np.array(records, RECORD))
 
 
-def _measure_shards(layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes that the layout's last level would send to each shard."""
+def _measure_shards(
+    layout: _Layout, merged: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for texts in _read_texts(batches, layout.window):
         for level, pieces in layout.deal(texts):
-            if level == len(layout.crowded):
-                sent, _ = pieces.merge_copies()
-                records = sent.records.take(np.unique(sent.starts, return_index=True)[1])
-                shards, numbers = np.unique(records["shard"], return_inverse=True)
-                sizes = np.bincount(numbers, records["length"]).astype(np.int64)
-                yield pa.record_batch({"shard": shards.astype(np.int64), "size": sizes})
+            if level < len(layout.crowded):
+                continue
+            if merged:
+                pieces, _ = pieces.merge_copies()
+                pieces = pieces.take(np.unique(pieces.starts, return_index=True)[1])
+            sizes = pa.table({name: pieces.records[name] for name in ("shard", "length")})
+            totals = sizes.group_by("shard", use_threads=False).aggregate([("length", "sum")])
+            yield from totals.rename_columns({"length_sum": "size"}).to_batches()
 
 
 def _send_pieces(layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

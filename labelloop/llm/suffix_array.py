@@ -6,7 +6,7 @@ The sort is SA-IS (Nong, Zhang and Chan, 2009). The prefix lengths use the irred
 
 import numpy as np
 
-from labelloop.llm.arrays import offsets_of, run_starts, words_at
+from labelloop.llm.arrays import offsets_of, run_borders, words_at
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -43,7 +43,7 @@ def _sort_suffixes(text: np.ndarray, alphabet: int) -> np.ndarray:
     buckets = _Buckets(text, smaller, alphabet)
 
     ordered = buckets.induce(_sort_by_symbol(text[leftmost], leftmost)[1])
-    ordered = ordered.compress(is_leftmost[ordered])
+    ordered = ordered.compress(is_leftmost.take(ordered))
     names = _name_substrings(text, leftmost, ordered)
     n_names = int(names.max()) + 1
     if n_names < len(names):
@@ -55,9 +55,8 @@ def _classify(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next one. The last counts as smaller."""
     smaller = np.append(text[:-1] < text[1:], True)
     ties = (text[:-1] == text[1:]).nonzero()[0]
-    runs = run_starts(ties - np.arange(len(ties)))
-    lengths = np.diff(runs, append=len(ties))
-    smaller[ties] = np.repeat(smaller[ties[runs] + lengths], lengths)
+    borders = run_borders(ties - np.arange(len(ties)))
+    smaller[ties] = np.repeat(smaller[ties[borders[1:] - 1] + 1], np.diff(borders))
     return smaller
 
 
@@ -113,16 +112,16 @@ def _sweep(
     done = 0
     while (bucket := nearest(unfilled, 1)) > 0:
         ready, done = slots[done : heads[bucket]], heads[bucket]
-        symbols = before[ready]
-        places = (symbols != 0).nonzero()[0]
-        symbols, places = _sort_by_symbol(symbols[places], places)
-        firsts = run_starts(symbols)
-        counts = np.concatenate((firsts[1:], (len(symbols),))) - firsts
-        targets = symbols[firsts]
-        free = heads[targets]
-        slots[(free - firsts).repeat(counts) + np.arange(len(symbols))] = ready[places] - 1
-        heads[targets] = free = free + counts
-        is_unfilled[targets] = free < stops[targets]
+        symbols = before.take(ready)
+        places = symbols.astype(bool).nonzero()[0]
+        symbols, places = _sort_by_symbol(symbols.take(places), places)
+        borders = run_borders(symbols)
+        firsts, ends = borders[:-1], borders[1:]
+        targets = symbols.take(firsts)
+        shifts = heads.take(targets) - firsts
+        slots[shifts.repeat(ends - firsts) + np.arange(len(symbols))] = ready[places] - 1
+        heads[targets] = free = shifts + ends
+        is_unfilled[targets] = free < stops.take(targets)
 
 
 def _sort_by_symbol(symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
