@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -163,19 +164,25 @@ def _crowded_shards(texts: DataFrame, layout: _Layout, merged: bool) -> np.ndarr
 
 
 def _read_texts(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Pieces]:
-    """Texts in lots of bounded size. A long text is read in parts that overlap by a window."""
+    """Texts in lots of bounded size. A long text is read in parts that overlap by a window.
+
+    Adjacent repeats of a row are read once; its spans reach them all through their shared key.
+    """
+    rows = (
+        row
+        for batch in batches
+        for row in zip(batch["rank"].to_pylist(), batch["tag"].to_pylist(), batch["data"])
+    )
     data, records = bytearray(), []
-    for batch in batches:
-        keys = zip(batch["rank"].to_pylist(), batch["tag"].to_pylist())
-        for (rank, tag), value in zip(keys, batch["data"]):
-            text = memoryview(value.as_buffer())
-            for offset in range(0, len(text) - window + 1, _BATCH_BYTES // 4):
-                part = text[offset : offset + _BATCH_BYTES // 4 + window - 1]
-                data += part
-                records.append((rank, tag, offset, len(part), 0))
-                if len(data) >= _BATCH_BYTES:
-                    yield _as_pieces(data, records)
-                    data, records = bytearray(), []
+    for (rank, tag, value), _ in groupby(rows):
+        text = memoryview(value.as_buffer())
+        for offset in range(0, len(text) - window + 1, _BATCH_BYTES // 4):
+            part = text[offset : offset + _BATCH_BYTES // 4 + window - 1]
+            data += part
+            records.append((rank, tag, offset, len(part), 0))
+            if len(data) >= _BATCH_BYTES:
+                yield _as_pieces(data, records)
+                data, records = bytearray(), []
     if records:
         yield _as_pieces(data, records)
 
