@@ -1,6 +1,8 @@
 """What the corpus operators share: reading a corpus, its words and bytes, keys and samples."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,17 +70,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def settle(frame: DataFrame, label: str) -> ScratchTable:
-    """Write a result to the shared folder, with little memory and no shuffle files left behind."""
-    conf = frame.sparkSession.conf
-    before = {key: conf.get(key) for key in _LEAN_SETTINGS}
+@contextmanager
+def lean(spark: SparkSession) -> Iterator[None]:
+    """Within the block, jobs send small Arrow batches and leave no shuffle files behind."""
+    before = {key: spark.conf.get(key) for key in _LEAN_SETTINGS}
     for key, value in _LEAN_SETTINGS.items():
-        conf.set(key, value)
+        spark.conf.set(key, value)
     try:
-        return ScratchTable(frame, label)
+        yield
     finally:
         for key, value in before.items():
-            conf.set(key, value)
+            spark.conf.set(key, value)
+
+
+def settle(frame: DataFrame, label: str) -> ScratchTable:
+    """Write a result to the shared folder, in a ``lean`` job."""
+    with lean(frame.sparkSession):
+        return ScratchTable(frame, label)
 
 
 def usable_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:

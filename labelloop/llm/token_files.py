@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelloop.llm.arrays import offsets_of, slices_by_size
-from labelloop.llm.documents import doc_id, text
+from labelloop.llm.documents import doc_id, lean, text
 from labelloop.llm.range_coder import CorruptBlock, checksum, decode_block, encode_block
 from labelloop.llm.tokenizing import TextEncoder
 
@@ -51,7 +51,8 @@ def write_token_files(
     blocks = ordered.mapInArrow(partial(_encode_part, tokenizer, end_id, block_ids), BLOCK_SCHEMA)
     # Blocks are large and already compressed, so row groups are sized after every one of them.
     layout = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
-    blocks.write.options(**layout).parquet(location, compression="none")
+    with lean(docs.sparkSession):
+        blocks.write.options(**layout).parquet(location, compression="none")
 
 
 def read_token_files(spark: SparkSession, location: str, with_ids: bool = True) -> DataFrame:
@@ -79,6 +80,8 @@ def read_token_files(spark: SparkSession, location: str, with_ids: bool = True)
 def _worker_encoder(tokenizer: Broadcast) -> TextEncoder:
     """A worker keeps a broadcast value between tasks, and with it the words that it has met."""
     if "encoder" not in tokenizer.value:
+        # Sharing NumPy's allocator, Arrow holds no freed memory of its own.
+        pa.set_memory_pool(pa.system_memory_pool())
         tokenizer.value["encoder"] = TextEncoder(tokenizer.value["definition"])
     return tokenizer.value["encoder"]
 
