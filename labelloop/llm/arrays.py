@@ -7,6 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# 2**64 over the golden ratio.
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, followed by their total length."""
@@ -40,6 +43,18 @@ def words_at(values: np.ndarray) -> np.ndarray:
     return np.ndarray(len(values) + 1, "<u8", padded, strides=(values.itemsize,))
 
 
+def quick_hashes(strings: pa.StringArray) -> np.ndarray:
+    """A hash of each string's length and its first, middle and last eight bytes."""
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
+    words, starts, lengths = words_at(np.frombuffer(data, np.uint8)), offsets[:-1], np.diff(offsets)
+    spare, beyond = np.maximum(lengths - 8, 0), (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
+    hashes = lengths.astype(np.uint64)
+    for skipped in (0, spare // 2, spare):
+        hashes = (hashes ^ hashes >> 32 ^ words[starts + skipped] << beyond) * HASH_MULTIPLIER
+    return hashes
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The byte strings between consecutive offsets, without copying them."""
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]

@@ -14,6 +14,7 @@ import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
 from labelloop.llm.arrays import (
+    HASH_MULTIPLIER,
     binary_array,
     members_of,
     offsets_of,
@@ -27,7 +28,6 @@ RECORD = np.dtype(
     [("rank", "<i8"), ("tag", "<i4"), ("offset", "<i4"), ("length", "<i4"), ("shard", "<i4")]
 )
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 1 << 15
 
 
@@ -155,7 +155,7 @@ def _window_anchors(data: np.ndarray, window: int, anchor: int) -> np.ndarray:
         hashes = np.zeros(size, np.uint64)
         for shift in (*range(0, anchor - 8, 8), anchor - 8):
             hashes ^= near[shift : shift + size]
-            hashes *= _MULTIPLIER
+            hashes *= HASH_MULTIPLIER
         covered = 1
         while covered < n_choices:
             step = min(covered, n_choices - covered)

@@ -2,7 +2,7 @@
 
 A block starts from a blank model, so it decodes on its own. Its ids are cut into equal stretches,
 called lanes, which advance in step: each has its own coder state and all teach the same model. That
-turns one coding step into a few array operations. All arithmetic is on integers.
+turns one coding step into a few array operations. All arithmetic is exact.
 
 A block is little-endian. It holds "TID1", the vocabulary size, the number of ids and their CRC-32
 (4 bytes each), each lane's number of code words (2 bytes each), and the code words (4 bytes each).
@@ -43,6 +43,11 @@ def checksum(ids: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
 
 
+def _pick(table: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """Table look-ups. Clipping the indices takes half the time of checking them."""
+    return table.take(indices, mode="clip")
+
+
 class _Successors:
     """Predicts, per context, the id that tends to follow it: a majority vote with a confidence."""
 
@@ -51,7 +56,7 @@ class _Successors:
 
     def predict(self, contexts: np.ndarray) -> None:
         self._contexts = contexts
-        entries = self._table.take(contexts)
+        entries = _pick(self._table, contexts)
         self.guess, self.confidence = entries >> _CONFIDENCE_BITS, entries & _CONFIDENCE
 
     def learn(self, ids: np.ndarray) -> np.ndarray:
@@ -60,7 +65,8 @@ class _Successors:
         confidence = self.confidence + 3 * right - 1
         guess = self.guess + (ids - self.guess) * (confidence < 0)
         confidence = np.minimum(np.maximum(confidence, 0), _CONFIDENCE)
-        self._table.put(self._contexts, guess << _CONFIDENCE_BITS | confidence)
+        # Of several lanes in one context, the last has its way.
+        self._table[self._contexts] = guess << _CONFIDENCE_BITS | confidence
         return right
 
 
@@ -90,8 +96,8 @@ class _Mixture:
         first.predict(self._last)
         second.predict((self._second_last * 40_503 + self._last) & (1 << _ORDER_2_BITS) - 1)
         confidences = first.confidence << _CONFIDENCE_BITS | second.confidence
-        self._situation = confidences << 1 | (first.guess == second.guess)
-        self._mass_1, self._mass_2 = self._masses.take(self._situation, axis=1)
+        self._situation = (confidences << 1 | (first.guess == second.guess)).astype(np.int64)
+        self._mass_1, self._mass_2 = (_pick(masses, self._situation) for masses in self._masses)
         self._weight_0 = ((1 << _TOTAL_BITS) - self._mass_1 - self._mass_2) >> _FREQUENCY_BITS
 
     def locate(self, points: np.ndarray) -> np.ndarray:
@@ -101,20 +107,22 @@ class _Mixture:
             self._id_at = np.repeat(ids, self._sizes)
         # Taking out the mass of both predictions leaves a point of the order-0 distribution.
         guess_1, guess_2 = self._order_1.guess, self._order_2.guess
-        start_1 = self._starts.take(guess_1) * self._weight_0 + self._mass_2 * (guess_2 < guess_1)
-        start_2 = self._starts.take(guess_2) * self._weight_0 + self._mass_1 * (guess_1 <= guess_2)
+        start_1 = self._start_0(guess_1) + self._mass_2 * (guess_2 < guess_1)
+        start_2 = self._start_0(guess_2) + self._mass_1 * (guess_1 <= guess_2)
         passed = np.minimum(np.maximum(points - start_1, 0), self._mass_1)
         passed += np.minimum(np.maximum(points - start_2, 0), self._mass_2)
-        return self._id_at.take((points - passed) // self._weight_0, mode="clip").astype(np.int32)
+        # For 32-bit numbers, this is exactly the integer quotient, and faster.
+        plain_points = ((points - passed) / self._weight_0).astype(np.int64)
+        return _pick(self._id_at, plain_points).astype(np.int32)
 
     def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each id's interval; the model then learns the ids."""
         self._second_last, self._last = self._last, ids.astype(np.int64)
-        starts = self._starts.take(self._last) * self._weight_0
+        starts = self._start_0(self._last)
         starts += self._mass_1 * (self._order_1.guess < ids)
         starts += self._mass_2 * (self._order_2.guess < ids)
         right_1, right_2 = self._order_1.learn(ids), self._order_2.learn(ids)
-        sizes = self._sizes.take(self._last) * self._weight_0
+        sizes = _pick(self._sizes, self._last) * self._weight_0
         sizes += self._mass_1 * right_1 + self._mass_2 * right_2
 
         self._ids_seen.append(self._last)
@@ -126,6 +134,9 @@ class _Mixture:
             self._refresh()
         return starts, sizes
 
+    def _start_0(self, ids: np.ndarray) -> np.ndarray:
+        return _pick(self._starts, ids) * self._weight_0
+
     def _refresh(self) -> None:
         """Derive frequencies and weights from the counts. Every id keeps a share above zero."""
         smoothed = 16 * self._id_counts + 1
@@ -160,7 +171,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     padded = np.pad(ids.astype(np.int32), (0, n_lanes * n_steps - len(ids)))
     model = _Mixture(vocabulary, n_lanes)
     low, span = np.zeros(n_lanes, np.int64), np.full(n_lanes, _FULL_RANGE)
-    words = np.zeros((n_steps + 1, n_lanes), np.int64)
+    words = np.zeros((n_steps + 1) * n_lanes, np.int64)
     cursors = np.arange(n_lanes)
     for step_ids in np.ascontiguousarray(padded.reshape(n_lanes, n_steps).T):
         model.predict()
@@ -170,12 +181,13 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         span = unit * sizes
         narrow = (span < 1 << _FLOOR_BITS).nonzero()[0]
         settled, places = low[narrow], cursors[narrow]
-        words.put(places, settled >> _FLOOR_BITS)
+        words[places] = settled >> _FLOOR_BITS
         cursors[narrow] = places + n_lanes
         low[narrow] = (settled & (1 << _FLOOR_BITS) - 1) << 32
         span[narrow] <<= 32
     # Rounded up, one last word followed by zeros names a point within the final range.
-    words.put(cursors, -(-low >> _FLOOR_BITS))
+    words[cursors] = -(-low >> _FLOOR_BITS)
+    words = words.reshape(-1, n_lanes)
     for row in range(n_steps, 0, -1):
         words[row - 1] += words[row] >> 32
     lengths = cursors // n_lanes + 1
@@ -203,7 +215,7 @@ def decode_block(block: bytes) -> np.ndarray:
         span = unit * sizes
         narrow = (span < 1 << _FLOOR_BITS).nonzero()[0]
         places = cursors[narrow]
-        offset[narrow] = offset[narrow] << 32 | refills.take(places)
+        offset[narrow] = offset[narrow] << 32 | _pick(refills, places)
         cursors[narrow] = places + n_lanes
         span[narrow] <<= 32
     ids = decoded.T.ravel()[:n_ids]

@@ -1,5 +1,6 @@
 """Batch encoding with a file of the ``tokenizers`` library, inside tasks."""
 
+from collections.abc import Callable
 from itertools import batched, chain
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from labelloop.llm.arrays import offsets_of
+from labelloop.llm.arrays import offsets_of, quick_hashes
 
 # A worker remembers the ids of new words until it has this many words, or bytes of words.
 MAX_KNOWN_WORDS = 1_000_000
@@ -33,8 +34,7 @@ class TextEncoder:
         self._divider = self._ids(_DIVIDER)
         word_by_word = [each for word in _PROBE.split() for each in self._ids(word)]
         self.by_word = self._ids(_PROBE) == word_by_word and len(self._divider) == 1
-        self._known = pa.array([], pa.string())
-        self._known_ids = _id_lists([])
+        self._known = _KnownWords(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of these non-null texts."""
@@ -42,28 +42,14 @@ class TextEncoder:
             return _id_lists([self._ids(text) for text in texts.to_pylist()])
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         numbered = words.flatten().dictionary_encode()
-        word_ids = self._look_up(numbered.dictionary)
-        numbers, starts = numbered.indices.to_numpy(), word_ids.offsets.to_numpy()
-        firsts = starts.take(numbers)
-        lengths = starts.take(numbers + 1) - firsts
+        word_ids = self._known.ids_of(numbered.dictionary)
+        numbers, starts = numbered.indices.to_numpy().astype(np.int64), word_ids.offsets.to_numpy()
+        firsts, lengths = starts[numbers], np.diff(starts)[numbers]
         offsets = offsets_of(lengths)
         places = np.repeat(firsts - offsets[:-1], lengths) + np.arange(offsets[-1])
-        ids = word_ids.values.to_numpy().take(places)
+        ids = word_ids.values.to_numpy()[places]
         return pa.ListArray.from_arrays(offsets[words.offsets.to_numpy()], ids)
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. The first met are remembered, and so the frequent ones."""
-        matches = pc.index_in(self._known, words).fill_null(-1).to_numpy()
-        recurring = (matches >= 0).nonzero()[0]
-        rows = np.full(len(words), -1)
-        rows[matches[recurring]] = recurring
-        new = words.filter(rows < 0)
-        rows[rows < 0] = len(self._known) + np.arange(len(new))
-        all_ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
-        if len(self._known) < MAX_KNOWN_WORDS and self._known.nbytes < MAX_KNOWN_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), all_ids
-        return all_ids.take(rows)
-
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Many words share a call with a divider after each, unless one holds the divider's id."""
         (divider,) = self._divider
@@ -83,6 +69,34 @@ class TextEncoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+class _KnownWords:
+    """The ids of the words met first, and so of the frequent ones, found by their sorted hashes."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
+        self._encode = encode
+        # The empty word is known from the start, so that every search ends at some word.
+        self._words, self._ids = pa.array([""]), _id_lists([[]])
+        self._hashes, self._rows = quick_hashes(self._words), np.zeros(1, np.int32)
+
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. A hash only proposes a known word; the bytes must be equal."""
+        hashes = quick_hashes(words)
+        order = hashes.argsort()
+        places = self._hashes.searchsorted(hashes[order])
+        rows = np.empty(len(words), np.int32)
+        rows[order] = self._rows.take(places, mode="clip")
+        is_new = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
+        new = words.filter(is_new)
+        rows[is_new] = len(self._words) + np.arange(len(new))
+        all_ids = pa.concat_arrays([self._ids, self._encode(new)])
+        if len(self._words) < MAX_KNOWN_WORDS and self._words.nbytes < MAX_KNOWN_BYTES:
+            added, places = order[is_new[order]], places[is_new[order]]
+            self._hashes = np.insert(self._hashes, places, hashes[added])
+            self._rows = np.insert(self._rows, places, rows[added])
+            self._words, self._ids = pa.concat_arrays([self._words, new]), all_ids
+        return all_ids.take(rows)
+
+
 def _id_lists(lists: list[list[int]]) -> pa.ListArray:
     offsets = offsets_of(np.array([len(each) for each in lists], np.int64))
     return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(lists), np.int32))

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from labelloop.llm import tokenizing
+from labelloop.llm.arrays import quick_hashes
 from labelloop.llm.queries import token_file_index
 from labelloop.llm.range_coder import MAX_VOCABULARY, CorruptBlock, decode_block, encode_block
 from labelloop.llm.token_files import read_token_files, write_token_files
@@ -48,6 +49,10 @@ def test_each_order_of_context_is_used(order, period, most_bits):
     assert 8 * len(encode_block(ids, 1000)) / len(ids) < most_bits
 
 
+def test_the_same_ids_always_give_the_same_bytes():
+    assert zlib.crc32(encode_block(np.arange(50_000) ** 2 // 7 % 23, 23)) == 1489031112
+
+
 def test_damage_is_noticed():
     block = encode_block(np.random.default_rng(0).integers(500, size=3000), 500)
     # The damage is made up for the test: one flipped byte, or a lost end.
@@ -80,6 +85,22 @@ def test_remembering_words_changes_no_id(monkeypatch):
     check()
 
 
+def test_words_of_equal_hash_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "quick_hashes", lambda words: np.zeros(len(words), np.uint64))
+    encoder = tokenizing.TextEncoder(WORD_BPE.read_text("utf-8"))
+    tokenizer = Tokenizer.from_file(str(WORD_BPE))
+    for text in (prose(1, 50), prose(2, 50), prose(1, 80)):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text])).to_pylist() == [expected]
+
+
+def test_a_word_hashes_alike_wherever_it_stands():
+    words = sorted({"", "a", "a\x00", "abcdefgh", "abcdefghi", *prose(1, 500).split()})
+    hashes = quick_hashes(pa.array(words)).tolist()
+    assert len(set(hashes)) == len(words)
+    assert quick_hashes(pa.array(["before", *words[::-1]])[1:]).tolist() == hashes[::-1]
+
+
 @pytest.mark.parametrize(("tokenizer_file", "end_id"), [(WORD_BPE, 1), (BYTE_BPE, 70_000)])
 def test_files_hold_every_row_in_id_order(spark, tmp_path, tokenizer_file, end_id):
     rows = ODD_ROWS + [(i * 7 % 200, prose(i, i)) for i in range(200)]
