@@ -31,6 +31,13 @@ def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
     return [mark.getPath().getParent().getName() for mark in file_system.globStatus(path) or []]
 
 
+def require_new(spark: SparkSession, location: str) -> None:
+    """Refuse a location that exists, so that a long job does not fail at its last write."""
+    file_system, path = locate(spark, location)
+    if file_system.exists(path):
+        raise ValueError(f"{location} exists already; name a new folder")
+
+
 def require_replaceable(spark: SparkSession, location: str) -> None:
     """Refuse a location that holds anything but the files of an earlier Spark write."""
     file_system, path = locate(spark, location)
