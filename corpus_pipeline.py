@@ -6,14 +6,19 @@ their columns, whatever those are called. Every stage reads whole texts of any l
 ids, and turns an empty table into an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from labelloop import folders
 from labelloop.llm.decontamination import drop_contaminated
 from labelloop.llm.documents import read_documents, settle
 from labelloop.llm.mixing import Mixture, Recipe
 from labelloop.llm.quality import drop_low_quality, learn_quality_rules
 from labelloop.llm.queries import through_token_files
 from labelloop.llm.simhash import SimHash, drop_near_duplicates
+from labelloop.runtime import build_session
 
 # One epoch at most, so that mixing does not bring back the repetition that was just removed.
 SINGLE_EPOCH_MIX = Recipe(budget=0.9, target_entropy=0.98, max_epochs=1.0)
@@ -74,6 +79,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     The token files go to the new folder ``output``, or else to a scratch folder.
     """
+    if output:
+        folders.require_new(spark, output)
     *cleaning, (_, encode) = STAGES
     docs, previous = read_documents(spark, sf_dir), None
     for name, stage in cleaning:
@@ -82,3 +89,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             previous.discard()
         docs, previous = table.rows, table
     return through_token_files(docs, output) if output else encode(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a folder of tables into token files, and report what these decode to."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder of documents, labels, benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the token files")
+    args = parser.parse_args(argv)
+    index = run(build_session(), args.tables, args.output)
+    n_documents, n_ids = index.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    print(f"{args.output}: {n_documents} documents, {n_ids} ids")
+
+
+if __name__ == "__main__":
+    main()
