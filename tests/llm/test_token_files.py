@@ -125,6 +125,12 @@ def test_starts_run_on_across_files(spark, tmp_path):
     )
 
 
+def test_a_table_without_a_word_gives_only_end_ids(spark, tmp_path):
+    location = str(tmp_path / "tokens")
+    write_token_files(documents(spark, [(1, None), (2, ""), (3, " ")]), location, str(WORD_BPE), 1)
+    assert [row.ids for row in read_token_files(spark, location).collect()] == [[1]] * 3
+
+
 def test_an_empty_table_gives_empty_files(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path / "tokens"), str(WORD_BPE), 1)
     assert read_token_files(spark, str(tmp_path / "tokens")).collect() == []
