@@ -1,10 +1,13 @@
 import os
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from labelloop.runtime import build_session
 from labelloop.schemas import TABLES
@@ -60,6 +63,20 @@ def side_outputs(spark):
     return lambda label: [str(path) for path in set(scratch.glob(f"{label}-{'?' * 12}")) - before]
 
 
+@pytest.fixture
+def solver_tasks(monkeypatch):
+    """The rows in each task, for every fit that the test's own thread makes."""
+    fits, fit, own_thread = [], LogisticRegression.fit, threading.current_thread()
+
+    def counting_fit(solver, rows):
+        if threading.current_thread() is own_thread:
+            fits.append([n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(solver, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", counting_fit)
+    return fits
+
+
 @pytest.fixture(scope="module")
 def running_queries(request, spark, data_dir):
     """The queries whose ``result`` the module's selected tests need, started side by side.

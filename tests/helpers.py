@@ -21,6 +21,13 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(pa.table(columns), layout)
 
 
+def numbered_posts(spark, count, partitions):
+    """Made-up posts of both classes in turn, spread evenly."""
+    return spark.range(0, count, numPartitions=partitions).selectExpr(
+        "id", "id % 2 * 4D AS target", "'ann' AS user_name", "concat('w', id % 7) AS text"
+    )
+
+
 def assert_same_rows(actual, expected):
     """Compare as multisets, allowing floats their rounding error."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

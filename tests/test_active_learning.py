@@ -8,9 +8,16 @@ import pytest
 
 from labelloop import schemas
 from labelloop.operators.features import Featurizer
-from labelloop.operators.selection import AtRandom
+from labelloop.operators.selection import AtRandom, MostUncertain
 from labelloop.plans import labelling
-from labelloop.plans.active_learning import REQUESTED, ActiveLearner, LearningSets, Settings, Step
+from labelloop.plans.active_learning import (
+    COMPLETED,
+    REQUESTED,
+    ActiveLearner,
+    LearningSets,
+    Settings,
+    Step,
+)
 from labelloop.plans.ingest import admit_pool
 from labelloop.queries import learning
 from labelloop.queries.inputs import featurizer_of
@@ -76,6 +83,19 @@ def test_an_interrupted_run_follows_the_brute_force_loop(sets, labels, world, tm
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_run_chooses_no_batch_beyond_its_stop(sets, labels, tmp_path):
+    budgets = []
+
+    class Counting(MostUncertain):
+        def choose(self, stored, count, pool_size):
+            budgets.append(count)
+            return super().choose(stored, count, pool_size)
+
+    settings = Settings(c=0.01, batch_size=120, strategy=Counting())
+    ActiveLearner(sets, labels, str(tmp_path), settings).run(until=Step(1, COMPLETED))
+    assert budgets == [120]
+
+
 def test_admitting_a_typed_pool_keeps_its_term_weights(spark, data_dir, sets, tmp_path):
     init, stored = (read_table(spark, data_dir, f"{name}_posts") for name in ("init", "pool"))
     pool, rejected = admit_pool(stored, Table(str(tmp_path / "quarantine")))

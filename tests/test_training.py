@@ -6,12 +6,12 @@ from collections import Counter
 
 import pytest
 
-from labelloop.operators.features import Featurizer
+from labelloop.operators.features import Featurized, Featurizer
 from labelloop.operators.training import TrainingSet
 from labelloop.queries import training
 from labelloop.queries.inputs import featurized
 from tests.brute_force import Model, World, optimum, usable
-from tests.helpers import assert_near_optimum, frame, runs
+from tests.helpers import assert_near_optimum, frame, numbered_posts, runs
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +42,14 @@ def test_a_missing_class_is_refused(spark):
         TrainingSet(Featurizer().featurize(posts, "target"))
 
 
+def test_a_small_table_does_not_crowd_a_large_one_into_fewer_tasks(spark, solver_tasks):
+    cores = spark.sparkContext.defaultParallelism
+    small = Featurizer().featurize(numbered_posts(spark, 2 * cores, cores), "target")
+    counted = Featurizer().count_terms(numbered_posts(spark, 20_000 * cores, cores))
+    TrainingSet(small, Featurized(counted, small.weights).features()).fit()
+    assert max(solver_tasks[0]) == 20_000
+
+
 def test_the_pool_is_scored_as_by_the_optimum(spark, data_dir, world, init, monkeypatch):
     monkeypatch.setattr(training, "DEFAULT_BATCH_SIZE", 40)
     rows = training.fit_and_select(spark, data_dir).collect()
