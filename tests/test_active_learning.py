@@ -28,7 +28,14 @@ from labelloop.sources.tables import Table, read_table
 from labelloop.streaming.learning import LabelRequester, Retrainer
 from labelloop.streaming.runner import Progress
 from tests.brute_force import typed_post, usable
-from tests.helpers import assert_near_optimum, assert_same_rows, frame, runs
+from tests.helpers import (
+    assert_near_optimum,
+    assert_same_rows,
+    frame,
+    numbered_posts,
+    plan_of,
+    runs,
+)
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +55,24 @@ def pool_size(world):
     return len(world.distinct_pool())
 
 
+@pytest.fixture(scope="module")
+def large_run(spark, tmp_path_factory):
+    """A learner after two rounds on a pool of several tasks, and each table's last write plan."""
+    folder, plans, add = str(tmp_path_factory.mktemp("run")), {}, Journal.add
+    few, many = numbered_posts(spark, 20, 1), numbered_posts(spark, 16_000, 2)
+
+    def add_and_keep_plan(journal, name, rows):
+        plans[journal.location.removeprefix(f"{folder}/")] = plan_of(rows)
+        return add(journal, name, rows)
+
+    prepared = LearningSets.prepare(few, few, many, Featurizer(), folder)
+    learner = ActiveLearner(prepared, many, folder, Settings(c=0.01, last_round=2))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Journal, "add", add_and_keep_plan)
+        learner.run()
+    return learner, plans
+
+
 def by_round(history):
     return sorted(history.collect(), key=lambda row: row.round_no)
 
@@ -96,6 +121,13 @@ def test_a_run_chooses_no_batch_beyond_its_stop(sets, labels, tmp_path):
     assert budgets == [120]
 
 
+def test_the_ids_of_a_large_pool_are_not_broadcast(large_run):
+    learner, plans = large_run
+    assert "Broadcast" not in plans["requests"]
+    ids = [row.id for row in learner.ledger().collect()]
+    assert len(ids) == len(set(ids)) == 10_000
+
+
 def test_admitting_a_typed_pool_keeps_its_term_weights(spark, data_dir, sets, tmp_path):
     init, stored = (read_table(spark, data_dir, f"{name}_posts") for name in ("init", "pool"))
     pool, rejected = admit_pool(stored, Table(str(tmp_path / "quarantine")))
