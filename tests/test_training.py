@@ -5,13 +5,16 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from labelloop.operators.features import Featurized, Featurizer
+from labelloop import runtime
+from labelloop.operators.features import Featurized, Featurizer, weigh, with_vector
 from labelloop.operators.training import TrainingSet
 from labelloop.queries import training
 from labelloop.queries.inputs import featurized
+from labelloop.sources.journal import VectorJournal
 from tests.brute_force import Model, World, optimum, usable
-from tests.helpers import assert_near_optimum, frame, numbered_posts, runs
+from tests.helpers import assert_near_optimum, frame, numbered_posts, plan_of, runs
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +53,25 @@ def test_a_small_table_does_not_crowd_a_large_one_into_fewer_tasks(spark, solver
     assert max(solver_tasks[0]) == 20_000
 
 
+def test_a_large_set_in_few_partitions_is_fitted_in_bounded_tasks(spark, solver_tasks, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_TASK_ROWS", 15_000)
+    size = 30_000 * spark.sparkContext.defaultParallelism
+    TrainingSet(weigh(Featurizer().count_terms(numbered_posts(spark, size, 1)), 1000)).fit()
+    assert sum(solver_tasks[0]) == size and max(solver_tasks[0]) == 15_000
+
+
+def test_stored_vectors_are_read_in_bounded_tasks_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_TASK_ROWS", 15_000)
+    size = 45_000 * spark.sparkContext.defaultParallelism
+    journal = VectorJournal(spark, str(tmp_path / "50% a+b"), with_vector("id bigint", "counts"))
+    assert journal.read_spread(size).isEmpty()
+    journal.add("all", Featurizer().count_terms(numbered_posts(spark, size, 1)))
+    rows = journal.read_spread(size)
+    assert "Exchange" not in plan_of(rows)
+    assert {n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()} == {15_000}
+    assert rows.count() == rows.select("id").distinct().count() == size
+
+
 def test_the_pool_is_scored_as_by_the_optimum(spark, data_dir, world, init, monkeypatch):
     monkeypatch.setattr(training, "DEFAULT_BATCH_SIZE", 40)
     rows = training.fit_and_select(spark, data_dir).collect()
