@@ -8,6 +8,7 @@ import pytest
 
 from labelloop import schemas
 from labelloop.operators.features import Featurizer
+from labelloop.operators.scoring import with_scores
 from labelloop.operators.selection import AtRandom, MostUncertain
 from labelloop.plans import labelling
 from labelloop.plans.active_learning import (
@@ -128,6 +129,15 @@ def test_the_ids_of_a_large_pool_are_not_broadcast(large_run):
     assert len(ids) == len(set(ids)) == 10_000
 
 
+def test_uncertainty_is_rounded_in_binary_to_what_decimals_give(spark):
+    near_ties = "ln((id + 0.5D) / (1e9D - id - 0.5D))"
+    odds = f"explode(array(id / 5000D - 10, {near_ties}, id * 1D, -id * 1D, null)) AS log_odds"
+    scored = with_scores(spark.range(100_000).selectExpr(odds))
+    assert "rint" in plan_of(scored)
+    in_decimals = "round(least(p_positive, 1 - p_positive), 9)"
+    assert scored.filter(f"NOT uncertainty <=> {in_decimals}").isEmpty()
+
+
 def test_admitting_a_typed_pool_keeps_its_term_weights(spark, data_dir, sets, tmp_path):
     init, stored = (read_table(spark, data_dir, f"{name}_posts") for name in ("init", "pool"))
     pool, rejected = admit_pool(stored, Table(str(tmp_path / "quarantine")))
