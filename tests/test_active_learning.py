@@ -129,6 +129,12 @@ def test_the_ids_of_a_large_pool_are_not_broadcast(large_run):
     assert len(ids) == len(set(ids)) == 10_000
 
 
+def test_a_batch_meets_its_labels_without_a_broadcast(large_run):
+    learner, plans = large_run
+    assert "Join" in plans["labelled"] and "Broadcast" not in plans["labelled"]
+    assert [row.n_new_samples for row in by_round(learner.history())] == [20, 5020, 10_020]
+
+
 def test_uncertainty_is_rounded_in_binary_to_what_decimals_give(spark):
     near_ties = "ln((id + 0.5D) / (1e9D - id - 0.5D))"
     odds = f"explode(array(id / 5000D - 10, {near_ties}, id * 1D, -id * 1D, null)) AS log_odds"
