@@ -7,6 +7,7 @@ from labelloop import schemas
 from labelloop.operators import deliveries
 from labelloop.operators.features import TERM_WEIGHTS, Featurizer, TermWeights, bucket_usage
 from labelloop.operators.labels import LABEL_KEY, join_labels
+from labelloop.operators.lookup import candidate_rows
 from labelloop.runtime import cached, in_parallel
 from labelloop.sources.journal import Journal
 from labelloop.sources.keyed_table import KeyedTable
@@ -66,7 +67,8 @@ class LabelMatcher:
 
     Either side may be late by any amount, so everything seen must be remembered. It is kept in two
     keyed tables rather than in stream state, which would tie the job to a fixed number of tasks.
-    A batch's posts are looked up among the labels, and its labels among the posts.
+    A batch's posts are looked up among all labels, and its labels among the earlier posts, so each
+    pair is made once. Stored rows that the batch cannot match are left out before any shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -99,14 +101,19 @@ class LabelMatcher:
         with cached(batch) as events:
             posts = events.filter("is_post").select(*LABEL_KEY, "text")
             labels = events.filter("NOT is_post").select(*schemas.LABEL_COLUMNS)
-
-            def for_new_posts() -> DataFrame:
-                self._labels.upsert(batch_name, labels)
-                return join_labels(posts.distinct(), self._labels.look_up(posts.select("id")))
-
-            def for_new_labels() -> DataFrame:
-                self._posts.upsert(batch_name, posts)
-                return join_labels(self._posts.look_up(labels.select("id")), labels.distinct())
-
-            first, second = in_parallel(events.sparkSession, for_new_posts, for_new_labels)
-            self._labelled.upsert(batch_name, first.unionByName(second))
+            in_parallel(
+                events.sparkSession,
+                lambda: self._posts.upsert(batch_name, posts),
+                lambda: self._labels.upsert(batch_name, labels),
+            )
+        new_posts, old_posts = self._posts.batch_and_earlier(batch_name)
+        new_labels, old_labels = self._labels.batch_and_earlier(batch_name)
+        labels_of_new, waiting_posts = in_parallel(
+            batch.sparkSession,
+            lambda: candidate_rows(old_labels.union(new_labels), new_posts.select("id")),
+            lambda: candidate_rows(old_posts, new_labels.select("id")),
+        )
+        # Both sides grow with the batch, so neither is broadcast.
+        first = join_labels(new_posts, labels_of_new.hint("merge"))
+        second = join_labels(waiting_posts, new_labels.hint("merge"))
+        self._labelled.upsert(batch_name, first.unionByName(second))

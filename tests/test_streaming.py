@@ -25,7 +25,7 @@ from labelloop.streaming.runner import Progress, run_batches
 from labelloop.streaming.scoring import RunningMetrics, Shortlist
 from labelloop.streaming.search import RunningIndex
 from labelloop.streaming.traffic import TrafficMonitor
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, numbered_posts
 from tests.made_up import payload
 
 # An hour that clocks in Los Angeles skipped.
@@ -193,6 +193,21 @@ def test_posts_and_labels_meet_across_a_restart(spark, tmp_path):
     assert_same_rows(matcher.read().collect(), expected)
 
 
+def test_a_post_and_a_label_of_one_batch_are_paired_once(spark, tmp_path, monkeypatch):
+    paired, upsert = [], KeyedTable.upsert
+
+    def counting_upsert(table, batch_name, rows):
+        if rows.columns == ["id", "target", "user_name", "text"]:
+            paired.append(rows.count())
+        upsert(table, batch_name, rows)
+
+    monkeypatch.setattr(KeyedTable, "upsert", counting_upsert)
+    posts, labels = (replay(numbered_posts(spark, 50, 1), batches=1).stream for _ in range(2))
+    matcher = LabelMatcher(spark, str(tmp_path))
+    matcher.run(posts, labels, Progress(str(tmp_path / "progress")))
+    assert paired == [50] and matcher.read().count() == 50
+
+
 def test_kafka_records_become_ordered_messages(spark):
     records = frame(
         spark,

@@ -10,7 +10,7 @@ import pytest
 
 from labelloop import folders, runtime, schemas, scratch
 from labelloop.operators import labels, search
-from labelloop.operators.lookup import rows_with_keys
+from labelloop.operators.lookup import candidate_rows, rows_with_keys
 from labelloop.plans.labelling import move_to_request
 from labelloop.queries.selection import label_next_batch
 from labelloop.sources.journal import Journal
@@ -121,6 +121,14 @@ def test_one_old_key_does_not_cause_a_full_scan(spark, tmp_path):
     assert scan.metrics().apply("numOutputRows").value() <= 10_000
 
 
+def test_scattered_keys_let_all_their_rows_pass_and_few_others(spark):
+    wanted = range(-50_000, 50_000, 20)
+    keys = frame(spark, [(n,) for n in [*wanted, None, 0]], "id int")
+    found = [row.id for row in candidate_rows(spark.range(-50_000, 50_000), keys).collect()]
+    assert set(wanted) <= set(found) and len(set(found)) == len(found) < 2 * len(wanted)
+    assert candidate_rows(spark.range(10), keys.limit(0)).isEmpty()
+
+
 def test_the_limit_on_word_lists_is_a_parameter(spark, data_dir):
     with pytest.raises(ValueError, match="at most 7 entries"):
         read_lexicon(spark, data_dir, max_entries=7)
