@@ -14,13 +14,13 @@ from labelloop.operators.labels import LABEL_KEY, distinct_labels, join_labels,
 from labelloop.operators.lookup import rows_with_keys
 from labelloop.operators.scoring import LinearModel, Scorer
 from labelloop.operators.selection import DEFAULT_BATCH_SHARE, most_uncertain
-from labelloop.operators.training import DEFAULT_C, TrainingSet
+from labelloop.operators.training import DEFAULT_C, ClassCounts, TrainingSet
 from labelloop.operators.versions import latest_per_key
 from labelloop.plans.models import ModelLog, assess
 from labelloop.runtime import broadcast_if_small
 from labelloop.schemas import HAS_CLASS
 from labelloop.scratch import ScratchTable
-from labelloop.sources.journal import Journal
+from labelloop.sources.journal import Journal, VectorJournal
 from labelloop.streaming.runner import Progress, run_batches
 
 _TRAINING_KEY = ["id", "target"]
@@ -44,7 +44,7 @@ class Retrainer:
     ):
         spark = init.rows.sparkSession
         self.log = ModelLog(spark, folder)
-        self.training = Journal(
+        self.training = VectorJournal(
             spark, f"{folder}/training", with_vector("id bigint, target double", "counts")
         )
         self._init = init
@@ -74,8 +74,9 @@ class Retrainer:
 
     def _refit(self, name: str) -> None:
         if not self.log.has(name):
-            labelled = Featurized(self.training.read(), self._init.weights)
-            fit = TrainingSet(self._init, labelled.features()).fit(self._c)
+            counts = ClassCounts.of(self._init.rows, self.training.read())
+            labelled = Featurized(self.training.read_spread(counts.total), self._init.weights)
+            fit = TrainingSet(self._init, labelled.features(), counts=counts).fit(self._c)
             self.log.publish(name, assess(fit, self._test))
 
 

@@ -6,7 +6,7 @@ from itertools import islice, pairwise
 
 import pytest
 
-from labelloop import schemas
+from labelloop import runtime, schemas
 from labelloop.operators.features import Featurizer
 from labelloop.operators.scoring import with_scores
 from labelloop.operators.selection import AtRandom, MostUncertain
@@ -268,6 +268,19 @@ def test_retraining_on_a_stream_ends_at_the_optimum(result, world):
     assert_near_optimum(row, examples, world.featurize(world.test, basis))
 
 
+def test_retraining_spreads_many_labels_over_bounded_tasks(
+    spark, sets, solver_tasks, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(runtime, "MAX_TASK_ROWS", 15_000)
+    size = 45_000 * spark.sparkContext.defaultParallelism
+    posts = Featurizer().count_terms(numbered_posts(spark, size, 4))
+    pool = posts.select("id", "user_name", "counts")
+    Retrainer(sets.init, sets.test, lambda: pool, str(tmp_path)).process("all", posts)
+    (tasks,) = solver_tasks
+    assert sum(tasks) == size + sets.init.rows.filter(schemas.HAS_CLASS).count()
+    assert max(tasks) <= 30_000
+
+
 @runs(learning.stream_active_learning)
 def test_continuous_learning_switches_to_each_new_model(result, world):
     rows = sorted(result.collect())
