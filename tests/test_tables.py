@@ -208,6 +208,23 @@ def test_every_way_of_searching_gives_the_same_scores(spark, tmp_path, monkeypat
         assert found == [(1, 1, 0.598186, 2), (2, 2, 0.499176, 2)]
 
 
+def test_postings_travel_in_lists_and_fill_files_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "POSTINGS_PER_FILE", 200)
+    texts = [(1, "b a b"), (1, "B, b A"), (2, "é"), (2, "é"), (3, "?"), (4, None), (None, "a")]
+    many = range(10, 2000)
+    posts = frame(spark, texts + [(n, "a") for n in many], "id bigint, text string")
+    index = search.SearchIndex.build(posts)
+    index.save(str(tmp_path))
+    assert len(list(tmp_path.glob("postings/*.parquet"))) == 10
+    assert index.lists.count() < len(many) / 10
+
+    stored, df = search.SearchIndex.load(spark, str(tmp_path)), len(many) + 2
+    expected = [("a", 1, 1, 3, df), ("b", 1, 2, 3, 1), ("é", 2, 1, 1, 1), ("a", None, 1, 1, df)]
+    assert_same_rows(stored.postings.collect(), expected + [("a", n, 1, 1, df) for n in many])
+    assert (stored.n_posts, stored.total_length) == (len(many) + 3, len(many) + 5)
+    assert search.SearchIndex.build(posts.filter("id IN (3, 4)")).postings.isEmpty()
+
+
 def test_an_index_is_sorted_and_hits_are_cut_before_the_shuffle(spark, data_dir, tmp_path):
     search.SearchIndex.build(read_table(spark, data_dir, "pool_posts")).save(str(tmp_path))
     for file in tmp_path.glob("postings/*.parquet"):
