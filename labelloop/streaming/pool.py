@@ -10,7 +10,7 @@ from labelloop.operators.labels import LABEL_KEY, join_labels
 from labelloop.operators.lookup import candidate_rows
 from labelloop.runtime import cached, in_parallel
 from labelloop.sources.journal import Journal
-from labelloop.sources.keyed_table import KeyedTable
+from labelloop.sources.keyed_table import KeyedTable, SummarisingTable
 from labelloop.streaming.runner import Progress, run_batches, state_partitions
 
 _POLL_SECONDS = 5
@@ -72,10 +72,10 @@ class LabelMatcher:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._posts = KeyedTable(
+        self._posts = SummarisingTable(
             spark, f"{folder}/seen-posts", "id bigint, user_name string, text string", LABEL_KEY
         )
-        self._labels = KeyedTable(
+        self._labels = SummarisingTable(
             spark, f"{folder}/seen-labels", schemas.LABELS, schemas.LABEL_COLUMNS
         )
         self._labelled = KeyedTable(
@@ -101,18 +101,22 @@ class LabelMatcher:
         with cached(batch) as events:
             posts = events.filter("is_post").select(*LABEL_KEY, "text")
             labels = events.filter("NOT is_post").select(*schemas.LABEL_COLUMNS)
-            in_parallel(
-                events.sparkSession,
-                lambda: self._posts.upsert(batch_name, posts),
-                lambda: self._labels.upsert(batch_name, labels),
-            )
+            # Side by side, both writes would find the cache empty and set out to fill it.
+            self._posts.upsert(batch_name, posts)
+            self._labels.upsert(batch_name, labels)
         new_posts, old_posts = self._posts.batch_and_earlier(batch_name)
         new_labels, old_labels = self._labels.batch_and_earlier(batch_name)
-        labels_of_new, waiting_posts = in_parallel(
-            batch.sparkSession,
-            lambda: candidate_rows(old_labels.union(new_labels), new_posts.select("id")),
-            lambda: candidate_rows(old_posts, new_labels.select("id")),
-        )
+        labels_of_new = all_labels = old_labels.union(new_labels)
+        waiting_posts = old_posts
+        # The first batch has no earlier rows to thin out.
+        if not self._posts.began_with(batch_name):
+            post_summary = self._posts.key_summary(batch_name)
+            label_summary = self._labels.key_summary(batch_name)
+            labels_of_new, waiting_posts = in_parallel(
+                batch.sparkSession,
+                lambda: candidate_rows(all_labels, new_posts.select("id"), post_summary),
+                lambda: candidate_rows(old_posts, new_labels.select("id"), label_summary),
+            )
         # Both sides grow with the batch, so neither is broadcast.
         first = join_labels(new_posts, labels_of_new.hint("merge"))
         second = join_labels(waiting_posts, new_labels.hint("merge"))

@@ -52,6 +52,14 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark):
+    """The input rows that the tasks of a local session have read so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    executor = context.env().metricsSystem().getSourcesByName("executor").head()
+    return executor.METRIC_INPUT_RECORDS_READ().getCount()
+
+
 def _sort_key(value):
     if value is None:
         return (0, 0)

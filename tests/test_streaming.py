@@ -25,7 +25,7 @@ from labelloop.streaming.runner import Progress, run_batches
 from labelloop.streaming.scoring import RunningMetrics, Shortlist
 from labelloop.streaming.search import RunningIndex
 from labelloop.streaming.traffic import TrafficMonitor
-from tests.helpers import assert_same_rows, frame, numbered_posts
+from tests.helpers import assert_same_rows, frame, numbered_posts, rows_read
 from tests.made_up import payload
 
 # An hour that clocks in Los Angeles skipped.
@@ -208,6 +208,40 @@ def test_a_post_and_a_label_of_one_batch_are_paired_once(spark, tmp_path, monkey
     assert paired == [50] and matcher.read().count() == 50
 
 
+def match_delivery(spark, folder, posts, labels, stop_after=None):
+    """Add posts and labels to a folder's two streams and let a newly started matcher catch up."""
+    streams = []
+    for name, rows, layout in [
+        ("posts", posts, "id bigint, user_name string, text string"),
+        ("labels", labels, schemas.LABELS),
+    ]:
+        frame(spark, rows, layout).coalesce(1).write.parquet(str(folder / name), mode="append")
+        streams.append(spark.readStream.schema(layout).parquet(str(folder / name)))
+    matcher = LabelMatcher(spark, str(folder))
+    matcher.run(*streams, Progress(str(folder / "progress"), stop_after=stop_after))
+    return matcher
+
+
+def test_matching_makes_few_passes_over_a_batch(spark, tmp_path):
+    passes = []
+    for ids in (range(1000), range(1000, 2000)):
+        before = rows_read(spark)
+        match_delivery(spark, tmp_path, [(n, "a", "t") for n in ids], [(n, "a", 4.0) for n in ids])
+        passes.append((rows_read(spark) - before) // len(ids))
+    # Each side is read to be stored and to be joined. After the first batch each is also read for
+    # its ranges and its filter, and the labels join a second time.
+    assert passes[0] == 4 and passes[1] <= 9
+
+
+def test_odd_and_one_sided_batches_match_also_when_repeated(spark, tmp_path):
+    match_delivery(spark, tmp_path, [], [(1, "a", 4.0), (1, "a", 4.0), (None, "a", 0.0)])
+    match_delivery(spark, tmp_path, [(None, "a", "no id")], [])
+    match_delivery(spark, tmp_path, [(1, "a", None)] * 2 + [(2, "b", "")], [(1, "a", 4.0)])
+    match_delivery(spark, tmp_path, [(1, "a", None)], [(2, "b", None), (2, "B", 0.0)], stop_after=3)
+    matcher = match_delivery(spark, tmp_path, [(3, None, "no name")], [(3, None, 0.0)])
+    assert_same_rows(matcher.read().collect(), [(1, 4.0, "a", None), (2, None, "b", "")])
+
+
 def test_kafka_records_become_ordered_messages(spark):
     records = frame(
         spark,

@@ -14,7 +14,7 @@ from labelloop.operators.lookup import candidate_rows, rows_with_keys
 from labelloop.plans.labelling import move_to_request
 from labelloop.queries.selection import label_next_batch
 from labelloop.sources.journal import Journal
-from labelloop.sources.keyed_table import KeyedTable
+from labelloop.sources.keyed_table import KeyedTable, SummarisingTable
 from labelloop.sources.lexicon import read_lexicon
 from labelloop.sources.metric_table import MetricTable
 from labelloop.sources.tables import Table, read_table
@@ -129,6 +129,16 @@ def test_scattered_keys_let_all_their_rows_pass_and_few_others(spark):
     assert candidate_rows(spark.range(10), keys.limit(0)).isEmpty()
 
 
+def test_a_write_sums_up_the_keys_of_its_own_batch(spark, tmp_path):
+    table = SummarisingTable(spark, str(tmp_path), "id bigint", ["id"], merge_every=2)
+    batches = {"a": ([1, 5, 5, 9], (3, 5)), "b": ([None], (1, None)), "c": ([], (0, None))}
+    for name, (ids, summary) in batches.items():
+        table.upsert(name, frame(spark, [(n,) for n in ids], "id bigint"))
+        assert table.key_summary(name) == summary
+    assert table.key_summary("a") is None
+    assert_same_rows(table.read().collect(), [(1,), (5,), (9,), (None,)])
+
+
 def test_the_limit_on_word_lists_is_a_parameter(spark, data_dir):
     with pytest.raises(ValueError, match="at most 7 entries"):
         read_lexicon(spark, data_dir, max_entries=7)
