@@ -83,6 +83,8 @@ class LabelMatcher:
             f"{folder}/labelled",
             "id bigint, target double, user_name string, text string",
             ["id", "target"],
+            # Both sides are merged before they join, so a pair repeats at most once a stored part.
+            merge_batches=False,
         )
 
     def read(self) -> DataFrame:

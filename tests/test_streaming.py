@@ -16,6 +16,7 @@ from labelloop.operators.features import Featurizer, TermWeights
 from labelloop.operators.scoring import LinearModel, Scorer
 from labelloop.queries import topic as topic_queries
 from labelloop.sources.csv_files import stream_lines
+from labelloop.sources.journal import Journal
 from labelloop.sources.keyed_table import KeyedTable
 from labelloop.sources.replay import replay
 from labelloop.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, topic_at
@@ -25,7 +26,7 @@ from labelloop.streaming.runner import Progress, run_batches
 from labelloop.streaming.scoring import RunningMetrics, Shortlist
 from labelloop.streaming.search import RunningIndex
 from labelloop.streaming.traffic import TrafficMonitor
-from tests.helpers import assert_same_rows, frame, numbered_posts, rows_read
+from tests.helpers import assert_same_rows, frame, numbered_posts, plan_of, rows_read
 from tests.made_up import payload
 
 # An hour that clocks in Los Angeles skipped.
@@ -242,6 +243,21 @@ def test_odd_and_one_sided_batches_match_also_when_repeated(spark, tmp_path):
     assert_same_rows(matcher.read().collect(), [(1, 4.0, "a", None), (2, None, "b", "")])
 
 
+def test_pairs_are_written_straight_from_the_join(spark, tmp_path, monkeypatch):
+    plans, add = {}, Journal.add
+
+    def noting_add(journal, name, rows):
+        plans[os.path.basename(journal.location)] = plan_of(rows)
+        return add(journal, name, rows)
+
+    monkeypatch.setattr(Journal, "add", noting_add)
+    matcher = match_delivery(spark, tmp_path, [(1, "a", None)] * 500, [(1, "a", None)] * 500)
+    after_join, join, _ = plans["labelled"].partition("SortMergeJoin")
+    assert join and "Exchange" not in after_join and "Sort" not in after_join
+    assert spark.read.parquet(*map(str, tmp_path.glob("labelled/*"))).count() == 1
+    assert_same_rows(matcher.read().collect(), [(1, None, "a", None)])
+
+
 def test_kafka_records_become_ordered_messages(spark):
     records = frame(
         spark,

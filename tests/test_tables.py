@@ -139,6 +139,18 @@ def test_a_write_sums_up_the_keys_of_its_own_batch(spark, tmp_path):
     assert_same_rows(table.read().collect(), [(1,), (5,), (9,), (None,)])
 
 
+def test_batches_stored_as_they_come_read_as_one_row_per_key(spark, tmp_path):
+    table = KeyedTable(
+        spark, str(tmp_path), ROWS, ["id"], "version", merge_every=2, merge_batches=False
+    )
+    for n in range(3):
+        rows = [(1, n, None, 0), (1, n, None, 0), (None, -n, "x", 0)]
+        table.upsert(f"batch-{n}", frame(spark, rows, ROWS))
+        assert_same_rows(table.read().collect(), [(1, n, None, 0), (None, 0, "x", 0)])
+    with pytest.raises(ValueError, match="does not merge"):
+        table.changes("batch-2")
+
+
 def test_the_limit_on_word_lists_is_a_parameter(spark, data_dir):
     with pytest.raises(ValueError, match="at most 7 entries"):
         read_lexicon(spark, data_dir, max_entries=7)
