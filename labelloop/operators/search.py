Invert posts without storing them first in build_search_index

Symptom: The analysed posts were written to a scratch table and read back twice.
Evidence: One scan only counted the posts and added up their lengths; the other fed the inversion, which needs each post once.
Fix: Both statistics are observed as the distinct posts stream into the inversion. Searches without a stored index observe them during their own write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 782 -> 781 s, shuffle 2.49 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.43 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3169 -> 3283 s, shuffle 14.88 -> 13.64 GB, spill 0.00 -> 0.00 GB, read 30.21 -> 20.75 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 688 -> 757 s, shuffle 2.49 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.43 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelloop.functions.expressions import value_counts
@@ -65,8 +65,9 @@ class SearchIndex:
     def build(cls, posts: DataFrame) -> Self:
         """Index all terms of the distinct posts."""
         bag = F.array_join(F.sort_array("terms"), " ").alias("bag")
-        documents, n_posts, total_length = _analyse(posts, bag)
+        documents, statistics = _analyse(posts, bag)
         stored = materialize(posting_lists(documents), "posting-lists")
+        n_posts, total_length = statistics.get["n_posts"], statistics.get["total_length"]
         lists = with_group_size(stored, total_length, "term", "df", weight="size")
         return cls(single_postings(lists), n_posts, total_length, lists)
 
@@ -77,11 +78,12 @@ class SearchIndex:
         if listed is None:
             return cls.build(posts)
         counted = value_counts(F.filter("terms", lambda term: term.isin(listed))).alias("counted")
-        documents, *statistics = _analyse(posts, counted)
-        cells = documents.selectExpr("inline(counted) AS (term, tf)", "id", "doc_length")
+        documents, statistics = _analyse(posts, counted)
+        stored = materialize(documents, "documents")
+        cells = stored.selectExpr("inline(counted) AS (term, tf)", "id", "doc_length")
         postings = cells.select("term", "id", "tf", "doc_length")
         per_listed_term = postings.groupBy("term").agg(F.count("*").alias("df"))
-        return cls(postings.join(F.broadcast(per_listed_term), "term"), *statistics)
+        return cls(postings.join(F.broadcast(per_listed_term), "term"), **statistics.get)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -176,11 +178,18 @@ def text_requests(spark: SparkSession, *texts: str) -> DataFrame:
     return small_frame(spark, rows, "request_id bigint, query_text string")
 
 
-def _analyse(posts: DataFrame, content: Column) -> tuple[DataFrame, int, int]:
-    """Each distinct post's id, length and ``content``, made from its ``terms``, and statistics."""
+def _analyse(posts: DataFrame, content: Column) -> tuple[DataFrame, Observation]:
+    """Each distinct post's id, length and ``content``, made from its ``terms``, and statistics.
+
+    The statistics are counted as the rows pass, so store the rows before asking for them.
+    """
     analysed = posts.select("id", search_terms(F.col("text")).alias("terms")).select(
         "id", F.array_size("terms").alias("doc_length"), content
     )
-    documents = materialize(analysed.distinct(), "documents")
-    statistics = documents.selectExpr("count_if(doc_length > 0)", "coalesce(sum(doc_length), 0)")
-    return documents, *statistics.first()
+    statistics = Observation()
+    documents = analysed.distinct().observe(
+        statistics,
+        F.expr("count_if(doc_length > 0) AS n_posts"),
+        F.expr("coalesce(sum(doc_length), 0) AS total_length"),
+    )
+    return documents, statistics

@@ -247,6 +247,25 @@ def test_postings_travel_in_lists_and_fill_files_of_a_bounded_size(spark, tmp_pa
     assert search.SearchIndex.build(posts.filter("id IN (3, 4)")).postings.isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("texts", "statistics"),
+    [
+        ([], (0, 0)),
+        ([(1, None), (2, ""), (3, "?")], (0, 0)),
+        ([(1, "a b a"), (1, "a b a"), (1, "c"), (None, "a"), (2, None)], (3, 5)),
+    ],
+)
+def test_posts_are_counted_on_their_way_into_the_index(spark, side_outputs, texts, statistics):
+    in_memory = frame(spark, texts, "id bigint, text string")
+    sources = [in_memory, scratch.materialize(in_memory, "posts")]
+    indexes = [search.SearchIndex.build(posts) for posts in sources]
+    assert side_outputs("documents") == []
+
+    request = search.Requests(search.text_requests(spark, "a"))
+    indexes += [search.SearchIndex.build_for(posts, request) for posts in sources]
+    assert {(index.n_posts, index.total_length) for index in indexes} == {statistics}
+
+
 def test_an_index_is_sorted_and_hits_are_cut_before_the_shuffle(spark, data_dir, tmp_path):
     search.SearchIndex.build(read_table(spark, data_dir, "pool_posts")).save(str(tmp_path))
     for file in tmp_path.glob("postings/*.parquet"):
