Count rare terms within the range shuffle of build_search_index

Symptom: The posting lists were scanned four times, and those of rare terms were shuffled twice.
Evidence: Frequent and rare terms each had a scan and a broadcast of their own, and sampling for the term ranges ran the sort and window over the rare terms a second time.
Fix: The ranges keep a rare term whole, so its df is summed after the one shuffle and sort that the write needs anyway. Frequent terms still spread over several tasks and files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 782 -> 781 s, shuffle 2.49 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.43 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3169 -> 3283 s, shuffle 14.88 -> 13.64 GB, spill 0.00 -> 0.00 GB, read 30.21 -> 20.75 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 688 -> 757 s, shuffle 2.49 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.43 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -1,6 +1,6 @@
 """Exact top-k, ranks and group sizes that never send a whole table or a hot group to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -119,18 +119,43 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     return ranged.join(F.broadcast(shifts), "range_no").select(*rows.columns, position.alias(name))
 
 
+class Layout(NamedTuple):
+    """A shuffle of rows by their group and a second key, and the key that splits a large group."""
+
+    shuffle: Callable[[DataFrame, Column], DataFrame]
+    split_by: Column
+
+
 def with_group_size(
-    rows: DataFrame, n_rows: int, group: str, name: str, weight: str | None = None
+    rows: DataFrame,
+    n_rows: int,
+    group: str,
+    name: str,
+    weight: str | None = None,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Add the number of rows in each row's group, for a stored table of at most ``n_rows`` rows.
 
     Rows of frequent groups stay where they are and take their size from a broadcast. Only the long
     tail is shuffled, and none of its groups exceeds one ``MAX_HOT_GROUPS``-th of the rows.
     The column ``weight``, if given, tells how many rows each stands for, also in ``n_rows``.
+
+    A caller that would shuffle all rows next passes that ``layout``. The tail is then counted
+    within that shuffle, and needs no scan or shuffle of its own.
     """
     size = F.sum(weight) if weight else F.count("*")
     frequent = _groups_above(rows, n_rows, group, size, 0)
-    sized = _tag(rows, group, frequent).select(*rows.columns, F.col("hot_size").alias(name))
+    tagged = _tag(rows, group, frequent)
+    if layout:
+        # A row of the tail carries its own weight, which is too small for a frequent group.
+        known = F.coalesce("hot_size", weight or F.lit(1)).alias(name)
+        is_frequent = F.col(name) > n_rows // MAX_HOT_GROUPS
+        piece = F.when(is_frequent, layout.split_by)
+        shuffled = layout.shuffle(tagged.select(*rows.columns, known), piece)
+        total = F.sum(name).over(Window.partitionBy(group, piece))
+        return shuffled.withColumn(name, F.when(is_frequent, F.col(name)).otherwise(total))
+
+    sized = tagged.select(*rows.columns, F.col("hot_size").alias(name))
     in_tail = F.col(name).isNull()
     tail = sized.filter(in_tail).withColumn(name, size.over(Window.partitionBy(group)))
     return sized.filter(~in_tail).union(tail)

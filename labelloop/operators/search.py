@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from labelloop.functions.expressions import value_counts
 from labelloop.functions.text import search_terms
 from labelloop.operators.posting_lists import posting_lists, single_postings
-from labelloop.operators.ranking import with_group_size
+from labelloop.operators.ranking import Layout, with_group_size
 from labelloop.runtime import in_parallel, small_frame
 from labelloop.scratch import materialize
 from labelloop.sources.tables import Table
@@ -53,7 +53,7 @@ class Requests:
 class SearchIndex:
     """One posting per term and post, with the number and total length of the posts with terms.
 
-    A newly built index also has its postings as ``lists``, from which it is saved faster.
+    An index built for saving expands its postings from ``lists`` that are in term ranges already.
     """
 
     postings: DataFrame
@@ -62,21 +62,22 @@ class SearchIndex:
     lists: DataFrame | None = None
 
     @classmethod
-    def build(cls, posts: DataFrame) -> Self:
-        """Index all terms of the distinct posts."""
+    def build(cls, posts: DataFrame, *, for_saving: bool = True) -> Self:
+        """Index all terms of the distinct posts. Only an index ``for_saving`` is sorted by term."""
         bag = F.array_join(F.sort_array("terms"), " ").alias("bag")
         documents, statistics = _analyse(posts, bag)
         stored = materialize(posting_lists(documents), "posting-lists")
         n_posts, total_length = statistics.get["n_posts"], statistics.get["total_length"]
-        lists = with_group_size(stored, total_length, "term", "df", weight="size")
-        return cls(single_postings(lists), n_posts, total_length, lists)
+        layout = _list_layout(total_length) if for_saving else None
+        lists = with_group_size(stored, total_length, "term", "df", weight="size", layout=layout)
+        return cls(single_postings(lists), n_posts, total_length, lists if for_saving else None)
 
     @classmethod
     def build_for(cls, posts: DataFrame, requests: Requests) -> Self:
         """Index only the terms that are asked for, if they are listed."""
         listed = requests.listed_terms
         if listed is None:
-            return cls.build(posts)
+            return cls.build(posts, for_saving=False)
         counted = value_counts(F.filter("terms", lambda term: term.isin(listed))).alias("counted")
         documents, statistics = _analyse(posts, counted)
         stored = materialize(documents, "documents")
@@ -99,11 +100,9 @@ class SearchIndex:
         """
         spark = self.postings.sparkSession
         statistics = small_frame(spark, [vars(self)], _STATISTICS)
+        ranged = self.postings
         if self.lists is None:
             ranged = _in_term_ranges(self.postings, F.col("id"), self.total_length)
-        else:
-            first_id = F.get("ids", 0)
-            ranged = single_postings(_in_term_ranges(self.lists, first_id, self.total_length))
         in_parallel(
             spark,
             lambda: Table(f"{folder}/postings").replace(ranged),
@@ -141,14 +140,22 @@ class SearchIndex:
         )
 
 
-def _in_term_ranges(rows: DataFrame, tie_break: Column, n_postings: int) -> DataFrame:
+def _list_layout(n_postings: int) -> Layout:
+    """Posting lists in sorted ranges of terms, and within a term in order of their first ids."""
+    first_id = F.get("ids", 0)
+    return Layout(lambda lists, key: _in_term_ranges(lists, key, n_postings, first_id), first_id)
+
+
+def _in_term_ranges(
+    rows: DataFrame, tie_break: Column, n_postings: int, *then_by: Column
+) -> DataFrame:
     """Sorted ranges of terms: as many as a shuffle has partitions, or more for a large index."""
     files = math.ceil(n_postings / POSTINGS_PER_FILE)
     if files > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         ranged = rows.repartitionByRange(files, "term", tie_break)
     else:
         ranged = rows.repartitionByRange("term", tie_break)
-    return ranged.sortWithinPartitions("term", tie_break)
+    return ranged.sortWithinPartitions("term", tie_break, *then_by)
 
 
 def _best_first() -> list[Column]:

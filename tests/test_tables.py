@@ -1,5 +1,6 @@
 """Journals, keyed tables, scratch space and size checks."""
 
+from collections import Counter
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from labelloop import folders, runtime, schemas, scratch
-from labelloop.operators import labels, search
+from labelloop.operators import labels, ranking, search
 from labelloop.operators.lookup import candidate_rows, rows_with_keys
 from labelloop.plans.labelling import move_to_request
 from labelloop.queries.selection import label_next_batch
@@ -266,6 +267,30 @@ def test_posts_are_counted_on_their_way_into_the_index(spark, side_outputs, text
     assert {(index.n_posts, index.total_length) for index in indexes} == {statistics}
 
 
+def test_rare_terms_are_counted_in_the_shuffle_that_sorts_the_index(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "POSTINGS_PER_FILE", 400)
+    monkeypatch.setattr(ranking, "MAX_HOT_GROUPS", 100)
+    # One term is in every post. The others are in 1 to 64, on both sides of the threshold of 41.
+    texts = [(100 * k + n, f"all w{k}") for k in range(1, 65) for n in range(k)]
+    texts.append((None, "all w2"))
+    posts = frame(spark, [*texts, *texts[:9], (7, None), (8, "")], "id bigint, text string")
+    df = Counter(term for _, text in texts for term in text.split())
+    expected = [(term, n, 1, 2, df[term]) for n, text in texts for term in text.split()]
+
+    index = search.SearchIndex.build(posts)
+    plan = plan_of(index.postings)
+    assert plan.count("FileScan parquet [term") == plan.count("Sort [") == 1
+    assert plan.count("Exchange rangepartitioning") == 1 and "hashpartitioning" not in plan
+    index.save(str(tmp_path))
+    assert_same_rows(search.SearchIndex.load(spark, str(tmp_path)).postings.collect(), expected)
+    files = [pq.read_table(file)["term"] for file in tmp_path.glob("postings/*.parquet")]
+    assert sum("all" in terms.to_pylist() for terms in files) >= 4
+
+    unsorted = search.SearchIndex.build(posts, for_saving=False).postings
+    assert "rangepartitioning" not in plan_of(unsorted)
+    assert_same_rows(unsorted.collect(), expected)
+
+
 def test_an_index_is_sorted_and_hits_are_cut_before_the_shuffle(spark, data_dir, tmp_path):
     search.SearchIndex.build(read_table(spark, data_dir, "pool_posts")).save(str(tmp_path))
     for file in tmp_path.glob("postings/*.parquet"):
